@@ -268,7 +268,8 @@ h AS (
                 coalesce(CAST(transaction_amount AS VARCHAR), ''))), 1, 8)) AS BIGINT) % 201 AS k
   FROM l)
 SELECT transaction_date, bank_transaction, transaction_name,
-       CAST(round(transaction_amount * (100 + k) / 100, 2) AS DECIMAL(12,2)) AS transaction_amount,
+       CAST(CAST(round(transaction_amount * (100 + k), 0) AS DECIMAL(18,0)) / 100 AS DECIMAL(12,2))
+           AS transaction_amount,
        transaction_type, revenue_type, retail_revenue_source, CAST(k AS INTEGER) AS perturb_k
 FROM h
 """
