@@ -174,3 +174,10 @@ SELECT date_key, CAST(year(date_key) AS INTEGER) AS year, CAST(month(date_key) A
        ev.special_event_name AS special_event
 FROM days LEFT JOIN ev ON days.date_key BETWEEN ev.event_start_date AND ev.event_end_date
 """
+
+CALENDAR_REFRESH_SQL = f"""
+SELECT * FROM (VALUES
+  ('special_events_calendar', (SELECT count(*) FROM ({LOAD_EVENT_CALENDAR_SQL})), 'succeeded'),
+  ('dim_date', (SELECT count(*) FROM ({DIM_DATE_SQL})), 'succeeded')
+) t(table_name, rows_written, status)
+"""

@@ -17,6 +17,7 @@ from cellarhouse.functions.hashing import bounded_draw, hash_text, scale_money
 from cellarhouse.functions.rules import (REVENUE_TYPE_RULES, SALES_CHANNEL_RULES,
                                          TRANSACTION_TYPE_RULES, RuleSet, compile_rules,
                                          is_credit)
+from cellarhouse.operators.calendar import DIM_DATE_SQL
 
 REPORT_START = dt.date(2021, 1, 1)
 REPORT_END = dt.date(2026, 1, 1)
@@ -334,3 +335,25 @@ SELECT coalesce(o.d, b.d) AS activity_date,
        CAST(coalesce(o.v, 0) - coalesce(b.v, 0) AS DECIMAL(23,2)) AS difference
 FROM o FULL OUTER JOIN b ON o.d = b.d
 """
+
+EVENT_REVENUE_SQL = f"""
+WITH l AS ({REVENUE_LEDGER_SQL}),
+e AS (SELECT CAST(strptime(event_start_date, '%m/%d/%Y') AS DATE) AS s,
+             CAST(strptime(event_end_date, '%m/%d/%Y') AS DATE) AS t, special_event_name
+      FROM event_calendar)
+SELECT special_event_name, s AS event_start_date, t AS event_end_date,
+       CAST(date_diff('day', s, t) + 1 AS INTEGER) AS event_days,
+       count(l.transaction_date) AS transaction_count,
+       CAST(coalesce(sum(l.transaction_amount), 0) AS DECIMAL(22,2)) AS total_revenue,
+       CAST(coalesce(sum(l.transaction_amount), 0) AS DOUBLE) / (date_diff('day', s, t) + 1) AS revenue_per_day
+FROM e LEFT JOIN l ON l.transaction_date BETWEEN e.s AND e.t
+GROUP BY special_event_name, s, t
+"""
+
+REVENUE_BY_CALENDAR_SQL = f"""
+WITH l AS ({REVENUE_LEDGER_SQL}), d AS ({DIM_DATE_SQL})
+SELECT d.season, d.day_of_week_num, d.day_of_week_name, d.special_event IS NOT NULL AS in_event,
+       count(*) AS transaction_count, CAST(sum(l.transaction_amount) AS DECIMAL(22,2)) AS total_revenue
+FROM l JOIN d ON l.transaction_date = d.date_key
+GROUP BY 1, 2, 3, 4
+"""

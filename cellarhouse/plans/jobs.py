@@ -8,13 +8,17 @@ exports (``order_details``, ``bank_feed``, ``email_campaigns``,
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cellarhouse.operators import calendar as cal
 from cellarhouse.operators import customers as cust
 from cellarhouse.operators import marketing as mkt
 from cellarhouse.operators import privacy, products, quality, reports, revenue, sketches
+from cellarhouse.plans import refresh
 from cellarhouse.sources.exports import read_source
+from cellarhouse.streaming import streams
 
 
 class Exports:
@@ -336,3 +340,109 @@ def randomize_metrics(spark, source_dir, seed: str = "0"):
     """Order rows with randomised quantities and redrawn locations."""
     x = Exports(spark, source_dir)
     return privacy.randomize_metrics(orders=x.order_details, seed=seed)["order_details"]
+
+
+# --- loads and refreshes ----------------------------------------------------
+# These write to a warehouse in the shared folder (``spark.checkpoint.dir``)
+# and return what they report or what was written, read back.
+
+def _load(spark, source_dir, name):
+    store = refresh.default_store(spark, source_dir)
+    refresh.load_source(spark, store, source_dir, name, refresh.new_run_id())
+    return refresh.bronze_table(store, name)
+
+
+def load_bank_feed(spark, source_dir):
+    return _load(spark, source_dir, "bank_feed")
+
+
+def load_order_details(spark, source_dir):
+    return _load(spark, source_dir, "order_details")
+
+
+def load_email_campaigns(spark, source_dir):
+    return _load(spark, source_dir, "email_campaigns")
+
+
+def load_facebook_daily(spark, source_dir):
+    return _load(spark, source_dir, "facebook_daily")
+
+
+def load_instagram_daily(spark, source_dir):
+    return _load(spark, source_dir, "instagram_daily")
+
+
+def written_event_calendar(spark, source_dir):
+    """Parse, quarantine and write the events calendar; return the written rows."""
+    store = refresh.default_store(spark, source_dir)
+    raw = Exports(spark, source_dir).event_calendar
+    run_id = refresh.new_run_id()
+    bad = cal.rejected_events(raw)
+    if bad.limit(1).count():
+        store.write(bad, "quarantine", "special_events_calendar", run_id)
+    store.write(cal.load_event_calendar(raw), "silver", "special_events_calendar", run_id)
+    return store.read("silver", "special_events_calendar")
+
+
+def bronze_refresh(spark, source_dir):
+    return refresh.bronze_refresh(spark, source_dir, refresh.default_store(spark, source_dir))
+
+
+def _with_bronze(spark, source_dir):
+    store = refresh.default_store(spark, source_dir)
+    if any(store.current("bronze", n) is None for n in refresh.BRONZE_SOURCES):
+        refresh.bronze_refresh(spark, source_dir, store)
+    return store
+
+
+def _with_silver(spark, source_dir):
+    store = _with_bronze(spark, source_dir)
+    if any(store.current("silver", n) is None for n in refresh.SILVER_TABLES):
+        refresh.silver_refresh(spark, store)
+    return store
+
+
+def silver_refresh(spark, source_dir):
+    return refresh.silver_refresh(spark, _with_bronze(spark, source_dir))
+
+
+def calendar_refresh(spark, source_dir):
+    return refresh.calendar_refresh(spark, source_dir, refresh.default_store(spark, source_dir))
+
+
+def gold_publish(spark, source_dir):
+    return refresh.gold_publish(spark, _with_silver(spark, source_dir))
+
+
+def quality_check_run(spark, source_dir):
+    return refresh.quality_check_run(spark, _with_silver(spark, source_dir))
+
+
+def warehouse_refresh(spark, source_dir, run_id: str | None = None):
+    """Full refresh; the run id defaults to one per source folder, so calling
+    again resumes or, when finished, reports the same tables."""
+    store = refresh.default_store(spark, source_dir)
+    run_id = run_id or "run-" + hashlib.sha1(source_dir.encode()).hexdigest()[:12]
+    return refresh.warehouse_refresh(spark, source_dir, store, run_id)
+
+
+# --- streams and upserts ----------------------------------------------------
+
+def stream_revenue_ledger(spark, source_dir):
+    return streams.revenue_ledger_stream(spark, source_dir)
+
+
+def stream_order_lines_dedup(spark, source_dir):
+    return streams.dedup_order_lines_stream(spark, source_dir)
+
+
+def stream_revenue_daily(spark, source_dir):
+    return streams.revenue_daily_stream(spark, source_dir)
+
+
+def order_lines_upsert(spark, source_dir):
+    return streams.order_lines_upsert(spark, source_dir)
+
+
+def customer_dimension_upsert(spark, source_dir):
+    return streams.customer_dimension_upsert(spark, source_dir)
