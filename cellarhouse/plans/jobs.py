@@ -348,7 +348,7 @@ def randomize_metrics(spark, source_dir, seed: str = "0"):
 
 def _load(spark, source_dir, name):
     store = refresh.default_store(spark, source_dir)
-    refresh.load_source(spark, store, source_dir, name, refresh.new_run_id())
+    refresh.load_sources(spark, store, source_dir, [name], refresh.new_run_id())
     return refresh.bronze_table(store, name)
 
 

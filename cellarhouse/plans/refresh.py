@@ -9,6 +9,8 @@ earlier table stays current.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,10 @@ from cellarhouse.sources.exports import (QUARANTINED, REJECT_REASON, mark_reject
 from cellarhouse.sources.schemas import BRONZE_SOURCES, SCHEMAS, TEXT_LIMITS
 from cellarhouse.sources.store import TableStore, now
 
+# Independent tables are written as concurrent Spark jobs so small tables do
+# not leave the cluster idle while a large one finishes.
+MAX_CONCURRENT_WRITES = 4
+
 SILVER_TABLES = ["order_lines", "dim_customers", "dim_products", "revenue_ledger",
                  "facebook_clean", "instagram_clean", "campaign_clean"]
 GOLD_VIEWS = {"vw_revenue_daily": "revenue_daily", "fact_sm_data": "social_daily",
@@ -44,32 +50,67 @@ def _audit_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFra
     return spark.createDataFrame(rows, schema)
 
 
+def run_concurrently(tasks: dict[str, Callable[[], dict]], max_workers: int = MAX_CONCURRENT_WRITES
+                     ) -> dict[str, dict]:
+    """Run independent table jobs as concurrent Spark jobs.
+
+    Each task returns its audit row; a failing task yields a 'failed' row with
+    the error. All tasks finish before the caller sees any failure, so every
+    table is either fully replaced or left as it was.
+    """
+    def guarded(name: str, fn: Callable[[], dict]) -> dict:
+        started = now()
+        try:
+            row = fn()
+            row.setdefault("started_at", started)
+            row.setdefault("ended_at", now())
+            row.setdefault("status", "succeeded")
+            return row
+        except Exception as exc:
+            return {"table_name": name, "status": "failed", "started_at": started,
+                    "ended_at": now(), "error": f"{type(exc).__name__}: {exc}"[:2000], "_exc": exc}
+
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = {n: pool.submit(guarded, n, fn) for n, fn in tasks.items()}
+        return {n: f.result() for n, f in futures.items()}
+
+
+def _finish(store: TableStore, rows: dict[str, dict], run_id: str, step: str, layer: str) -> None:
+    """Record audit rows for one job, then raise the first failure if any."""
+    audit = []
+    for name, row in rows.items():
+        audit.append({**{k: v for k, v in row.items() if k != "_exc"}, "run_id": run_id,
+                      "step": step, "layer": layer, "table_name": name})
+    store.record(audit)
+    for row in rows.values():
+        if "_exc" in row:
+            raise row["_exc"]
+
+
 # --- bronze -----------------------------------------------------------------
 
 def load_source(spark: SparkSession, store: TableStore, source_dir: str, name: str,
                 run_id: str) -> dict:
     """Load one export into its bronze table, quarantining over-long rows.
 
-    Accepted and quarantined rows are written in one pass, split by the
-    ``quarantined`` partition column; the reason is kept on rejected rows.
+    The schema is checked before anything is written. Accepted and
+    quarantined rows are written in one pass, split by the ``quarantined``
+    partition column; rejected rows keep their reason. Returns the audit row.
     """
-    started = now()
-    row = {"run_id": run_id, "step": "bronze", "layer": "bronze", "table_name": name,
-           "started_at": started}
-    try:
-        raw = read_export(spark, source_path(source_dir, name), name)  # schema check first
-        marked = mark_rejects(raw, name).select(*SCHEMAS[name].fieldNames(), REJECT_REASON, QUARANTINED)
-        rows, extra = store.write(marked, "bronze", name, run_id, partition_by=[QUARANTINED],
-                                  counters={"rejected": F.sum(F.col(QUARANTINED).cast("long"))})
-        rejected = int(extra.get("rejected") or 0)
-        row.update(rows_read=rows, rows_rejected=rejected, rows_written=rows - rejected,
-                   status="succeeded", ended_at=now())
-        store.record([row])
-        return row
-    except Exception as exc:
-        row.update(status="failed", ended_at=now(), error=f"{type(exc).__name__}: {exc}"[:2000])
-        store.record([row])
-        raise
+    raw = read_export(spark, source_path(source_dir, name), name)
+    marked = mark_rejects(raw, name).select(*SCHEMAS[name].fieldNames(), REJECT_REASON, QUARANTINED)
+    rows, extra = store.write(marked, "bronze", name, run_id, partition_by=[QUARANTINED],
+                              counters={"rejected": F.sum(F.col(QUARANTINED).cast("long"))})
+    rejected = int(extra.get("rejected") or 0)
+    return {"rows_read": rows, "rows_rejected": rejected, "rows_written": rows - rejected}
+
+
+def load_sources(spark: SparkSession, store: TableStore, source_dir: str, names: list[str],
+                 run_id: str) -> dict[str, dict]:
+    rows = run_concurrently({n: (lambda n=n: load_source(spark, store, source_dir, n, run_id))
+                             for n in names})
+    _finish(store, rows, run_id, "bronze", "bronze")
+    return rows
 
 
 def bronze_table(store: TableStore, name: str) -> DataFrame:
@@ -92,11 +133,9 @@ def bronze_refresh(spark: SparkSession, source_dir: str, store: TableStore,
                    run_id: str | None = None) -> DataFrame:
     """Replace the five bronze tables from the raw exports; one audit row each."""
     run_id = run_id or new_run_id()
-    out = []
-    for name in BRONZE_SOURCES:
-        r = load_source(spark, store, source_dir, name, run_id)
-        out.append((name, r["rows_read"], r["rows_rejected"], r["rows_written"], r["status"],
-                    r["started_at"], r["ended_at"]))
+    rows = load_sources(spark, store, source_dir, BRONZE_SOURCES, run_id)
+    out = [(n, r["rows_read"], r["rows_rejected"], r["rows_written"], r["status"],
+            r["started_at"], r["ended_at"]) for n, r in rows.items()]
     return _audit_frame(spark, out, BRONZE_REPORT)
 
 
@@ -128,22 +167,15 @@ def silver_refresh(spark: SparkSession, store: TableStore, run_id: str | None =
     refresh_start = now()
     bronze = {n: bronze_table(store, n) for n in BRONZE_SOURCES}
     frames = silver_frames(bronze)
-    out = []
-    for name in SILVER_TABLES:
-        started = now()
-        row = {"run_id": run_id, "step": "silver", "layer": "silver", "table_name": name,
-               "started_at": started}
-        try:
-            stamped = frames[name].withColumn("dwh_create_date",
-                                              F.lit(refresh_start).cast("timestamp_ntz"))
-            rows, _ = store.write(stamped, "silver", name, run_id)
-            row.update(rows_written=rows, status="succeeded", ended_at=now())
-            store.record([row])
-        except Exception as exc:
-            row.update(status="failed", ended_at=now(), error=f"{type(exc).__name__}: {exc}"[:2000])
-            store.record([row])
-            raise
-        out.append((name, rows, "succeeded", started, row["ended_at"]))
+    stamp = F.lit(refresh_start).cast("timestamp_ntz")
+
+    def build(name: str) -> dict:
+        rows, _ = store.write(frames[name].withColumn("dwh_create_date", stamp), "silver", name, run_id)
+        return {"rows_written": rows}
+
+    rows = run_concurrently({n: (lambda n=n: build(n)) for n in SILVER_TABLES})
+    _finish(store, rows, run_id, "silver", "silver")
+    out = [(n, r["rows_written"], r["status"], r["started_at"], r["ended_at"]) for n, r in rows.items()]
     return _audit_frame(spark, out, SILVER_REPORT)
 
 
@@ -216,15 +248,13 @@ def gold_publish(spark: SparkSession, store: TableStore, run_id: str | None = No
     """Create or replace the four reporting views; one row per view with its
     row count."""
     run_id = run_id or new_run_id()
-    started = now()
-    out = []
-    for view, df in gold_frames(store).items():
+    frames = gold_frames(store)
+    for view, df in frames.items():
         df.createOrReplaceTempView(view)
-        out.append((view, spark.table(view).count()))
-    store.record([{"run_id": run_id, "step": "gold", "layer": "gold", "table_name": v,
-                   "rows_written": n, "status": "succeeded", "started_at": started,
-                   "ended_at": now()} for v, n in out])
-    return _audit_frame(spark, out, "view_name string, row_count bigint")
+    rows = run_concurrently({v: (lambda v=v: {"rows_written": spark.table(v).count()}) for v in frames})
+    _finish(store, rows, run_id, "gold", "gold")
+    return _audit_frame(spark, [(v, r["rows_written"]) for v, r in rows.items()],
+                        "view_name string, row_count bigint")
 
 
 # --- checks -----------------------------------------------------------------
@@ -237,10 +267,15 @@ def quality_check_run(spark: SparkSession, store: TableStore, run_id: str | None
     review and report the counts."""
     run_id = run_id or new_run_id()
     silver = {n: silver_table(store, n) for n in SILVER_TABLES}
-    out = []
-    for c in quality.CHECKS:
-        n, _ = store.write(c.query(silver[c.table]), "quality", c.name, run_id)
-        out.append((c.check_id, c.name, n, None if c.review else n == 0))
+
+    def run(check: quality.Check) -> dict:
+        rows, _ = store.write(check.query(silver[check.table]), "quality", check.name, run_id)
+        return {"rows_written": rows}
+
+    rows = run_concurrently({c.name: (lambda c=c: run(c)) for c in quality.CHECKS})
+    _finish(store, rows, run_id, "checks", "quality")
+    out = [(c.check_id, c.name, rows[c.name]["rows_written"],
+            None if c.review else rows[c.name]["rows_written"] == 0) for c in quality.CHECKS]
     return _audit_frame(spark, out, CHECK_REPORT)
 
 

@@ -1,13 +1,16 @@
-"""Versioned Parquet tables with an append-only commit log and a load audit.
+"""Versioned Parquet tables with atomic commits and a load audit.
 
-Every write lands in a fresh folder ``<root>/<layer>/<name>/v-<stamp>-<id>``.
-The table changes only when one row naming that folder is appended to the
-commit log, so a job stopped mid-write never exposes a half-written table:
-readers keep getting the previous committed version. Writes never overwrite
-a committed folder, which makes a rerun after a stop safe.
+Every write lands in a fresh folder ``<root>/<layer>/<name>/v-<stamp>-<id>``
+whose name sorts by write time. A version becomes visible only when an empty
+``_COMMITTED`` marker is created in it after the data files are complete (and,
+optionally, validated). Readers take the newest folder with a marker, so a job
+stopped mid-write never exposes a half-written table: the previous committed
+version stays current. Committed folders are never overwritten, which makes a
+rerun after a stop safe.
 
 Row counts are gathered with ``DataFrame.observe`` during the write itself,
-so no second pass over the data is needed to report them.
+so no second pass over the data is needed to report them. Audit rows are
+appended to the ``load_audit`` table in one small write per job.
 """
 
 from __future__ import annotations
@@ -21,15 +24,7 @@ from pyspark.sql import types as T
 
 from cellarhouse.session import join_path
 
-COMMIT_SCHEMA = T.StructType([
-    T.StructField("layer", T.StringType()),
-    T.StructField("table_name", T.StringType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("rows", T.LongType()),
-    T.StructField("run_id", T.StringType()),
-    T.StructField("committed_at", T.TimestampType()),
-    T.StructField("seq", T.LongType()),
-])
+COMMIT_MARKER = "_COMMITTED"
 
 AUDIT_SCHEMA = T.StructType([
     T.StructField("run_id", T.StringType()),
@@ -55,9 +50,23 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-        self.commit_log = join_path(self.root, "commit_log")
         self.audit_log = join_path(self.root, "load_audit")
 
+    # -- file system -----------------------------------------------------
+
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+    def exists(self, path: str) -> bool:
+        fs, hpath = self._fs(path)
+        return bool(fs.exists(hpath))
+
+    def _mark(self, path: str) -> None:
+        fs, hpath = self._fs(join_path(path, COMMIT_MARKER))
+        fs.create(hpath, True).close()
+
     # -- writing ---------------------------------------------------------
 
     def write(self, df: DataFrame, layer: str, name: str, run_id: str,
@@ -84,16 +93,11 @@ class TableStore:
         rows = int(values.pop("rows"))
         if validate is not None:
             validate(self.spark.read.parquet(path))
-        self.commit(layer, name, path, rows, run_id)
+        self._mark(path)
         return rows, values
 
-    def commit(self, layer: str, name: str, path: str, rows: int, run_id: str) -> None:
-        entry = self.spark.createDataFrame(
-            [(layer, name, path, rows, run_id, now(), uuid.uuid1().time)], COMMIT_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.commit_log)
-
     def record(self, rows: list[dict]) -> None:
-        """Append rows to the load-audit table."""
+        """Append rows to the load-audit table in one write."""
         if not rows:
             return
         data = [tuple(r.get(f.name) for f in AUDIT_SCHEMA.fields) for r in rows]
@@ -102,27 +106,19 @@ class TableStore:
 
     # -- reading ---------------------------------------------------------
 
-    def _exists(self, path: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hpath)
-
-    def commits(self) -> DataFrame:
-        if not self._exists(self.commit_log):
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
-        return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commit_log)
-
-    def audit(self) -> DataFrame:
-        if not self._exists(self.audit_log):
-            return self.spark.createDataFrame([], AUDIT_SCHEMA)
-        return self.spark.read.schema(AUDIT_SCHEMA).parquet(self.audit_log)
-
     def current(self, layer: str, name: str) -> str | None:
         """Folder of the newest committed version, or None."""
-        latest = (self.commits().where((F.col("layer") == layer) & (F.col("table_name") == name))
-                  .orderBy(F.col("committed_at").desc(), F.col("seq").desc()).limit(1).collect())
-        return latest[0]["path"] if latest else None
+        fs, table = self._fs(join_path(self.root, layer, name))
+        if not fs.exists(table):
+            return None
+        versions = sorted((s.getPath().getName() for s in fs.listStatus(table)
+                           if s.isDirectory() and s.getPath().getName().startswith("v-")),
+                          reverse=True)
+        for v in versions:
+            path = join_path(self.root, layer, name, v)
+            if self.exists(join_path(path, COMMIT_MARKER)):
+                return path
+        return None
 
     def read(self, layer: str, name: str) -> DataFrame:
         path = self.current(layer, name)
@@ -130,6 +126,11 @@ class TableStore:
             raise FileNotFoundError(f"no committed version of {layer}.{name} under {self.root}")
         return self.spark.read.parquet(path)
 
+    def audit(self) -> DataFrame:
+        if not self.exists(self.audit_log):
+            return self.spark.createDataFrame([], AUDIT_SCHEMA)
+        return self.spark.read.schema(AUDIT_SCHEMA).parquet(self.audit_log)
+
     def completed_steps(self, run_id: str) -> set[str]:
         done = (self.audit().where((F.col("run_id") == run_id) & (F.col("layer") == "step")
                                    & (F.col("status") == "succeeded"))
