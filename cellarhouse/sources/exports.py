@@ -66,7 +66,6 @@ def read_export(spark: SparkSession, path: str, name: str, fmt: str | None = Non
           .option("encoding", "UTF-8")
           .option("dateFormat", date_format)
           .option("timestampNTZFormat", timestamp_format)
-          .option("enforceSchema", False)
           .csv(path))
     reason = F.when(F.col(_CORRUPT).isNotNull(), F.lit("unparseable row"))
     return df.withColumn(REJECT_REASON, reason).drop(_CORRUPT)
