@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarhouse.functions.calendar import month_start
+from cellarhouse.functions.calendar import period_start
 from cellarhouse.functions.text import fold
 from cellarhouse.operators.ranking import global_row_number, top_k
 
@@ -68,15 +68,18 @@ def social_daily(facebook: DataFrame, instagram: DataFrame) -> DataFrame:
     return numbered.select("unique_id", *cols)
 
 
-def social_engagement(facebook: DataFrame, instagram: DataFrame) -> DataFrame:
-    """Monthly follows, interactions, link clicks, reach and visits per
-    platform, with click-through rate (link clicks over reach)."""
+def social_engagement(facebook: DataFrame, instagram: DataFrame, grain: str = "month") -> DataFrame:
+    """Follows, interactions, link clicks, reach and visits per platform and
+    period (month, quarter or year), with click-through rate (link clicks
+    over reach). The period column is named ``month_start`` for months and
+    ``period_start`` otherwise."""
     fb = facebook.select(F.lit("facebook").alias("platform"), F.col("facebook_date").alias("d"),
                          *[F.col(f"facebook_{m}").alias(m) for m in METRICS])
     ig = instagram.select(F.lit("instagram").alias("platform"), F.col("instagram_date").alias("d"),
                           *[F.col(f"instagram_{m}").alias(m) for m in METRICS])
     both = fb.unionByName(ig).where(F.col("d").isNotNull())
-    out = both.groupBy("platform", month_start("d").alias("month_start")).agg(
+    label = "month_start" if grain == "month" else "period_start"
+    out = both.groupBy("platform", period_start("d", grain).alias(label)).agg(
         *[F.sum(m).cast("bigint").alias(m) for m in METRICS])
     return out.withColumn("ctr", F.try_divide(F.col("link_clicks").cast("double"),
                                               F.col("reach").cast("double")))
@@ -86,10 +89,12 @@ def _rate(num: str, den: str):
     return F.when(F.col(den) != 0, F.col(num).cast("double") / F.col(den).cast("double"))
 
 
-def email_performance(campaigns: DataFrame) -> DataFrame:
-    """Delivery, bounce, open, click and click-to-open rates per audience,
-    each a ratio of sums over every campaign row."""
-    per = campaigns.groupBy(fold("email_audience").alias("audience")).agg(
+def email_performance(campaigns: DataFrame, by=None) -> DataFrame:
+    """Delivery, bounce, open, click and click-to-open rates per audience (or
+    per the grouping columns ``by``), each a ratio of sums over every
+    campaign row."""
+    keys = by if by is not None else [fold("email_audience").alias("audience")]
+    per = campaigns.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("campaigns"),
         F.sum("total_recipients").cast("bigint").alias("recipients"),
         F.sum("successful_deliveries").cast("bigint").alias("deliveries"),
@@ -103,26 +108,48 @@ def email_performance(campaigns: DataFrame) -> DataFrame:
                       _rate("unique_clicks", "unique_opens").alias("ctor"))
 
 
-def audience_trend(campaigns: DataFrame) -> DataFrame:
-    """Sends, recipients and unsubscribes per audience and send month."""
+def audience_trend(campaigns: DataFrame, grain: str = "month") -> DataFrame:
+    """Sends, recipients and unsubscribes per audience and send period."""
+    label = "month_start" if grain == "month" else "period_start"
     return (campaigns.where(F.col("send_date").isNotNull())
-            .groupBy(fold("email_audience").alias("audience"), month_start("send_date").alias("month_start"))
+            .groupBy(fold("email_audience").alias("audience"), period_start("send_date", grain).alias(label))
             .agg(F.count(F.lit(1)).alias("sends"),
                  F.sum("total_recipients").cast("bigint").alias("recipients"),
                  F.sum("email_unsubscribes").cast("bigint").alias("unsubscribes")))
 
 
-def top_campaigns(campaigns: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` campaigns with the best open rate (opens over deliveries,
-    summed over repeated reports), ties by id."""
+def campaign_weekday_performance(campaigns: DataFrame,
+                                 placeholder: str = "1900-01-01") -> DataFrame:
+    """E-mail rates by the weekday of the send date (Monday 1 to Sunday 7),
+    taken from the date itself rather than the report's weekday text, which
+    is sometimes abbreviated. Sends without a real date are left out."""
+    dated = campaigns.where(F.col("send_date").isNotNull()
+                            & (F.col("send_date") != F.lit(placeholder).cast("date")))
+    keys = [(F.weekday("send_date") + 1).alias("day_of_week_num"),
+            F.date_format("send_date", "EEEE").alias("day_of_week_name")]
+    return email_performance(dated, by=keys)
+
+
+# Campaign rates as (numerator, denominator) sums per campaign id.
+CAMPAIGN_RATES = {"open_rate": ("unique_opens", "successful_deliveries"),
+                  "click_rate": ("unique_clicks", "successful_deliveries"),
+                  "ctor": ("unique_clicks", "unique_opens")}
+
+
+def top_campaigns(campaigns: DataFrame, k: int = 10, metric: str = "open_rate") -> DataFrame:
+    """The ``k`` campaigns with the best rate (by default unique opens over
+    deliveries, summed over repeated reports), ties by id. Campaigns that
+    reached nobody are left out."""
+    num, den = CAMPAIGN_RATES[metric]
     per = (campaigns.groupBy("unique_id")
            .agg(F.sum("successful_deliveries").cast("bigint").alias("deliveries"),
-                F.sum("unique_opens").cast("bigint").alias("opens"))
+                F.sum(num).cast("bigint").alias("_num"), F.sum(den).cast("bigint").alias("_den"))
            .where(F.col("deliveries") > 0))
-    per = per.withColumn("open_rate", F.col("opens").cast("double") / F.col("deliveries").cast("double"))
-    ranked = top_k(per, [F.col("open_rate").desc_nulls_last(), F.col("unique_id").asc()], k,
+    per = per.withColumn(metric, F.when(F.col("_den") != 0, F.col("_num").cast("double")
+                                        / F.col("_den").cast("double")))
+    ranked = top_k(per, [F.col(metric).desc_nulls_last(), F.col("unique_id").asc()], k,
                    "campaign_rank")
-    return ranked.select("campaign_rank", "unique_id", "deliveries", "open_rate")
+    return ranked.select("campaign_rank", "unique_id", "deliveries", metric)
 
 
 # ---------------------------------------------------------------------------
@@ -220,3 +247,23 @@ SELECT CAST(row_number() OVER (ORDER BY open_rate DESC NULLS LAST, unique_id) AS
        unique_id, deliveries, open_rate
 FROM c ORDER BY open_rate DESC NULLS LAST, unique_id LIMIT 10
 """
+
+CAMPAIGN_WEEKDAY_PERFORMANCE_SQL = f"""
+WITH c AS ({CAMPAIGN_CLEAN_SQL}),
+a AS (
+  SELECT CAST(isodow(send_date) AS INTEGER) AS day_of_week_num, strftime(send_date, '%A') AS day_of_week_name,
+         count(*) AS campaigns,
+         CAST(sum(total_recipients) AS BIGINT) AS recipients,
+         CAST(sum(successful_deliveries) AS BIGINT) AS deliveries,
+         CAST(sum(total_bounces) AS BIGINT) AS bounces,
+         CAST(sum(unique_opens) AS BIGINT) AS unique_opens,
+         CAST(sum(unique_clicks) AS BIGINT) AS unique_clicks
+  FROM c WHERE send_date IS NOT NULL AND send_date <> DATE '1900-01-01' GROUP BY 1, 2)
+SELECT *,
+  CASE WHEN recipients <> 0 THEN CAST(deliveries AS DOUBLE) / recipients END AS delivery_rate,
+  CASE WHEN recipients <> 0 THEN CAST(bounces AS DOUBLE) / recipients END AS bounce_rate,
+  CASE WHEN deliveries <> 0 THEN CAST(unique_opens AS DOUBLE) / deliveries END AS open_rate,
+  CASE WHEN deliveries <> 0 THEN CAST(unique_clicks AS DOUBLE) / deliveries END AS click_rate,
+  CASE WHEN unique_opens <> 0 THEN CAST(unique_clicks AS DOUBLE) / unique_opens END AS ctor
+FROM a
+"""

@@ -88,6 +88,17 @@ def product_monthly_sales(lines: DataFrame) -> DataFrame:
                  F.countDistinct("order_num").alias("orders")))
 
 
+def product_price_history(raw_orders: DataFrame) -> DataFrame:
+    """Each positive catalogue price of each SKU key with the first and last
+    order date it was charged on and its number of lines, to see when prices
+    changed. Lines with no order date still count toward ``lines``."""
+    priced = raw_orders.where(F.col("prod_SKU").isNotNull() & (F.col("prod_retail_price") > 0))
+    return (priced.groupBy(sku_key("prod_SKU").alias("prod_SKU"), "prod_retail_price")
+            .agg(F.min("order_date").alias("first_order_date"),
+                 F.max("order_date").alias("last_order_date"),
+                 F.count(F.lit(1)).alias("lines")))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw tables, used by the tests.
 
@@ -123,3 +134,10 @@ SELECT upper(rtrim(prod_SKU)) AS prod_SKU, CAST(date_trunc('month', order_date)
 FROM order_details WHERE prod_SKU IS NOT NULL AND order_date IS NOT NULL
 GROUP BY 1, 2
 """
+
+PRODUCT_PRICE_HISTORY_SQL = """
+SELECT upper(rtrim(prod_SKU)) AS prod_SKU, prod_retail_price, min(order_date) AS first_order_date,
+       max(order_date) AS last_order_date, count(*) AS lines
+FROM order_details WHERE prod_SKU IS NOT NULL AND prod_retail_price > 0
+GROUP BY 1, 2
+"""

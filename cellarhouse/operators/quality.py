@@ -104,6 +104,24 @@ def check_campaign_blank_fields(campaigns: DataFrame) -> DataFrame:
     return check_not_blank(campaigns, "email_audience", "send_date").select(*CAMPAIGN_COLUMNS)
 
 
+LATE_AFTER_DAYS = 7
+
+
+def export_lateness(orders: DataFrame, bank: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per export day and source, how many rows arrived and how many arrived
+    more than ``late_after_days`` days after their order or posting date, with
+    the largest delay. Rows without a business date count as arrived, not late.
+    """
+    def per_source(df: DataFrame, source: str, date_col: str) -> DataFrame:
+        lag = F.datediff(F.to_date("exported_at"), F.col(date_col))
+        return (df.groupBy(F.lit(source).alias("source"), F.to_date("exported_at").alias("export_date"))
+                .agg(F.count(F.lit(1)).alias("rows"),
+                     F.count(F.when(lag > late_after_days, 1)).alias("late_rows"),
+                     F.max(lag).alias("max_lag_days")))
+    return per_source(orders, "order_details", "order_date").unionByName(
+        per_source(bank, "bank_feed", "bank_date"))
+
+
 @dataclass(frozen=True)
 class Check:
     check_id: int
@@ -222,3 +240,15 @@ FROM (VALUES
   (11, 'check_campaign_blank_fields', (SELECT count(*) FROM ({CHECK_CAMPAIGN_BLANK_FIELDS_SQL})))
 ) t(check_id, check_name, violations)
 """
+
+EXPORT_LATENESS_SQL = """
+SELECT 'order_details' AS source, CAST(exported_at AS DATE) AS export_date, count(*) AS rows,
+       count(CASE WHEN date_diff('day', order_date, CAST(exported_at AS DATE)) > 7 THEN 1 END) AS late_rows,
+       CAST(max(date_diff('day', order_date, CAST(exported_at AS DATE))) AS INTEGER) AS max_lag_days
+FROM order_details GROUP BY 1, 2
+UNION ALL
+SELECT 'bank_feed', CAST(exported_at AS DATE), count(*),
+       count(CASE WHEN date_diff('day', bank_date, CAST(exported_at AS DATE)) > 7 THEN 1 END),
+       CAST(max(date_diff('day', bank_date, CAST(exported_at AS DATE))) AS INTEGER)
+FROM bank_feed GROUP BY 1, 2
+"""

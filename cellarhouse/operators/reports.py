@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarhouse.functions.calendar import month_start
@@ -98,6 +98,26 @@ def customer_cohorts(lines: DataFrame) -> DataFrame:
                                                      "active_customers", "cohort_size")
 
 
+def repeat_purchase_interval(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """Days between a customer's consecutive distinct order dates, summarised
+    per loyalty status: customers with a repeat purchase, gaps counted, and
+    the mean and longest gap in days.
+
+    Lines shrink to distinct (customer, date) pairs; the gap to the previous
+    date is a window over one customer's dates, at most one row per day.
+    """
+    days = (lines.where(F.col("cust_num").isNotNull() & F.col("order_date").isNotNull())
+            .select("cust_num", "order_date").distinct())
+    prev = F.lag("order_date").over(Window.partitionBy("cust_num").orderBy("order_date"))
+    gaps = days.select("cust_num", F.datediff("order_date", prev).alias("gap")).where(F.col("gap").isNotNull())
+    per = gaps.join(customers.select("cust_num", "cust_status"), "cust_num")
+    return per.groupBy("cust_status").agg(
+        F.countDistinct("cust_num").alias("repeat_customers"),
+        F.count(F.lit(1)).alias("gaps"),
+        F.avg("gap").alias("mean_gap_days"),
+        F.max("gap").alias("max_gap_days"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw tables, used by the tests.
 
@@ -169,3 +189,14 @@ SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, a.m) AS INTEGER)
 FROM a JOIN c USING (cust_num) JOIN z USING (cohort_month)
 GROUP BY 1, 2
 """
+
+REPEAT_PURCHASE_INTERVAL_SQL = f"""
+WITH d AS (SELECT DISTINCT cust_num, order_date FROM order_details
+           WHERE cust_num IS NOT NULL AND order_date IS NOT NULL),
+g AS (SELECT cust_num, date_diff('day', lag(order_date) OVER (PARTITION BY cust_num ORDER BY order_date),
+                                 order_date) AS gap FROM d),
+c AS ({DIM_CUSTOMERS_SQL})
+SELECT c.cust_status, count(DISTINCT g.cust_num) AS repeat_customers, count(*) AS gaps,
+       avg(g.gap) AS mean_gap_days, CAST(max(g.gap) AS INTEGER) AS max_gap_days
+FROM g JOIN c USING (cust_num) WHERE g.gap IS NOT NULL GROUP BY 1
+"""

@@ -304,6 +304,24 @@ def top_campaigns(spark, source_dir, k: int = 10):
     return mkt.top_campaigns(Exports(spark, source_dir).campaigns(), k)
 
 
+def product_price_history(spark, source_dir):
+    return products.product_price_history(Exports(spark, source_dir).order_details)
+
+
+def export_lateness(spark, source_dir):
+    x = Exports(spark, source_dir)
+    return quality.export_lateness(x.order_details, x.bank_feed)
+
+
+def campaign_weekday_performance(spark, source_dir):
+    return mkt.campaign_weekday_performance(Exports(spark, source_dir).campaigns())
+
+
+def repeat_purchase_interval(spark, source_dir):
+    x = Exports(spark, source_dir)
+    return reports.repeat_purchase_interval(x.lines(), x.customers())
+
+
 # --- approximate ------------------------------------------------------------
 
 def approx_distinct_customers_by_month(spark, source_dir):

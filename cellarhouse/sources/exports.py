@@ -117,3 +117,33 @@ def rejected(df: DataFrame, name: str) -> DataFrame:
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def read_bank_feed(spark: SparkSession, path: str, **options) -> DataFrame:
+    """Bank-statement lines: date, kind, payer or payee, memo, amount, export time."""
+    return read_export(spark, path, "bank_feed", **options)
+
+
+def read_order_details(spark: SparkSession, path: str, **options) -> DataFrame:
+    """Point-of-sale order lines with customer and product fields repeated per line."""
+    return read_export(spark, path, "order_details", **options)
+
+
+def read_email_campaigns(spark: SparkSession, path: str, **options) -> DataFrame:
+    """E-mail campaign report: one row per send, with counts and rates."""
+    return read_export(spark, path, "email_campaigns", **options)
+
+
+def read_facebook_daily(spark: SparkSession, path: str, **options) -> DataFrame:
+    """Daily Facebook report: follows, interactions, link clicks, reach, visits."""
+    return read_export(spark, path, "facebook_daily", **options)
+
+
+def read_instagram_daily(spark: SparkSession, path: str, **options) -> DataFrame:
+    """Daily Instagram report; interactions come before follows."""
+    return read_export(spark, path, "instagram_daily", **options)
+
+
+def read_event_calendar(spark: SparkSession, path: str, **options) -> DataFrame:
+    """Special events as month/day/year text intervals with a name."""
+    return read_export(spark, path, "event_calendar", **options)

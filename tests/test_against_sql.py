@@ -65,6 +65,12 @@ CASES = {
     "top_cities": reports.TOP_CITIES_SQL,
     "monthly_active_customers": reports.MONTHLY_ACTIVE_CUSTOMERS_SQL,
     "customer_cohorts": reports.CUSTOMER_COHORTS_SQL,
+    "product_price_history": products.PRODUCT_PRICE_HISTORY_SQL,
+    "export_lateness": quality.EXPORT_LATENESS_SQL,
+    "campaign_weekday_performance": mkt.CAMPAIGN_WEEKDAY_PERFORMANCE_SQL,
+    "repeat_purchase_interval": reports.REPEAT_PURCHASE_INTERVAL_SQL,
+    "event_revenue": revenue.EVENT_REVENUE_SQL,
+    "revenue_by_calendar": revenue.REVENUE_BY_CALENDAR_SQL,
 }
 
 
