@@ -133,9 +133,11 @@ def revenue_year_over_year(ledger: DataFrame) -> DataFrame:
                            F.col("total_revenue").alias("prior_revenue"))
     joined = monthly.join(prior, (monthly.period_start == prior._p)
                           & monthly.revenue_type.eqNullSafe(prior._t), "left")
-    change = F.try_divide(F.col("total_revenue") - F.col("prior_revenue"), F.col("prior_revenue"))
+    change = F.when(F.col("prior_revenue") != 0,
+                    (F.col("total_revenue") - F.col("prior_revenue")).cast("double")
+                    / F.col("prior_revenue").cast("double"))
     return joined.select("period_start", "revenue_type", "total_revenue", "prior_revenue",
-                         change.cast("double").alias("yoy_change"))
+                         change.alias("yoy_change"))
 
 
 def lifetime_sales(ledger: DataFrame) -> DataFrame:
@@ -149,7 +151,7 @@ def lifetime_sales(ledger: DataFrame) -> DataFrame:
     # The rollup output has one row per (type, channel) pair, so a window over
     # it to find the grand total is tiny.
     grand = F.max(F.when(F.col("_gid") == 3, F.col("total_revenue"))).over(Window.partitionBy())
-    share = F.try_divide(F.col("total_revenue"), grand).cast("double")
+    share = F.when(grand != 0, F.col("total_revenue").cast("double") / grand.cast("double"))
     return rolled.select(level.alias("level"), "revenue_type", "retail_revenue_source",
                          "total_revenue", share.alias("revenue_share"))
 
