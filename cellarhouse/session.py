@@ -20,16 +20,45 @@ SESSION_DEFAULTS = {
 }
 
 
+# Target bytes per task for scans and for shuffle partitions after adaptive
+# coalescing: large enough to amortise task start-up, small enough to sort
+# and aggregate in executor memory without heavy spilling.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
+    """Partition settings for a job reading about ``input_bytes``.
+
+    The initial shuffle partition count covers the input at the target size,
+    between three and ten waves of tasks (more reducers than that only adds
+    shuffle bookkeeping, and partial aggregation shrinks most shuffles well
+    below the input size); adaptive execution then coalesces small partitions
+    and splits skewed ones at run time.
+    """
+    by_size = -(-input_bytes // TARGET_PARTITION_BYTES)
+    parts = max(3 * total_cores, min(by_size, 10 * total_cores))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(parts),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(TARGET_PARTITION_BYTES),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "cellarhouse",
-                  extra: dict[str, str] | None = None) -> SparkSession:
+                  extra: dict[str, str] | None = None, input_bytes: int | None = None,
+                  total_cores: int | None = None) -> SparkSession:
     """Create or reuse a session with the warehouse defaults.
 
-    On a cluster leave ``master`` unset so the launcher decides.
+    On a cluster leave ``master`` unset so the launcher decides, and pass
+    ``input_bytes`` and ``total_cores`` to size partitions for the data.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**SESSION_DEFAULTS, **(extra or {})}.items():
+    sized = scale_settings(input_bytes, total_cores or 8) if input_bytes else {}
+    for key, value in {**SESSION_DEFAULTS, **sized, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

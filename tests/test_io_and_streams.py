@@ -137,3 +137,23 @@ def test_upserts_equal_their_batch_definitions(spark, scratch):
         F.max("exported_at").alias("exported_at"))
     want = raw.join(latest, ["order_num", "exported_at"], "left_semi").select(*raw.columns).distinct()
     assert current.exceptAll(want).count() == 0 and want.exceptAll(current).count() == 0
+
+
+def test_gold_views_read_the_clock_when_queried(spark, scratch):
+    folder = data_dir("sf0.001")
+    store = TableStore(spark, scratch)
+    refresh.bronze_refresh(spark, folder, store)
+    refresh.silver_refresh(spark, store)
+    report = {r.view_name: r.row_count for r in refresh.gold_publish(spark, store).collect()}
+    assert set(report) == {"vw_revenue_daily", "fact_sm_data", "vw_prod_summary", "vw_cust_summary"}
+    assert report["vw_cust_summary"] == spark.table("vw_cust_summary").count()
+    plan = spark.table("vw_cust_summary")._jdf.queryExecution().analyzed().toString().lower()
+    assert "localtimestamp" in plan
+
+
+def test_scale_settings_cover_the_input():
+    from cellarhouse.session import scale_settings
+
+    s = scale_settings(100 * 1024 ** 4, 8000)
+    assert int(s["spark.sql.shuffle.partitions"]) == 80000
+    assert int(scale_settings(10, 8)["spark.sql.shuffle.partitions"]) == 24
