@@ -8,8 +8,6 @@ exports (``order_details``, ``bank_feed``, ``email_campaigns``,
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cellarhouse.operators import calendar as cal
@@ -17,6 +15,7 @@ from cellarhouse.operators import customers as cust
 from cellarhouse.operators import marketing as mkt
 from cellarhouse.operators import privacy, products, quality, reports, revenue, sketches
 from cellarhouse.plans import refresh
+from cellarhouse.session import state_tag
 from cellarhouse.sources.exports import read_source
 from cellarhouse.streaming import streams
 
@@ -440,7 +439,7 @@ def warehouse_refresh(spark, source_dir, run_id: str | None = None):
     """Full refresh; the run id defaults to one per source folder, so calling
     again resumes or, when finished, reports the same tables."""
     store = refresh.default_store(spark, source_dir)
-    run_id = run_id or "run-" + hashlib.sha1(source_dir.encode()).hexdigest()[:12]
+    run_id = run_id or "run-" + state_tag(source_dir)
     return refresh.warehouse_refresh(spark, source_dir, store, run_id)
 
 

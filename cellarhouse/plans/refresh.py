@@ -8,7 +8,6 @@ earlier table stays current.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -20,7 +19,7 @@ from cellarhouse.operators import calendar as cal
 from cellarhouse.operators import customers as cust
 from cellarhouse.operators import marketing as mkt
 from cellarhouse.operators import products, quality, revenue
-from cellarhouse.session import join_path, source_path, workspace
+from cellarhouse.session import join_path, source_path, state_tag, workspace
 from cellarhouse.sources.exports import (QUARANTINED, REJECT_REASON, mark_rejects,
                                          read_export)
 from cellarhouse.sources.schemas import BRONZE_SOURCES, SCHEMAS, TEXT_LIMITS
@@ -32,14 +31,11 @@ MAX_CONCURRENT_WRITES = 4
 
 SILVER_TABLES = ["order_lines", "dim_customers", "dim_products", "revenue_ledger",
                  "facebook_clean", "instagram_clean", "campaign_clean"]
-GOLD_VIEWS = {"vw_revenue_daily": "revenue_daily", "fact_sm_data": "social_daily",
-              "vw_prod_summary": "product_summary", "vw_cust_summary": "customer_summary"}
 
 
 def default_store(spark: SparkSession, source_dir: str) -> TableStore:
     """A warehouse root in the shared folder, one per source folder."""
-    tag = hashlib.sha1(source_dir.encode()).hexdigest()[:12]
-    return TableStore(spark, join_path(workspace(spark), "warehouse", tag))
+    return TableStore(spark, join_path(workspace(spark), "warehouse", state_tag(source_dir)))
 
 
 def new_run_id() -> str:
@@ -283,6 +279,18 @@ def quality_check_run(spark: SparkSession, store: TableStore, run_id: str | None
 
 WAREHOUSE_REPORT = "layer string, object_name string, row_count bigint"
 STEPS = ["bronze", "silver", "calendar", "gold", "checks"]
+STEP_OUTPUTS = {
+    "bronze": [("bronze", n) for n in BRONZE_SOURCES],
+    "silver": [("silver", n) for n in SILVER_TABLES],
+    "calendar": [("silver", "special_events_calendar"), ("silver", "dim_date")],
+    "gold": [],
+    "checks": [("quality", c.name) for c in quality.CHECKS],
+}
+
+
+def _outputs_present(store: TableStore, step: str) -> bool:
+    """A step recorded as finished counts only if its tables are readable."""
+    return all(store.current(layer, name) is not None for layer, name in STEP_OUTPUTS.get(step, []))
 
 
 def warehouse_refresh(spark: SparkSession, source_dir: str, store: TableStore,
@@ -293,7 +301,7 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, store: TableStore,
     same id skips finished steps and completes the rest, so a stop at any
     point is resumed without redoing or half-writing anything.
     """
-    done = store.completed_steps(run_id)
+    done = {step for step in store.completed_steps(run_id) if _outputs_present(store, step)}
 
     def mark(step: str) -> None:
         store.record([{"run_id": run_id, "step": step, "layer": "step", "table_name": step,

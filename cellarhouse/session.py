@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import SparkSession
@@ -63,17 +64,6 @@ def build_session(master: str | None = None, app_name: str = "cellarhouse",
     return builder.getOrCreate()
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Set the runtime-changeable defaults on an existing session."""
-    for key, value in SESSION_DEFAULTS.items():
-        if key == "spark.ui.enabled":
-            continue
-        try:
-            spark.conf.set(key, value)
-        except Exception:  # static settings cannot change after start
-            pass
-
-
 def workspace(spark: SparkSession) -> str:
     """The shared folder for durable state: stream checkpoints, change logs
     and versioned tables that must survive lost executors.
@@ -93,6 +83,15 @@ def workspace(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def state_tag(*parts: str) -> str:
+    """Short stable tag for durable state that belongs to given inputs and to
+    this library version, so state written by another version is never
+    mistaken for this one's."""
+    from cellarhouse import __version__
+
+    return hashlib.sha1("|".join((__version__,) + parts).encode()).hexdigest()[:12]
+
+
 def join_path(*parts: str) -> str:
     """Join path pieces with '/' for URIs and local paths alike."""
     head, *rest = parts

@@ -8,8 +8,6 @@ declared columns with malformed lines kept aside as unparseable.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -115,10 +113,6 @@ def rejected(df: DataFrame, name: str) -> DataFrame:
     return marked.where(F.col(QUARANTINED)).select(*SCHEMAS[name].fieldNames(), REJECT_REASON)
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 def read_bank_feed(spark: SparkSession, path: str, **options) -> DataFrame:
     """Bank-statement lines: date, kind, payer or payee, memo, amount, export time."""
     return read_export(spark, path, "bank_feed", **options)

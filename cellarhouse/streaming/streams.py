@@ -17,7 +17,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cellarhouse.operators import customers as cust
 from cellarhouse.operators.revenue import REPORT_END, REPORT_START, revenue_daily, revenue_ledger
-from cellarhouse.session import join_path, source_path, workspace
+from cellarhouse.session import join_path, source_path, state_tag, workspace
 from cellarhouse.sources.schemas import SCHEMAS
 
 # Partition column of merged order tables: the month of ``exported_at``.
@@ -43,8 +42,7 @@ def export_period(grain: str = EXPORT_GRAIN):
 def stream_root(spark: SparkSession, job: str, source_dir: str) -> str:
     """Folder for one job's checkpoint and sink, stable per source folder so a
     rerun resumes the same stream."""
-    tag = hashlib.sha1(source_dir.encode()).hexdigest()[:12]
-    return join_path(workspace(spark), "streams", f"{job}-{tag}")
+    return join_path(workspace(spark), "streams", f"{job}-{state_tag(source_dir)}")
 
 
 def read_export_stream(spark: SparkSession, source_dir: str, name: str,
