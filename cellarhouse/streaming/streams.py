@@ -12,12 +12,14 @@
   however late; each micro-batch's changed totals are written as a change set
   keyed by batch id (replays overwrite the same set).
 * :func:`order_lines_upsert` and :func:`customer_dimension_upsert` merge export
-  batches idempotently; the current table is resolved from what was merged.
+  batches idempotently into append-only logs with periodic snapshots; the
+  current table is the newest snapshot merged with the batches after it.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -162,6 +164,77 @@ def current_totals(spark: SparkSession, changes: str) -> DataFrame:
 
 
 # --- upserts ---------------------------------------------------------------------
+# Each upsert keeps an append-only log of what every micro-batch merged
+# (tagged with its batch id) plus committed snapshots. A snapshot holds the
+# merged result of all batches up to some id; readers combine the newest
+# snapshot with only the batches after it. Both merges are associative
+# (newest export per order; min/max per customer), so this equals merging
+# everything, and a read never rescans the whole log once a snapshot exists.
+
+BATCH = "merge_batch"
+COMPACT_EVERY = 16
+SNAPSHOT_MARKER = "_COMMITTED"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def latest_snapshot(spark: SparkSession, root: str) -> tuple[int, str | None]:
+    """(batch id covered, folder) of the newest committed snapshot, or (-1, None)."""
+    fs, snaps = _fs(spark, join_path(root, "snapshots"))
+    if not fs.exists(snaps):
+        return -1, None
+    best = (-1, None)
+    for status in fs.listStatus(snaps):
+        name = status.getPath().getName()
+        if not name.startswith("upto="):
+            continue
+        upto = int(name[5:].split("-")[0])
+        path = join_path(root, "snapshots", name)
+        marker_fs, marker = _fs(spark, join_path(path, SNAPSHOT_MARKER))
+        if upto > best[0] and marker_fs.exists(marker):
+            best = (upto, path)
+    return best
+
+
+def _log_since(spark: SparkSession, log: str, after: int) -> DataFrame | None:
+    if not _has_data(spark, log):
+        return None
+    return spark.read.parquet(log).where(F.col(BATCH) > after)
+
+
+def _mark_batch(spark: SparkSession, root: str, batch_id: int) -> None:
+    """Record that a micro-batch has been fully merged."""
+    fs, marker = _fs(spark, join_path(root, "batches", str(batch_id)))
+    fs.create(marker, True).close()
+
+
+def _max_batch(spark: SparkSession, root: str) -> int:
+    """Newest fully merged micro-batch, from the batch markers."""
+    fs, folder = _fs(spark, join_path(root, "batches"))
+    if not fs.exists(folder):
+        return -1
+    ids = [int(st.getPath().getName()) for st in fs.listStatus(folder) if st.getPath().getName().isdigit()]
+    return max(ids, default=-1)
+
+
+def _snapshot(spark: SparkSession, root: str, current: DataFrame, upto: int) -> None:
+    """Write a new snapshot folder (never an existing one) and commit it."""
+    path = join_path(root, "snapshots", f"upto={upto}-{uuid.uuid4().hex[:8]}")
+    current.write.mode("error").parquet(path)
+    fs, marker = _fs(spark, join_path(path, SNAPSHOT_MARKER))
+    fs.create(marker, True).close()
+
+
+def _maybe_compact(spark: SparkSession, root: str, resolve, every: int) -> None:
+    covered, _ = latest_snapshot(spark, root)
+    newest = _max_batch(spark, root)
+    if newest > covered and newest - covered >= every:
+        _snapshot(spark, root, resolve(spark, root), newest)
+
 
 def current_orders(merged: DataFrame) -> DataFrame:
     """For each order, its distinct rows from the latest export holding it.
@@ -175,8 +248,25 @@ def current_orders(merged: DataFrame) -> DataFrame:
     return rows.join(latest, ["order_num", "exported_at"], "left_semi").select(*cols).distinct()
 
 
+def resolve_orders(spark: SparkSession, root: str) -> DataFrame:
+    """The current order table: newest snapshot plus later merged batches."""
+    cols = SCHEMAS["order_details"].fieldNames()
+    covered, snap = latest_snapshot(spark, root)
+    parts = []
+    if snap is not None:
+        parts.append(spark.read.parquet(snap).select(*cols))
+    newer = _log_since(spark, join_path(root, "merged"), covered)
+    if newer is not None:
+        parts.append(newer.select(*cols))
+    if not parts:
+        return spark.createDataFrame([], SCHEMAS["order_details"])
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return current_orders(rows)
+
+
 def order_lines_upsert(spark: SparkSession, source_dir: str, root: str | None = None,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None,
+                       compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Merge export batches into the current order table: a later export
     replaces every line of the orders it carries. Rows without an order number
     go to quarantine. Batch order and repeats do not change the result."""
@@ -184,19 +274,37 @@ def order_lines_upsert(spark: SparkSession, source_dir: str, root: str | None =
     merged, bad = join_path(root, "merged"), join_path(root, "quarantine")
     ckpt = join_path(root, "checkpoint")
 
-    def merge(df: DataFrame, _batch_id: int) -> None:
-        df = df.withColumn(EXPORT_PERIOD, export_period())
+    def merge(df: DataFrame, batch_id: int) -> None:
+        df = df.withColumn(EXPORT_PERIOD, export_period()).withColumn(BATCH, F.lit(batch_id))
         append_distinct(df.where(F.col("order_num").isNotNull()), merged)
         append_distinct(df.where(F.col("order_num").isNull()), bad)
+        _mark_batch(spark, root, batch_id)
 
     rows = read_export_stream(spark, source_dir, "order_details", max_files_per_trigger)
     _run(rows.writeStream.option("checkpointLocation", ckpt).foreachBatch(merge)
          .trigger(availableNow=True).start())
-    return current_orders(spark.read.parquet(merged))
+    _maybe_compact(spark, root, resolve_orders, compact_every)
+    return resolve_orders(spark, root)
+
+
+def resolve_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Merged customer states: newest snapshot plus later batch states."""
+    covered, snap = latest_snapshot(spark, root)
+    parts = []
+    if snap is not None:
+        parts.append(spark.read.parquet(snap))
+    newer = _log_since(spark, join_path(root, "states"), covered)
+    if newer is not None:
+        parts.append(newer.drop(BATCH))
+    if not parts:
+        raise FileNotFoundError(f"no customer states under {root}")
+    states = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return cust.merge_customer_states(states)
 
 
 def customer_dimension_upsert(spark: SparkSession, source_dir: str, root: str | None = None,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
+                              max_files_per_trigger: int | None = None,
+                              compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Keep the customer dimension current as order batches arrive.
 
     Each batch contributes one mergeable state row per customer it touches
@@ -208,13 +316,15 @@ def customer_dimension_upsert(spark: SparkSession, source_dir: str, root: str |
     states, ckpt = join_path(root, "states"), join_path(root, "checkpoint")
 
     def merge(df: DataFrame, batch_id: int) -> None:
-        cust.customer_state(df).write.mode("overwrite").parquet(join_path(states, f"batch_id={batch_id}"))
+        part = join_path(states, f"{BATCH}={batch_id}")
+        cust.customer_state(df).write.mode("overwrite").parquet(part)
+        _mark_batch(spark, root, batch_id)
 
     rows = read_export_stream(spark, source_dir, "order_details", max_files_per_trigger)
     _run(rows.writeStream.option("checkpointLocation", ckpt).foreachBatch(merge)
          .trigger(availableNow=True).start())
-    merged = cust.merge_customer_states(spark.read.parquet(states).drop("batch_id"))
-    return cust.dimension_from_state(merged).select(*cust.DIM_CUSTOMER_COLUMNS)
+    _maybe_compact(spark, root, resolve_customers, compact_every)
+    return cust.dimension_from_state(resolve_customers(spark, root)).select(*cust.DIM_CUSTOMER_COLUMNS)
 
 
 # ---------------------------------------------------------------------------

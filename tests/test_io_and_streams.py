@@ -157,3 +157,22 @@ def test_scale_settings_cover_the_input():
     s = scale_settings(100 * 1024 ** 4, 8000)
     assert int(s["spark.sql.shuffle.partitions"]) == 80000
     assert int(scale_settings(10, 8)["spark.sql.shuffle.partitions"]) == 24
+
+
+def test_upsert_snapshots_give_the_same_tables(spark, scratch):
+    folder = data_dir("sf0.001")
+    raw = jobs.Exports(spark, folder).order_details
+    root = os.path.join(scratch, "dim")
+    # compact_every=0 takes a snapshot after every run; a second run then
+    # reads the snapshot plus no newer batches
+    first = streams.customer_dimension_upsert(spark, folder, root, compact_every=0)
+    assert streams.latest_snapshot(spark, root)[1] is not None
+    second = streams.customer_dimension_upsert(spark, folder, root, compact_every=0)
+    want = cust.dim_customers(raw)
+    for got in (first, second):
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    root = os.path.join(scratch, "orders")
+    a = streams.order_lines_upsert(spark, folder, root, compact_every=0)
+    b = streams.order_lines_upsert(spark, folder, root, compact_every=0)
+    assert streams.latest_snapshot(spark, root)[1] is not None
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
