@@ -10,19 +10,22 @@ the network, never the distinct values themselves.
 * Quantiles use ``percentile_approx``, whose result is an actual input value
   with a rank error of at most ``1/accuracy`` of the group size.
 * Heavy hitters use ``approx_top_k`` (a frequent-items sketch) whose count error
-  is bounded by a small fraction of all rows.
+  is bounded by a small fraction of all rows. Keys are hashed into buckets and
+  each bucket keeps its own sketch, so sketches are merged on many reducers
+  rather than all in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarhouse.functions.calendar import month_start
 from cellarhouse.functions.text import sku_key
 
 HLL_LG_K = 14
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 1_000
+HEAVY_HITTER_BUCKETS = 64
 QUANTILES = (0.5, 0.9, 0.99)
 
 
@@ -66,22 +69,27 @@ def approx_orders_per_product(lines: DataFrame, lg_k: int = HLL_LG_K) -> DataFra
 
 
 def approx_top_products(lines: DataFrame, min_share: float = 0.01, slack: float = 0.1,
-                        max_tracked: int = 100_000) -> DataFrame:
+                        max_tracked: int = 16_384, buckets: int = HEAVY_HITTER_BUCKETS) -> DataFrame:
     """Heavy-hitter SKU keys by order-line count.
 
     Guarantees, with N the number of lines with a SKU: every key holding at
     least ``min_share`` of N appears, none below ``(1 - slack) * min_share``
     appears, and each count is within ``slack * min_share / 10`` of N (0.1% of
-    N with the defaults). The frequent-items sketch tracking ``max_tracked``
-    keys keeps its count error near ``3.5 / max_tracked`` of N, far inside
-    that, so the keys are cut at the midpoint share.
+    N with the defaults). Each key falls in exactly one hash bucket, and a
+    bucket's frequent-items sketch tracking ``max_tracked`` keys keeps its count
+    error near ``3.5 / max_tracked`` of that bucket's rows, far inside the
+    bound, so keys are cut at the midpoint share. Buckets are merged on
+    separate reducers; only one row per bucket meets the grand total.
     """
     cut = min_share * (1 - slack / 2)
     k = int(1 / cut) + 1  # no more keys than this can reach the cut
     keyed = lines.where(F.col("prod_SKU").isNotNull()).select(sku_key("prod_SKU").alias("sku"))
-    sketch = keyed.agg(F.count(F.lit(1)).alias("n"),
-                       F.expr(f"approx_top_k(sku, {k}, {max_tracked})").alias("top"))
-    items = sketch.select("n", F.explode("top").alias("t"))
+    bucket = F.pmod(F.xxhash64("sku"), F.lit(buckets))
+    per = keyed.groupBy(bucket.alias("_b")).agg(
+        F.count(F.lit(1)).alias("_n"), F.expr(f"approx_top_k(sku, {k}, {max_tracked})").alias("top"))
+    # One row per bucket, so the grand total is a window over at most ``buckets`` rows.
+    per = per.withColumn("n", F.sum("_n").over(Window.partitionBy()))
+    items = per.select("n", F.explode("top").alias("t"))
     return (items.select(F.col("t.item").alias("prod_SKU"), F.col("t.count").cast("double").alias("approx_lines"), "n")
             .where(F.col("approx_lines") >= F.col("n") * F.lit(cut))
             .select("prod_SKU", "approx_lines"))
