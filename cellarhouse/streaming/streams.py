@@ -30,11 +30,15 @@ from cellarhouse.session import join_path, source_path, state_tag, workspace
 from cellarhouse.sources.schemas import SCHEMAS
 
 # Partition column of merged order tables: the month of ``exported_at``.
-# Exact repeats share ``exported_at``, so a batch only needs the stored rows
-# of its own export months; a finer grain ("day") prunes more per batch on
-# very large tables at the cost of many more folders.
+# Exact repeats share ``exported_at``, so a batch is checked only against the
+# stored rows of its own export months, filtered to its own ``exported_at``
+# values. Each append writes new files covering few export times, so Parquet
+# min/max statistics skip the files of every other export: a nightly batch
+# reads almost nothing whatever the size of the table.
 EXPORT_PERIOD = "export_period"
 EXPORT_GRAIN = "month"
+# Files read per micro-batch, so a large backlog is ingested in bounded steps.
+MAX_FILES_PER_TRIGGER = 1000
 
 
 def export_period(grain: str = EXPORT_GRAIN):
@@ -48,7 +52,7 @@ def stream_root(spark: SparkSession, job: str, source_dir: str) -> str:
 
 
 def read_export_stream(spark: SparkSession, source_dir: str, name: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """The export ``name`` as a file stream with its declared schema.
 
     A folder export streams every file in it; a single-file export streams
@@ -99,16 +103,40 @@ def _null_safe_match(left: DataFrame, right: DataFrame, cols: list[str]):
     return cond
 
 
+def _partition_paths(spark: SparkSession, table: str, periods: list) -> list[str]:
+    """Existing partition folders of ``table`` for ``periods`` (one listing)."""
+    if not _has_data(spark, table):
+        return []
+    fs, folder = _fs(spark, table)
+    present = {st.getPath().getName() for st in fs.listStatus(folder) if st.isDirectory()}
+    wanted = {f"{EXPORT_PERIOD}={p}" for p in periods}
+    return [join_path(table, name) for name in sorted(present & wanted)]
+
+
 def append_distinct(batch: DataFrame, table: str) -> None:
     """Append the rows of ``batch`` not already in ``table`` (all columns,
-    nulls equal). Idempotent: applying the same rows again adds nothing."""
+    nulls equal). Idempotent: applying the same rows again adds nothing.
+
+    Only the table's partitions for the export periods in the batch are read,
+    filtered to the batch's export times; the write is rebalanced by period so
+    each period gets right-sized files.
+    """
     spark = batch.sparkSession
     cols = [c for c in batch.columns if c != EXPORT_PERIOD]
-    fresh = batch.dropDuplicates(cols)
-    if _has_data(spark, table):
-        stored = spark.read.parquet(table)
-        fresh = fresh.join(stored, _null_safe_match(fresh, stored, cols), "left_anti")
-    fresh.write.mode("append").partitionBy(EXPORT_PERIOD).parquet(table)
+    fresh = batch.dropDuplicates(cols).persist()
+    try:
+        # one row per export in this batch: a nightly batch holds one or two
+        exports = fresh.select(EXPORT_PERIOD, "exported_at").distinct().collect()
+        existing = _partition_paths(spark, table, sorted({r[0] for r in exports}))
+        new = fresh
+        if existing:
+            stamps = sorted({r[1] for r in exports})
+            stored = (spark.read.option("basePath", table).parquet(*existing)
+                      .where(F.col("exported_at").isin(stamps)))
+            new = fresh.join(stored, _null_safe_match(fresh, stored, cols), "left_anti")
+        new.hint("rebalance", EXPORT_PERIOD).write.mode("append").partitionBy(EXPORT_PERIOD).parquet(table)
+    finally:
+        fresh.unpersist()
 
 
 def _has_data(spark: SparkSession, path: str) -> bool:
@@ -119,7 +147,7 @@ def _has_data(spark: SparkSession, path: str) -> bool:
 
 
 def dedup_order_lines_stream(spark: SparkSession, source_dir: str, root: str | None = None,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+                             max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Ingest order rows, dropping rows equal to an earlier row in all twenty
     columns. Late rows are never dropped."""
     root = root or stream_root(spark, "order_lines_dedup", source_dir)
@@ -265,7 +293,7 @@ def resolve_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_lines_upsert(spark: SparkSession, source_dir: str, root: str | None = None,
-                       max_files_per_trigger: int | None = None,
+                       max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
                        compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Merge export batches into the current order table: a later export
     replaces every line of the orders it carries. Rows without an order number
@@ -303,7 +331,7 @@ def resolve_customers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_dimension_upsert(spark: SparkSession, source_dir: str, root: str | None = None,
-                              max_files_per_trigger: int | None = None,
+                              max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
                               compact_every: int = COMPACT_EVERY) -> DataFrame:
     """Keep the customer dimension current as order batches arrive.
 
