@@ -116,6 +116,7 @@ def _partition_paths(spark: SparkSession, table: str, periods: list) -> list[str
 def append_distinct(batch: DataFrame, table: str) -> None:
     """Append the rows of ``batch`` not already in ``table`` (all columns,
     nulls equal). Idempotent: applying the same rows again adds nothing.
+    ``batch`` carries ``exported_at`` and its ``export_period``.
 
     Only the table's partitions for the export periods in the batch are read,
     filtered to the batch's export times; the write is rebalanced by period so

@@ -113,7 +113,8 @@ def test_streams_restart_without_loss_or_repeats(spark, scratch):
 def test_replayed_batch_changes_nothing(spark, scratch):
     table = os.path.join(scratch, "rows")
     rows = spark.createDataFrame([(1, None, "a"), (1, None, "a"), (2, "x", None)], "k int, v string, w string") \
-        .withColumn(streams.EXPORT_PERIOD, F.lit("2024-01-01").cast("date"))
+        .withColumn("exported_at", F.lit("2024-01-02 06:00:00").cast("timestamp_ntz")) \
+        .withColumn(streams.EXPORT_PERIOD, streams.export_period())
     streams.append_distinct(rows, table)
     streams.append_distinct(rows, table)
     assert spark.read.parquet(table).count() == 2
