@@ -122,6 +122,19 @@ def export_lateness(orders: DataFrame, bank: DataFrame, late_after_days: int = L
         per_source(bank, "bank_feed", "bank_date"))
 
 
+BANK_LINE_FIELDS = ["bank_date", "bank_transaction", "bank_transaction_name", "bank_memo", "bank_amount"]
+
+
+def bank_duplicate_lines(bank: DataFrame) -> DataFrame:
+    """Bank lines (all fields but the download time, nulls equal) that appear
+    in more than one statement download, with the number of downloads and of
+    copies, to size double counting before lines are de-duplicated."""
+    return (bank.groupBy(*BANK_LINE_FIELDS)
+            .agg(F.countDistinct("exported_at").alias("downloads"),
+                 F.count(F.lit(1)).alias("copies"))
+            .where(F.col("downloads") > 1))
+
+
 @dataclass(frozen=True)
 class Check:
     check_id: int
@@ -252,3 +265,9 @@ SELECT 'bank_feed', CAST(exported_at AS DATE), count(*),
        CAST(max(date_diff('day', bank_date, CAST(exported_at AS DATE))) AS INTEGER)
 FROM bank_feed GROUP BY 1, 2
 """
+
+BANK_DUPLICATE_LINES_SQL = """
+SELECT bank_date, bank_transaction, bank_transaction_name, bank_memo, bank_amount,
+       count(DISTINCT exported_at) AS downloads, count(*) AS copies
+FROM bank_feed GROUP BY ALL HAVING count(DISTINCT exported_at) > 1
+"""

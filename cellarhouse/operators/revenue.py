@@ -187,6 +187,38 @@ def event_revenue(ledger: DataFrame, events: DataFrame) -> DataFrame:
                       (F.col("total_revenue").cast("double") / n_days).alias("revenue_per_day"))
 
 
+BASELINE_DAYS = 28
+
+
+def event_uplift(ledger: DataFrame, events: DataFrame, baseline_days: int = BASELINE_DAYS) -> DataFrame:
+    """Revenue per event day against revenue per day over the ``baseline_days``
+    days before the event (four whole weeks by default, so every weekday
+    counts equally), with the relative uplift.
+
+    Event days and baseline days are both exploded to dates and equi-joined
+    with daily totals; days without revenue count as zero.
+    """
+    daily = daily_totals(ledger).select(F.col("transaction_date").alias("day"), "total_revenue")
+    keys = ["special_event_name", "event_start_date", "event_end_date"]
+    span = events.select(*keys,
+                         F.explode(F.sequence("event_start_date", "event_end_date")).alias("day"),
+                         F.lit(True).alias("in_event"))
+    before = events.select(*keys,
+                           F.explode(F.sequence(F.date_sub("event_start_date", baseline_days),
+                                                F.date_sub("event_start_date", 1))).alias("day"),
+                           F.lit(False).alias("in_event"))
+    days = span.unionByName(before).join(daily, "day", "left")
+    sums = days.groupBy(*keys).agg(
+        F.coalesce(F.sum(F.when(F.col("in_event"), F.col("total_revenue"))), F.lit(0)).alias("event_revenue"),
+        F.coalesce(F.sum(F.when(~F.col("in_event"), F.col("total_revenue"))), F.lit(0)).alias("baseline_revenue"))
+    n_days = F.datediff("event_end_date", "event_start_date") + 1
+    per_day = F.col("event_revenue").cast("double") / n_days
+    base_per_day = F.col("baseline_revenue").cast("double") / F.lit(baseline_days)
+    return sums.select(*keys, per_day.alias("event_revenue_per_day"),
+                       base_per_day.alias("baseline_revenue_per_day"),
+                       F.when(base_per_day != 0, per_day / base_per_day - 1).alias("uplift"))
+
+
 def revenue_by_calendar(ledger: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Revenue by season, weekday and whether a special event was running."""
     daily = daily_totals(ledger)
@@ -359,3 +391,24 @@ SELECT d.season, d.day_of_week_num, d.day_of_week_name, d.special_event IS NOT N
 FROM l JOIN d ON l.transaction_date = d.date_key
 GROUP BY 1, 2, 3, 4
 """
+
+EVENT_UPLIFT_SQL = f"""
+WITH l AS ({REVENUE_LEDGER_SQL}),
+d AS (SELECT transaction_date AS day, sum(transaction_amount) AS v FROM l GROUP BY 1),
+e AS (SELECT CAST(strptime(event_start_date, '%m/%d/%Y') AS DATE) AS s,
+             CAST(strptime(event_end_date, '%m/%d/%Y') AS DATE) AS t, special_event_name
+      FROM event_calendar)
+SELECT special_event_name, s AS event_start_date, t AS event_end_date,
+       CAST(coalesce((SELECT sum(v) FROM d WHERE d.day BETWEEN e.s AND e.t), 0) AS DOUBLE)
+         / (date_diff('day', s, t) + 1) AS event_revenue_per_day,
+       CAST(coalesce((SELECT sum(v) FROM d WHERE d.day BETWEEN e.s - INTERVAL 28 DAY AND e.s - INTERVAL 1 DAY), 0)
+            AS DOUBLE) / 28 AS baseline_revenue_per_day,
+       CASE WHEN coalesce((SELECT sum(v) FROM d WHERE d.day BETWEEN e.s - INTERVAL 28 DAY
+                                                        AND e.s - INTERVAL 1 DAY), 0) = 0 THEN NULL
+            ELSE (CAST(coalesce((SELECT sum(v) FROM d WHERE d.day BETWEEN e.s AND e.t), 0) AS DOUBLE)
+                  / (date_diff('day', s, t) + 1))
+                 / (CAST((SELECT sum(v) FROM d WHERE d.day BETWEEN e.s - INTERVAL 28 DAY
+                                                    AND e.s - INTERVAL 1 DAY) AS DOUBLE) / 28) - 1
+       END AS uplift
+FROM e
+"""

@@ -321,6 +321,15 @@ def repeat_purchase_interval(spark, source_dir):
     return reports.repeat_purchase_interval(x.lines(), x.customers())
 
 
+def bank_duplicate_lines(spark, source_dir):
+    return quality.bank_duplicate_lines(Exports(spark, source_dir).bank_feed)
+
+
+def event_uplift(spark, source_dir):
+    x = Exports(spark, source_dir)
+    return revenue.event_uplift(x.ledger(), x.events())
+
+
 # --- approximate ------------------------------------------------------------
 
 def approx_distinct_customers_by_month(spark, source_dir):

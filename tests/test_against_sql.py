@@ -71,6 +71,8 @@ CASES = {
     "repeat_purchase_interval": reports.REPEAT_PURCHASE_INTERVAL_SQL,
     "event_revenue": revenue.EVENT_REVENUE_SQL,
     "revenue_by_calendar": revenue.REVENUE_BY_CALENDAR_SQL,
+    "bank_duplicate_lines": quality.BANK_DUPLICATE_LINES_SQL,
+    "event_uplift": revenue.EVENT_UPLIFT_SQL,
 }
 
 
