@@ -164,32 +164,47 @@ def dedup_order_lines_stream(spark: SparkSession, source_dir: str, root: str | N
 
 # --- running daily totals -------------------------------------------------------
 
-def _write_changes(changes: DataFrame, batch_id: int, folder: str) -> None:
-    changes.write.mode("overwrite").parquet(join_path(folder, f"batch_id={batch_id}"))
-
-
-def revenue_daily_stream(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Daily revenue by type over the reporting window, kept as running totals."""
+def revenue_daily_stream(spark: SparkSession, source_dir: str, root: str | None = None,
+                         compact_every: int = 16) -> DataFrame:
+    """Daily revenue by type over the reporting window, kept as running totals.
+
+    The state store holds one running total per (day, revenue type); each
+    micro-batch writes the totals it changed as a change set keyed by batch
+    id (a replay overwrites the same set). The current table is the newest
+    total per key across the newest snapshot and later change sets.
+    """
     root = root or stream_root(spark, "revenue_daily", source_dir)
     changes, ckpt = join_path(root, "changes"), join_path(root, "checkpoint")
     bank = read_export_stream(spark, source_dir, "bank_feed")
     totals = revenue_daily(revenue_ledger(bank), REPORT_START, REPORT_END)
+
+    def write_changes(df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(join_path(changes, f"{BATCH}={batch_id}"))
+        _mark_batch(spark, root, batch_id)
+
     query = (totals.writeStream.outputMode("update").option("checkpointLocation", ckpt)
-             .foreachBatch(lambda df, bid: _write_changes(df, bid, changes))
-             .trigger(availableNow=True).start())
+             .foreachBatch(write_changes).trigger(availableNow=True).start())
     _run(query)
-    return current_totals(spark, changes)
+    _maybe_compact(spark, root, resolve_totals, compact_every)
+    return resolve_totals(spark, root).drop(BATCH)
 
 
-def current_totals(spark: SparkSession, changes: str) -> DataFrame:
-    """Newest total per (day, type) across all change sets."""
-    if not _has_data(spark, changes):
+def resolve_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Newest running total per (day, type): snapshot plus later change sets."""
+    covered, snap = latest_snapshot(spark, root)
+    parts = []
+    if snap is not None:
+        parts.append(spark.read.parquet(snap))
+    newer = _log_since(spark, join_path(root, "changes"), covered)
+    if newer is not None:
+        parts.append(newer.select("transaction_date", "revenue_type", "total_revenue", BATCH))
+    if not parts:
         return spark.createDataFrame([], "transaction_date date, revenue_type string, "
-                                         "total_revenue decimal(22,2)")
-    sets = spark.read.parquet(changes)
-    latest = sets.groupBy("transaction_date", "revenue_type").agg(
-        F.max_by("total_revenue", "batch_id").alias("total_revenue"))
-    return latest.select("transaction_date", "revenue_type", "total_revenue")
+                                         f"total_revenue decimal(22,2), {BATCH} int")
+    sets = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return (sets.groupBy("transaction_date", "revenue_type")
+            .agg(F.max_by(F.struct("total_revenue", BATCH), F.col(BATCH)).alias("t"))
+            .select("transaction_date", "revenue_type", "t.total_revenue", F.col(f"t.{BATCH}").alias(BATCH)))
 
 
 # --- upserts ---------------------------------------------------------------------

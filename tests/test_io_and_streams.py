@@ -177,3 +177,14 @@ def test_upsert_snapshots_give_the_same_tables(spark, scratch):
     b = streams.order_lines_upsert(spark, folder, root, compact_every=0)
     assert streams.latest_snapshot(spark, root)[1] is not None
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_daily_totals_snapshot_and_restart(spark, scratch):
+    folder = data_dir("sf0.001")
+    root = os.path.join(scratch, "daily")
+    first = streams.revenue_daily_stream(spark, folder, root, compact_every=0)
+    assert streams.latest_snapshot(spark, root)[1] is not None
+    second = streams.revenue_daily_stream(spark, folder, root, compact_every=0)
+    want = revenue.revenue_daily(jobs.Exports(spark, folder).ledger())
+    for got in (first, second):
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
