@@ -37,6 +37,10 @@ def executed_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def formatted_plan(df) -> str:
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
 @pytest.mark.parametrize("name", BATCH_JOBS)
 def test_plan_has_no_python_no_cross_join_and_bounded_single_partitions(spark, name):
     plan = executed_plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
@@ -48,14 +52,15 @@ def test_plan_has_no_python_no_cross_join_and_bounded_single_partitions(spark, n
 
 def test_scans_read_only_needed_columns_and_push_filters(spark):
     df = jobs.customer_order_metrics(spark, data_dir("sf0.001"))
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    plan = formatted_plan(df)
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     needed = {"order_num:bigint", "cust_num:bigint", "order_date:date", "order_total:decimal(12,2)"}
     assert schemas and all(set(re.split(r",(?![^(]*\))", s)) <= needed for s in schemas)
     ledger = jobs.revenue_daily(spark, data_dir("sf0.001"))
-    plan = executed_plan(ledger)
-    assert "PushedFilters: [IsNotNull(bank_amount)" in plan
-    assert "bank_memo" not in "".join(re.findall(r"ReadSchema: struct<[^>]*>", plan))
+    plan = formatted_plan(ledger)
+    pushed = " ".join(re.findall(r"PushedFilters: \[([^\]]*)\]", plan))
+    assert "IsNotNull(bank_amount)" in pushed and "GreaterThanOrEqual(bank_date" in pushed
+    assert "bank_memo" not in " ".join(re.findall(r"ReadSchema: struct<[^>]*>", plan))
 
 
 def test_dimension_keys_are_unique(spark):
