@@ -188,3 +188,14 @@ def test_daily_totals_snapshot_and_restart(spark, scratch):
     want = revenue.revenue_daily(jobs.Exports(spark, folder).ledger())
     for got in (first, second):
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_command_line_runs_a_query(spark, scratch, capsys):
+    from cellarhouse.__main__ import main, query_names
+
+    assert {"customer_summary", "warehouse_refresh", "stream_revenue_ledger"} <= set(query_names())
+    out = os.path.join(scratch, "daily")
+    assert main(["query", "revenue_daily", "--exports", data_dir("sf0.001"), "--out", out]) == 0
+    want = revenue.revenue_daily(jobs.Exports(spark, data_dir("sf0.001")).ledger())
+    got = spark.read.parquet(out)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
