@@ -228,6 +228,17 @@ def retention_flags(summary: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw tables, used by the tests.
 
+
+def exact_mean_sql(col: str) -> str:
+    """Mean of a cents column to six places, rounded half away from zero,
+    computed in integers so no floating-point rounding intervenes."""
+    s = f"CAST(round(sum({col}) * 100) AS HUGEINT)"
+    c = f"count({col})"
+    q = (f"CASE WHEN {s} >= 0 THEN (2 * {s} * 10000 + {c}) // (2 * {c}) "
+         f"ELSE -((2 * (-{s}) * 10000 + {c}) // (2 * {c})) END")
+    return f"CAST(CAST({q} AS DECIMAL(38,0)) / 1000000 AS DECIMAL(16,6))"
+
+
 ORDER_LINES_SQL = """
 SELECT order_num, order_date, cust_num, prod_SKU, quantity, prod_sales_price,
        prod_item_discount, order_subtotal, order_taxes, order_total
@@ -286,12 +297,11 @@ SELECT l.cust_num,
 FROM latest l JOIN first f USING (cust_num)
 """
 
-CUSTOMER_ORDER_METRICS_SQL = """
+CUSTOMER_ORDER_METRICS_SQL = f"""
 SELECT cust_num,
        count(DISTINCT order_num) AS cust_total_orders,
        CAST(sum(order_total) AS DECIMAL(22,2)) AS cust_total_spend,
-       CAST(round(CAST(sum(order_total) AS DECIMAL(38,6)) / count(order_total), 6) AS DECIMAL(16,6))
-           AS cust_avg_spend_per_order,
+       {exact_mean_sql("order_total")} AS cust_avg_spend_per_order,
        min(order_date) AS first_order_date,
        max(order_date) AS last_order_date,
        count(*) AS order_line_count

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cellarhouse.functions.calendar import month_start
 from cellarhouse.functions.text import sku_key
-from cellarhouse.operators.customers import DIM_PRODUCTS_SQL
+from cellarhouse.operators.customers import DIM_PRODUCTS_SQL, exact_mean_sql
 from cellarhouse.operators.ranking import global_row_number
 
 DEFAULT_STATUS_AS_OF = dt.date(2026, 8, 1)
@@ -105,14 +105,12 @@ def product_price_history(raw_orders: DataFrame) -> DataFrame:
 PRODUCT_SUMMARY_SQL = f"""
 WITH products AS ({DIM_PRODUCTS_SQL})
 SELECT p.prod_SKU, p.prod_retail_price AS retail_price,
-       CAST(round(CAST(sum(o.order_subtotal) AS DECIMAL(38,6)) / count(o.order_subtotal), 6)
-            AS DECIMAL(16,6)) AS avg_sales_price,
+       {exact_mean_sql("o.order_subtotal")} AS avg_sales_price,
        CAST(sum(o.quantity) AS BIGINT) AS total_prod_quantity,
        count(DISTINCT o.order_num) AS orders_with_product,
        CAST(sum(o.order_total) AS DECIMAL(22,2)) AS total_prod_revenue,
        CAST(sum(o.prod_item_discount) AS DECIMAL(22,2)) AS total_prod_discount,
-       CAST(round(CAST(sum(o.prod_item_discount) AS DECIMAL(38,6)) / count(o.prod_item_discount), 6)
-            AS DECIMAL(16,6)) AS avg_prod_discount,
+       {exact_mean_sql("o.prod_item_discount")} AS avg_prod_discount,
        min(o.order_date) AS first_order_date, max(o.order_date) AS last_order_date
 FROM order_details o JOIN products p ON upper(rtrim(o.prod_SKU)) = p.prod_SKU
 GROUP BY p.prod_SKU, p.prod_retail_price
