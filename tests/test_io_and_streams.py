@@ -199,3 +199,18 @@ def test_command_line_runs_a_query(spark, scratch, capsys):
     want = revenue.revenue_daily(jobs.Exports(spark, data_dir("sf0.001")).ledger())
     got = spark.read.parquet(out)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_half_written_version_is_ignored_and_rerun_matches(spark, scratch):
+    folder = data_dir("sf0.001")
+    store = TableStore(spark, scratch)
+    refresh.bronze_refresh(spark, folder, store, "clean")
+    clean = refresh.bronze_table(store, "bank_feed")
+    # a later load stopped after writing some data files but before its commit
+    stopped = os.path.join(scratch, "bronze", "bank_feed", "v-99991231T000000000000-stopped")
+    spark.range(3).write.parquet(stopped)
+    assert store.current("bronze", "bank_feed") != stopped
+    assert refresh.bronze_table(store, "bank_feed").exceptAll(clean).count() == 0
+    refresh.bronze_refresh(spark, folder, store, "rerun")
+    again = refresh.bronze_table(store, "bank_feed")
+    assert again.exceptAll(clean).count() == 0 and clean.exceptAll(again).count() == 0
