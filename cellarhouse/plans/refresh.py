@@ -85,25 +85,45 @@ def _finish(store: TableStore, rows: dict[str, dict], run_id: str, step: str, la
 
 # --- bronze -----------------------------------------------------------------
 
+def _is_quarantined():
+    """The partition flag as a boolean (partition values read back as text)."""
+    return F.col(QUARANTINED).cast("boolean")
+
+
+class TooManyRejects(ValueError):
+    """A load rejected more rows than its error budget allows."""
+
+
 def load_source(spark: SparkSession, store: TableStore, source_dir: str, name: str,
-                run_id: str) -> dict:
+                run_id: str, max_rejects: int | None = None) -> dict:
     """Load one export into its bronze table, quarantining over-long rows.
 
     The schema is checked before anything is written. Accepted and
     quarantined rows are written in one pass, split by the ``quarantined``
-    partition column; rejected rows keep their reason. Returns the audit row.
+    partition column; rejected rows keep their reason. With ``max_rejects``
+    set, a load rejecting more rows is refused before it is committed, so the
+    previous table stays current. Returns the audit row.
     """
     raw = read_export(spark, source_path(source_dir, name), name)
     marked = mark_rejects(raw, name).select(*SCHEMAS[name].fieldNames(), REJECT_REASON, QUARANTINED)
+
+    def within_budget(written: DataFrame) -> None:
+        if max_rejects is None:
+            return
+        bad = written.where(_is_quarantined()).count()  # reads only the quarantine partition
+        if bad > max_rejects:
+            raise TooManyRejects(f"{name}: {bad} rejected rows, more than {max_rejects} allowed")
+
     rows, extra = store.write(marked, "bronze", name, run_id, partition_by=[QUARANTINED],
-                              counters={"rejected": F.sum(F.col(QUARANTINED).cast("long"))})
+                              counters={"rejected": F.sum(F.col(QUARANTINED).cast("long"))},
+                              validate=within_budget)
     rejected = int(extra.get("rejected") or 0)
     return {"rows_read": rows, "rows_rejected": rejected, "rows_written": rows - rejected}
 
 
 def load_sources(spark: SparkSession, store: TableStore, source_dir: str, names: list[str],
-                 run_id: str) -> dict[str, dict]:
-    rows = run_concurrently({n: (lambda n=n: load_source(spark, store, source_dir, n, run_id))
+                 run_id: str, max_rejects: int | None = None) -> dict[str, dict]:
+    rows = run_concurrently({n: (lambda n=n: load_source(spark, store, source_dir, n, run_id, max_rejects))
                              for n in names})
     _finish(store, rows, run_id, "bronze", "bronze")
     return rows
@@ -111,13 +131,13 @@ def load_sources(spark: SparkSession, store: TableStore, source_dir: str, names:
 
 def bronze_table(store: TableStore, name: str) -> DataFrame:
     """Accepted rows of a bronze table, declared columns only."""
-    return (store.read("bronze", name).where(~F.col(QUARANTINED))
+    return (store.read("bronze", name).where(~_is_quarantined())
             .select(*SCHEMAS[name].fieldNames()))
 
 
 def quarantine(store: TableStore, name: str) -> DataFrame:
     """Rejected rows of a bronze table with their source and reason."""
-    return (store.read("bronze", name).where(F.col(QUARANTINED))
+    return (store.read("bronze", name).where(_is_quarantined())
             .select(F.lit(name).alias("source"), *SCHEMAS[name].fieldNames(), REJECT_REASON))
 
 
@@ -126,10 +146,10 @@ BRONZE_REPORT = ("table_name string, rows_read bigint, rows_rejected bigint, row
 
 
 def bronze_refresh(spark: SparkSession, source_dir: str, store: TableStore,
-                   run_id: str | None = None) -> DataFrame:
+                   run_id: str | None = None, max_rejects: int | None = None) -> DataFrame:
     """Replace the five bronze tables from the raw exports; one audit row each."""
     run_id = run_id or new_run_id()
-    rows = load_sources(spark, store, source_dir, BRONZE_SOURCES, run_id)
+    rows = load_sources(spark, store, source_dir, BRONZE_SOURCES, run_id, max_rejects)
     out = [(n, r["rows_read"], r["rows_rejected"], r["rows_written"], r["status"],
             r["started_at"], r["ended_at"]) for n, r in rows.items()]
     return _audit_frame(spark, out, BRONZE_REPORT)

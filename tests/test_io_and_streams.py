@@ -214,3 +214,15 @@ def test_half_written_version_is_ignored_and_rerun_matches(spark, scratch):
     refresh.bronze_refresh(spark, folder, store, "rerun")
     again = refresh.bronze_table(store, "bank_feed")
     assert again.exceptAll(clean).count() == 0 and clean.exceptAll(again).count() == 0
+
+
+def test_error_budget_refuses_a_load_and_keeps_the_table(spark, scratch):
+    folder = data_dir("sf0.01")
+    store = TableStore(spark, scratch)
+    refresh.load_sources(spark, store, folder, ["bank_feed"], "first")
+    before = store.current("bronze", "bank_feed")
+    with pytest.raises(refresh.TooManyRejects):
+        refresh.load_sources(spark, store, folder, ["bank_feed"], "strict", max_rejects=0)
+    assert store.current("bronze", "bank_feed") == before
+    failed = store.audit().where("run_id = 'strict'").first()
+    assert failed.status == "failed" and "TooManyRejects" in failed.error
