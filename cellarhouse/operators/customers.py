@@ -158,19 +158,23 @@ def customer_top_product(lines: DataFrame, products: DataFrame) -> DataFrame:
 
     Lines are counted per (customer, SKU key) first, so only those counts, not
     the lines, meet the product dimension. Unpriced lines pool into a null
-    product that can win; ties go to the smallest key, null last.
+    product that can win; ties go to the smallest key, null last. One
+    aggregation per customer keeps both the best priced product and the
+    pooled unpriced count, then picks between them.
     """
     per_sku = (lines.groupBy("cust_num", sku_key("prod_SKU").alias("sku"))
                .agg(F.count(F.lit(1)).alias("n")))
     priced = products.select(F.col("prod_SKU").alias("sku"), F.lit(True).alias("_priced"))
-    matched = (per_sku.join(priced, "sku", "left")
-               .select("cust_num", F.when(F.col("_priced"), F.col("sku")).alias("product"), "n"))
-    counts = matched.groupBy("cust_num", "product").agg(F.sum("n").alias("n"))
-    best = counts.groupBy("cust_num").agg(
-        F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("product").isNull().alias("no_product"),
-                       F.col("product"))).alias("b"))
-    return best.select("cust_num", F.col("b.product").alias("cust_top_product"),
-                       (-F.col("b.neg_n")).cast("bigint").alias("prod_count"))
+    matched = per_sku.join(priced, "sku", "left")
+    is_priced = F.coalesce(F.col("_priced"), F.lit(False))
+    best = matched.groupBy("cust_num").agg(
+        F.min(F.when(is_priced, F.struct((-F.col("n")).alias("neg_n"), F.col("sku")))).alias("p"),
+        F.coalesce(F.sum(F.when(~is_priced, F.col("n"))), F.lit(0)).alias("n_null"))
+    priced_n = -F.col("p.neg_n")
+    null_wins = F.col("p").isNull() | (F.col("n_null") > priced_n)
+    return best.select("cust_num",
+                       F.when(null_wins, F.lit(None)).otherwise(F.col("p.sku")).alias("cust_top_product"),
+                       F.when(null_wins, F.col("n_null")).otherwise(priced_n).cast("bigint").alias("prod_count"))
 
 
 def ltv_buckets(lines: DataFrame) -> DataFrame:
