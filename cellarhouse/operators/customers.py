@@ -78,8 +78,9 @@ def customer_latest_rows(raw_orders: DataFrame) -> DataFrame:
                                        for c in RECENCY_KEYS + CUSTOMER_ROW_FIELDS])
 
 
-def _dimension_from(latest: DataFrame) -> DataFrame:
-    """Derive the customer dimension from (cust_num, active_since, r)."""
+def _dimension_from(latest: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Derive the customer dimension from (cust_num, active_since, r), passing
+    the columns named in ``keep`` through unchanged."""
     def r(c: str):
         return F.col("r")[c]
 
@@ -102,6 +103,7 @@ def _dimension_from(latest: DataFrame) -> DataFrame:
         r("order_date").alias("last_order_date"),
         F.datediff(r("order_date"), F.col("active_since")).cast("int").alias("cust_tenure_days"),
         F.when(complete, "Complete").otherwise("Incomplete").alias("data_quality_flag"),
+        *keep,
     )
 
 
@@ -220,6 +222,32 @@ def customer_summary(customers: DataFrame, lines: DataFrame, products: DataFrame
     return out.select(*SUMMARY_COLUMNS)
 
 
+def customer_summary_from_orders(raw_orders: DataFrame, products: DataFrame,
+                                 as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The customer summary straight from order rows, in fewer passes.
+
+    The dimension and the order metrics share one aggregation per customer
+    (the first order date is also the earliest order date, and the newest
+    row's date is the latest), so the order fact is scanned and shuffled once
+    for both; the favourite product is the only other pass.
+    """
+    known = raw_orders.where(F.col("cust_num").isNotNull())
+    agg = known.groupBy("cust_num").agg(
+        F.min("order_date").alias("active_since"), _newest_row().alias("r"),
+        F.countDistinct("order_num").alias("cust_total_orders"),
+        F.sum("order_total").alias("cust_total_spend"),
+        F.avg("order_total").alias("cust_avg_spend_per_order"))
+    with_metrics = agg.withColumn("first_order_date", F.col("active_since"))
+    both = _dimension_from(with_metrics, keep=("cust_total_orders", "cust_total_spend",
+                                               "cust_avg_spend_per_order", "first_order_date"))
+    top = customer_top_product(order_lines(known), products).drop("prod_count")
+    out = both.join(top, "cust_num", "left")
+    clock = as_of if not isinstance(as_of, (dt.datetime, dt.date)) else F.lit(as_of)
+    out = out.withColumn("cust_ltv_bucket", ltv_bucket("cust_total_spend")) \
+             .withColumn("cust_engagement_status", engagement_status("last_order_date", clock))
+    return out.select(*SUMMARY_COLUMNS)
+
+
 def retention_flags(summary: DataFrame) -> DataFrame:
     """Repeat buyers (two or more orders) and retained customers (repeat buyers
     who are not dormant)."""

@@ -57,7 +57,10 @@ class Exports:
         return mkt.instagram_clean(self.instagram_daily)
 
     def summary(self) -> DataFrame:
-        return cust.customer_summary(self.customers(), self.lines(), self.products())
+        return cust.customer_summary_from_orders(self.order_details, self.products())
+
+    def product_summary(self) -> DataFrame:
+        return products.product_summary_from_orders(self.order_details)
 
 
 # --- silver -----------------------------------------------------------------
@@ -136,8 +139,7 @@ def social_daily(spark, source_dir):
 
 
 def product_summary(spark, source_dir):
-    x = Exports(spark, source_dir)
-    return products.product_summary(x.lines(), x.products())
+    return Exports(spark, source_dir).product_summary()
 
 
 def customer_order_metrics(spark, source_dir):
@@ -282,8 +284,7 @@ def product_monthly_sales(spark, source_dir):
 
 
 def product_status(spark, source_dir):
-    x = Exports(spark, source_dir)
-    return products.product_status(products.product_summary(x.lines(), x.products()))
+    return products.product_status(Exports(spark, source_dir).product_summary())
 
 
 def social_engagement(spark, source_dir):
