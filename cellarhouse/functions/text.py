@@ -59,3 +59,10 @@ def full_name(first: str | Column = "cust_first_name",
               last: str | Column = "cust_last_name") -> Column:
     """First name, a space, last name; null when either part is null."""
     return F.concat(col_(first), F.lit(" "), col_(last))
+
+
+def sku_category(c: str | Column = "prod_SKU") -> Column:
+    """Category code of a SKU: the letters before its number (``WN`` for
+    ``wn-123456 ``); null when the key has no leading letters."""
+    code = F.regexp_extract(sku_key(c), r"^([A-Z]+)", 1)
+    return F.when(code != "", code)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarhouse.functions.calendar import month_start
-from cellarhouse.functions.text import sku_key
+from cellarhouse.functions.text import sku_category, sku_key
 from cellarhouse.operators.customers import DIM_PRODUCTS_SQL, exact_mean_sql
 from cellarhouse.operators.ranking import global_row_number
 
@@ -115,6 +115,19 @@ def product_monthly_sales(lines: DataFrame) -> DataFrame:
                  F.countDistinct("order_num").alias("orders")))
 
 
+def category_monthly_sales(lines: DataFrame) -> DataFrame:
+    """Lines, units, revenue, distinct orders and distinct products per SKU
+    category code and month (lines without a SKU or date left out)."""
+    dated = lines.where(F.col("prod_SKU").isNotNull() & F.col("order_date").isNotNull())
+    return (dated.groupBy(sku_category("prod_SKU").alias("category"),
+                          month_start("order_date").alias("month_start"))
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.sum("quantity").cast("bigint").alias("quantity"),
+                 F.sum("order_total").alias("revenue"),
+                 F.countDistinct("order_num").alias("orders"),
+                 F.countDistinct(sku_key("prod_SKU")).alias("products")))
+
+
 def product_price_history(raw_orders: DataFrame) -> DataFrame:
     """Each positive catalogue price of each SKU key with the first and last
     order date it was charged on and its number of lines, to see when prices
@@ -166,3 +179,13 @@ SELECT upper(rtrim(prod_SKU)) AS prod_SKU, prod_retail_price, min(order_date) AS
 FROM order_details WHERE prod_SKU IS NOT NULL AND prod_retail_price > 0
 GROUP BY 1, 2
 """
+
+CATEGORY_MONTHLY_SALES_SQL = """
+SELECT nullif(regexp_extract(upper(rtrim(prod_SKU)), '^([A-Z]+)', 1), '') AS category,
+       CAST(date_trunc('month', order_date) AS DATE) AS month_start,
+       count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS quantity,
+       CAST(sum(order_total) AS DECIMAL(22,2)) AS revenue, count(DISTINCT order_num) AS orders,
+       count(DISTINCT upper(rtrim(prod_SKU))) AS products
+FROM order_details WHERE prod_SKU IS NOT NULL AND order_date IS NOT NULL
+GROUP BY 1, 2
+"""

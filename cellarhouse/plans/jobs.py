@@ -304,6 +304,10 @@ def top_campaigns(spark, source_dir, k: int = 10):
     return mkt.top_campaigns(Exports(spark, source_dir).campaigns(), k)
 
 
+def category_monthly_sales(spark, source_dir):
+    return products.category_monthly_sales(Exports(spark, source_dir).lines())
+
+
 def product_price_history(spark, source_dir):
     return products.product_price_history(Exports(spark, source_dir).order_details)
 

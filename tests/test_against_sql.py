@@ -66,6 +66,7 @@ CASES = {
     "monthly_active_customers": reports.MONTHLY_ACTIVE_CUSTOMERS_SQL,
     "customer_cohorts": reports.CUSTOMER_COHORTS_SQL,
     "product_price_history": products.PRODUCT_PRICE_HISTORY_SQL,
+    "category_monthly_sales": products.CATEGORY_MONTHLY_SALES_SQL,
     "export_lateness": quality.EXPORT_LATENESS_SQL,
     "campaign_weekday_performance": mkt.CAMPAIGN_WEEKDAY_PERFORMANCE_SQL,
     "repeat_purchase_interval": reports.REPEAT_PURCHASE_INTERVAL_SQL,

@@ -25,7 +25,7 @@ BATCH_JOBS = [
     "approx_order_value_quantiles", "approx_orders_per_product", "approx_top_products",
     "pseudonymize_customers", "mask_columns", "randomize_metrics", "product_price_history",
     "export_lateness", "campaign_weekday_performance", "repeat_purchase_interval",
-    "bank_duplicate_lines", "event_uplift",
+    "bank_duplicate_lines", "event_uplift", "category_monthly_sales",
 ]
 
 # Jobs whose single-partition step works on input bounded by construction:
