@@ -22,12 +22,14 @@ HELPERS = {"Exports", "silver_in_memory", "read_source", "state_tag"}
 
 
 def query_names() -> list[str]:
+    """Names of the queries the command line can run."""
     return sorted(n for n, f in vars(jobs).items()
                   if inspect.isfunction(f) and f.__module__ == jobs.__name__
                   and not n.startswith("_") and n not in HELPERS)
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run the command line with ``argv`` (default: the process arguments)."""
     parser = argparse.ArgumentParser(prog="cellarhouse")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the available queries")

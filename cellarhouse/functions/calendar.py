@@ -33,6 +33,7 @@ def weekday_monday_one(d: str | Column) -> Column:
 
 
 def season(d: str | Column) -> Column:
+    """'Winter' (December to February), 'Spring', 'Summer' or 'Fall'."""
     m = F.month(col_(d))
     expr = None
     for name, months in SEASONS:
@@ -47,6 +48,7 @@ def is_weekend(d: str | Column) -> Column:
 
 
 def is_holiday(d: str | Column, holidays=HOLIDAYS, years=HOLIDAY_YEARS) -> Column:
+    """True on the fixed-date holidays in the observed years, else false."""
     d = col_(d)
     on_date = None
     for m, day in holidays:
@@ -57,10 +59,12 @@ def is_holiday(d: str | Column, holidays=HOLIDAYS, years=HOLIDAY_YEARS) -> Colum
 
 
 def month_start(d: str | Column) -> Column:
+    """First day of the month holding ``d``."""
     return F.trunc(col_(d), "month")
 
 
 def quarter_start(d: str | Column) -> Column:
+    """First day of the calendar quarter holding ``d``."""
     return F.trunc(col_(d), "quarter")
 
 

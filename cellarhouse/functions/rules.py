@@ -36,6 +36,8 @@ class NameRule:
 
 @dataclass(frozen=True)
 class RuleSet:
+    """Rules tried in order, and the label for rows no rule matches."""
+
     rules: tuple[NameRule, ...]
     default: str | None = None
 
@@ -48,6 +50,7 @@ def _any(tests: list[Column]) -> Column | None:
 
 
 def rule_condition(rule: NameRule, name: Column, guards: dict[str, Column]) -> Column:
+    """The condition under which ``rule`` labels a row."""
     upper = F.upper(name)
     trimmed = F.rtrim(upper)
     tests: list[Column] = []

@@ -70,6 +70,7 @@ def engagement_status(last_order: str | Column = "last_order_date",
 
 
 def tenure_band(days: str | Column = "cust_tenure_days") -> Column:
+    """'Under 1 year', '1-3 years' or 'Over 3 years' by tenure days; 'Unknown' if null."""
     return _band(col_(days), TENURE_BANDS, UNKNOWN)
 
 

@@ -14,6 +14,7 @@ ZIP_TEXT_LENGTH = 5
 
 
 def col_(c: str | Column) -> Column:
+    """A Column for a name or a Column."""
     return F.col(c) if isinstance(c, str) else c
 
 

@@ -46,6 +46,7 @@ def load_event_calendar(raw_events: DataFrame) -> DataFrame:
 
 
 def rejected_events(raw_events: DataFrame) -> DataFrame:
+    """Event rows that cannot be used, as given, with the reason."""
     parsed = parse_events(raw_events)
     return parsed.where(F.col("reject_reason").isNotNull()).select(
         F.col("raw_start").alias("event_start_date"), F.col("raw_end").alias("event_end_date"),

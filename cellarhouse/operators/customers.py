@@ -131,11 +131,13 @@ def customer_state(raw_orders: DataFrame) -> DataFrame:
 
 
 def merge_customer_states(states: DataFrame) -> DataFrame:
+    """Combine customer states from any number of batches (min and max per customer)."""
     return states.groupBy("cust_num").agg(F.min("active_since").alias("active_since"),
                                           F.max("r").alias("r"))
 
 
 def dimension_from_state(states: DataFrame) -> DataFrame:
+    """The customer dimension from merged customer states."""
     return _dimension_from(states)
 
 

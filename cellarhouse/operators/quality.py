@@ -23,6 +23,7 @@ PLACEHOLDER_SEND_DATE = "1900-01-01"
 
 
 def any_null(cols: list[str]) -> Column:
+    """True where any of ``cols`` is null."""
     cond = None
     for c in cols:
         t = F.col(c).isNull()
@@ -60,47 +61,58 @@ def check_not_blank(df: DataFrame, text_col: str, date_col: str,
 
 
 def review_complete_customers(customers: DataFrame) -> DataFrame:
+    """Customers flagged 'Complete', to confirm the completeness rule by eye."""
     return review_rows(customers, F.col("data_quality_flag") == "Complete")
 
 
 def check_revenue_missing_type(ledger: DataFrame) -> DataFrame:
+    """Ledger rows no revenue-type rule matched (debits and unmatched credits)."""
     return check_not_null(ledger, ["revenue_type"]).select(*LEDGER_COLUMNS)
 
 
 def check_retail_missing_channel(ledger: DataFrame) -> DataFrame:
+    """Retail ledger rows without a sales channel; empty on a correct ledger."""
     return check_required_when(ledger, F.col("revenue_type") == "Retail",
                                "retail_revenue_source").select(*LEDGER_COLUMNS)
 
 
 def review_hospitality_revenue(ledger: DataFrame) -> DataFrame:
+    """Hospitality ledger rows, to confirm only the lodging payers appear."""
     return review_rows(ledger, F.col("revenue_type") == "Hospitality").select(*LEDGER_COLUMNS)
 
 
 def check_null_order_numbers(lines: DataFrame) -> DataFrame:
+    """Order lines without an order number."""
     return check_not_null(lines, ["order_num"]).select(*ORDER_LINE_COLUMNS)
 
 
 def check_instagram_duplicate_dates(instagram: DataFrame) -> DataFrame:
+    """Instagram dates on more than one row, with counts."""
     return check_unique(instagram, "instagram_date")
 
 
 def check_instagram_null_metrics(instagram: DataFrame) -> DataFrame:
+    """Instagram days with a missing metric (follows are already filled)."""
     return check_not_null(instagram, INSTAGRAM_COLUMNS[1:]).select(*INSTAGRAM_COLUMNS)
 
 
 def check_facebook_duplicate_dates(facebook: DataFrame) -> DataFrame:
+    """Facebook dates on more than one row, with counts."""
     return check_unique(facebook, "facebook_date")
 
 
 def check_facebook_null_metrics(facebook: DataFrame) -> DataFrame:
+    """Facebook days with a missing metric."""
     return check_not_null(facebook, FACEBOOK_COLUMNS[1:]).select(*FACEBOOK_COLUMNS)
 
 
 def check_campaign_duplicate_ids(campaigns: DataFrame) -> DataFrame:
+    """Campaign ids on more than one row, with counts (case counts)."""
     return check_unique(campaigns, "unique_id")
 
 
 def check_campaign_blank_fields(campaigns: DataFrame) -> DataFrame:
+    """Campaigns with a blank audience or the placeholder send date."""
     return check_not_blank(campaigns, "email_audience", "send_date").select(*CAMPAIGN_COLUMNS)
 
 
@@ -137,6 +149,8 @@ def bank_duplicate_lines(bank: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Check:
+    """A data-quality check: the silver table it reads and the query it runs."""
+
     check_id: int
     name: str
     table: str  # silver table the check reads

@@ -116,6 +116,7 @@ def revenue_trend(ledger: DataFrame, grains=("month", "quarter")) -> DataFrame:
 
 
 def monthly_revenue_by_type(ledger: DataFrame) -> DataFrame:
+    """Ledger totals per month and revenue type (a null type is its own group)."""
     return (ledger.groupBy(period_start("transaction_date", "month").alias("period_start"),
                            "revenue_type")
             .agg(F.sum("transaction_amount").alias("total_revenue")))

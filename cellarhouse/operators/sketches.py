@@ -30,6 +30,7 @@ QUANTILES = (0.5, 0.9, 0.99)
 
 
 def approx_distinct(col: str, lg_k: int = HLL_LG_K):
+    """HyperLogLog estimate of the distinct non-null values of ``col``."""
     return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), lg_k)).cast("double")
 
 

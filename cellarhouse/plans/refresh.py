@@ -39,6 +39,7 @@ def default_store(spark: SparkSession, source_dir: str) -> TableStore:
 
 
 def new_run_id() -> str:
+    """A run id from the current UTC time."""
     return now().strftime("%Y%m%dT%H%M%S%f")
 
 
@@ -123,6 +124,8 @@ def load_source(spark: SparkSession, store: TableStore, source_dir: str, name: s
 
 def load_sources(spark: SparkSession, store: TableStore, source_dir: str, names: list[str],
                  run_id: str, max_rejects: int | None = None) -> dict[str, dict]:
+    """Load several exports concurrently; audit rows are recorded, then any
+    failure is raised."""
     rows = run_concurrently({n: (lambda n=n: load_source(spark, store, source_dir, n, run_id, max_rejects))
                              for n in names})
     _finish(store, rows, run_id, "bronze", "bronze")
@@ -196,6 +199,7 @@ def silver_refresh(spark: SparkSession, store: TableStore, run_id: str | None =
 
 
 def silver_table(store: TableStore, name: str) -> DataFrame:
+    """Current rows of a silver table without the load stamp."""
     return store.read("silver", name).drop("dwh_create_date")
 
 

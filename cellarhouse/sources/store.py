@@ -42,6 +42,7 @@ AUDIT_SCHEMA = T.StructType([
 
 
 def now() -> dt.datetime:
+    """Current UTC time without a zone, the warehouse's load clock."""
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
@@ -60,6 +61,7 @@ class TableStore:
         return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
     def exists(self, path: str) -> bool:
+        """Whether ``path`` exists on its file system."""
         fs, hpath = self._fs(path)
         return bool(fs.exists(hpath))
 
@@ -121,17 +123,20 @@ class TableStore:
         return None
 
     def read(self, layer: str, name: str) -> DataFrame:
+        """The newest committed version of a table."""
         path = self.current(layer, name)
         if path is None:
             raise FileNotFoundError(f"no committed version of {layer}.{name} under {self.root}")
         return self.spark.read.parquet(path)
 
     def audit(self) -> DataFrame:
+        """The load-audit table (empty if nothing was recorded yet)."""
         if not self.exists(self.audit_log):
             return self.spark.createDataFrame([], AUDIT_SCHEMA)
         return self.spark.read.schema(AUDIT_SCHEMA).parquet(self.audit_log)
 
     def completed_steps(self, run_id: str) -> set[str]:
+        """Steps of ``run_id`` recorded as finished."""
         done = (self.audit().where((F.col("run_id") == run_id) & (F.col("layer") == "step")
                                    & (F.col("status") == "succeeded"))
                 .select("step").distinct().collect())

@@ -42,6 +42,7 @@ MAX_FILES_PER_TRIGGER = 1000
 
 
 def export_period(grain: str = EXPORT_GRAIN):
+    """The partition value of a row: the month (or day) of ``exported_at``."""
     return F.trunc(F.to_date("exported_at"), grain) if grain != "day" else F.to_date("exported_at")
 
 
