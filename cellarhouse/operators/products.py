@@ -62,33 +62,6 @@ def product_summary(lines: DataFrame, products: DataFrame) -> DataFrame:
                     "avg_prod_discount", "first_order_date", "last_order_date"))
 
 
-def product_summary_from_orders(raw_orders: DataFrame) -> DataFrame:
-    """The product summary straight from order rows in one aggregation.
-
-    The newest positive catalogue price is a conditional ``max(struct)`` in
-    the same per-SKU aggregation as the sales totals, so the order fact is
-    scanned and shuffled once; SKUs without a positive price drop out.
-    """
-    rows = raw_orders.where(F.col("prod_SKU").isNotNull())
-    price = F.when(F.col("prod_retail_price") > 0,
-                   F.struct("order_date", "order_num", "exported_at", "prod_retail_price"))
-    totals = (rows.groupBy(sku_key("prod_SKU").alias("prod_SKU"))
-              .agg(F.max(price).alias("_price"),
-                   F.avg("order_subtotal").alias("avg_sales_price"),
-                   F.sum("quantity").alias("total_prod_quantity"),
-                   F.countDistinct("order_num").alias("orders_with_product"),
-                   F.sum("order_total").alias("total_prod_revenue"),
-                   F.sum("prod_item_discount").alias("total_prod_discount"),
-                   F.avg("prod_item_discount").alias("avg_prod_discount"),
-                   F.min("order_date").alias("first_order_date"),
-                   F.max("order_date").alias("last_order_date")))
-    return (totals.where(F.col("_price").isNotNull())
-            .select("prod_SKU", F.col("_price.prod_retail_price").alias("retail_price"), "avg_sales_price",
-                    F.col("total_prod_quantity").cast("bigint").alias("total_prod_quantity"),
-                    "orders_with_product", "total_prod_revenue", "total_prod_discount",
-                    "avg_prod_discount", "first_order_date", "last_order_date"))
-
-
 def product_status(summary: DataFrame, as_of: dt.date = DEFAULT_STATUS_AS_OF,
                    months: int = ACTIVE_PRODUCT_MONTHS) -> DataFrame:
     """'Active' if sold within ``months`` of ``as_of``, else 'Stale', with a

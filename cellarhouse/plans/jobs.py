@@ -57,10 +57,10 @@ class Exports:
         return mkt.instagram_clean(self.instagram_daily)
 
     def summary(self) -> DataFrame:
-        return cust.customer_summary_from_orders(self.order_details, self.products())
+        return cust.customer_summary(self.customers(), self.lines(), self.products())
 
     def product_summary(self) -> DataFrame:
-        return products.product_summary_from_orders(self.order_details)
+        return products.product_summary(self.lines(), self.products())
 
 
 # --- silver -----------------------------------------------------------------

@@ -147,17 +147,3 @@ def test_checks_on_planted_faults(spark):
                                    "revenue_type string, retail_revenue_source string")
     assert quality.check_required_when(ledger, F.col("revenue_type") == "Retail",
                                        "retail_revenue_source").count() == 1
-
-
-def test_single_pass_summaries_equal_the_silver_based_ones(spark):
-    from tests.helpers import data_dir
-    from cellarhouse.plans import jobs
-
-    x = jobs.Exports(spark, data_dir("odd"))
-    for fused, layered in (
-            (cust.customer_summary_from_orders(x.order_details, x.products()),
-             cust.customer_summary(x.customers(), x.lines(), x.products())),
-            (products.product_summary_from_orders(x.order_details),
-             products.product_summary(x.lines(), x.products()))):
-        assert fused.columns == layered.columns
-        assert fused.exceptAll(layered).count() == 0 and layered.exceptAll(fused).count() == 0
