@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cellarhouse.functions.hashing import bounded_draw, hash_text, salted_digest
 from cellarhouse.functions.text import fold
+from cellarhouse.operators.customers import DIM_CUSTOMERS_SQL
 
 DEFAULT_SALT = "warehouse"
 PLACEHOLDER_EMAIL_DOMAIN = "@example.invalid"
@@ -144,3 +145,20 @@ def redraw_locations(orders: DataFrame, seed: str = "0", buckets: int = 1024) ->
         joined = joined.withColumn(c, F.when(F.col("cust_num").isNotNull() & F.col("new_loc").isNotNull(),
                                              F.col("new_loc")[c]).otherwise(F.col(c)))
     return joined.drop("_b", "new_loc").select(*orders.columns)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the raw tables, used by the tests.
+
+PSEUDONYMIZE_CUSTOMERS_SQL = f"""
+SELECT cust_num, cust_status,
+       CASE WHEN cust_full_name IS NOT NULL
+            THEN 'Customer ' || substr(sha256('warehouse:' || CAST(cust_num AS VARCHAR)), 1, 12) END
+         AS cust_full_name,
+       cust_birth_date, active_since,
+       CASE WHEN cust_email IS NOT NULL
+            THEN 'c' || substr(sha256('warehouse:' || CAST(cust_num AS VARCHAR)), 1, 12) || '@example.invalid' END
+         AS cust_email,
+       cust_city, cust_state, cust_zip, last_order_date, cust_tenure_days, data_quality_flag
+FROM ({DIM_CUSTOMERS_SQL})
+"""

@@ -391,3 +391,26 @@ SELECT * FROM (VALUES
   ('vw_cust_summary', (SELECT count(*) FROM ({cust.CUSTOMER_SUMMARY_SQL})))
 ) t(view_name, row_count)
 """
+
+WAREHOUSE_REFRESH_SQL = ACCEPTED_EXPORTS_CTE + f"""
+SELECT * FROM (VALUES
+  ('bronze', 'order_details', (SELECT count(*) FROM order_details)),
+  ('bronze', 'bank_feed', (SELECT count(*) FROM bank_feed)),
+  ('bronze', 'email_campaigns', (SELECT count(*) FROM email_campaigns)),
+  ('bronze', 'facebook_daily', (SELECT count(*) FROM facebook_daily)),
+  ('bronze', 'instagram_daily', (SELECT count(*) FROM instagram_daily)),
+  ('silver', 'order_lines', (SELECT count(*) FROM order_details)),
+  ('silver', 'dim_customers', (SELECT count(*) FROM ({cust.DIM_CUSTOMERS_SQL}))),
+  ('silver', 'dim_products', (SELECT count(*) FROM ({cust.DIM_PRODUCTS_SQL}))),
+  ('silver', 'revenue_ledger', (SELECT count(*) FROM ({revenue.REVENUE_LEDGER_SQL}))),
+  ('silver', 'facebook_clean', (SELECT count(*) FROM facebook_daily)),
+  ('silver', 'instagram_clean', (SELECT count(*) FROM instagram_daily)),
+  ('silver', 'campaign_clean', (SELECT count(*) FROM email_campaigns)),
+  ('silver', 'special_events_calendar', (SELECT count(*) FROM ({cal.LOAD_EVENT_CALENDAR_SQL}))),
+  ('silver', 'dim_date', (SELECT count(*) FROM ({cal.DIM_DATE_SQL}))),
+  ('gold', 'vw_revenue_daily', (SELECT count(*) FROM ({revenue.REVENUE_DAILY_SQL}))),
+  ('gold', 'fact_sm_data', (SELECT count(*) FROM ({mkt.SOCIAL_DAILY_SQL}))),
+  ('gold', 'vw_prod_summary', (SELECT count(*) FROM ({products.PRODUCT_SUMMARY_SQL}))),
+  ('gold', 'vw_cust_summary', (SELECT count(*) FROM ({cust.CUSTOMER_SUMMARY_SQL})))
+) t(layer, object_name, row_count)
+"""

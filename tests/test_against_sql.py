@@ -8,7 +8,7 @@ import pytest
 from cellarhouse.operators import calendar as cal
 from cellarhouse.operators import customers as cust
 from cellarhouse.operators import marketing as mkt
-from cellarhouse.operators import products, quality, reports, revenue
+from cellarhouse.operators import privacy, products, quality, reports, revenue
 from cellarhouse.plans import jobs
 from tests.helpers import assert_same, data_dir, duck
 
@@ -67,6 +67,7 @@ CASES = {
     "customer_cohorts": reports.CUSTOMER_COHORTS_SQL,
     "product_price_history": products.PRODUCT_PRICE_HISTORY_SQL,
     "category_monthly_sales": products.CATEGORY_MONTHLY_SALES_SQL,
+    "pseudonymize_customers": privacy.PSEUDONYMIZE_CUSTOMERS_SQL,
     "export_lateness": quality.EXPORT_LATENESS_SQL,
     "campaign_weekday_performance": mkt.CAMPAIGN_WEEKDAY_PERFORMANCE_SQL,
     "repeat_purchase_interval": reports.REPEAT_PURCHASE_INTERVAL_SQL,
