@@ -27,7 +27,7 @@ from cellarhouse.sources.store import TableStore, now
 
 # Independent tables are written as concurrent Spark jobs so small tables do
 # not leave the cluster idle while a large one finishes.
-MAX_CONCURRENT_WRITES = 4
+MAX_CONCURRENT_WRITES = 8
 
 SILVER_TABLES = ["order_lines", "dim_customers", "dim_products", "revenue_ledger",
                  "facebook_clean", "instagram_clean", "campaign_clean"]
