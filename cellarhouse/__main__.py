@@ -1,4 +1,5 @@
-"""Command line: ``spark-submit -m cellarhouse ...`` or ``python -m cellarhouse ...``.
+"""Command line: ``python -m cellarhouse ...``, or on a cluster
+``spark-submit --py-files cellarhouse.zip cellarhouse/__main__.py ...``.
 
     python -m cellarhouse list
     python -m cellarhouse query customer_summary --exports PATH --out PATH
