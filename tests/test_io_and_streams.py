@@ -226,3 +226,20 @@ def test_error_budget_refuses_a_load_and_keeps_the_table(spark, scratch):
     assert store.current("bronze", "bank_feed") == before
     failed = store.audit().where("run_id = 'strict'").first()
     assert failed.status == "failed" and "TooManyRejects" in failed.error
+
+
+def test_csv_campaigns_parse_timestamps_with_and_without_fractions(spark, scratch):
+    path = os.path.join(scratch, "email_campaigns.csv")
+    # Made-up campaign rows with whole-second, millisecond and missing send times.
+    counts = ",".join(["1"] * 8) + ",0.5,1,1,0.1,1,0,0,0"
+    with open(path, "w") as f:
+        f.write("id,title,subject,audience,sent,weekday," + ",".join(f"c{i}" for i in range(16)) + "\n")
+        f.write(f"a1,T,S,News,2024-01-01 23:59:59.700,Monday,{counts}\n")
+        f.write(f"a2,T,S,News,2024-01-02 08:00:00,Tue,{counts}\n")
+        f.write(f"a3,T,S,,,,{counts}\n")
+    df = read_export(spark, path, "email_campaigns")
+    rows = {r.unique_id: r for r in df.collect()}
+    assert all(r.reject_reason is None for r in rows.values())
+    assert str(rows["a1"].send_date) == "2024-01-01 23:59:59.700000"
+    assert str(rows["a2"].send_date) == "2024-01-02 08:00:00"
+    assert rows["a3"].send_date is None and rows["a3"].email_audience is None
