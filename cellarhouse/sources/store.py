@@ -108,20 +108,35 @@ class TableStore:
 
     # -- reading ---------------------------------------------------------
 
-    def current(self, layer: str, name: str) -> str | None:
-        """Folder of the newest committed version, or None."""
+    def _versions(self, layer: str, name: str) -> list[str]:
+        """Version folder names of a table, newest first (committed or not)."""
         fs, table = self._fs(join_path(self.root, layer, name))
         if not fs.exists(table):
-            return None
-        versions = sorted((s.getPath().getName() for s in fs.listStatus(table)
-                           if s.isDirectory() and s.getPath().getName().startswith("v-")),
-                          reverse=True)
-        for v in versions:
+            return []
+        return sorted((s.getPath().getName() for s in fs.listStatus(table)
+                       if s.isDirectory() and s.getPath().getName().startswith("v-")),
+                      reverse=True)
+
+    def current(self, layer: str, name: str) -> str | None:
+        """Folder of the newest committed version, or None."""
+        for v in self._versions(layer, name):
             path = join_path(self.root, layer, name, v)
             if self.exists(join_path(path, COMMIT_MARKER)):
                 return path
         return None
 
+    def history(self, layer: str, name: str) -> list[str]:
+        """Committed version folders of a table, newest first, for audits and
+        for reading an earlier state with :meth:`read_version`."""
+        return [join_path(self.root, layer, name, v) for v in self._versions(layer, name)
+                if self.exists(join_path(self.root, layer, name, v, COMMIT_MARKER))]
+
+    def read_version(self, path: str) -> DataFrame:
+        """Rows of one committed version folder from :meth:`history`."""
+        if not self.exists(join_path(path, COMMIT_MARKER)):
+            raise FileNotFoundError(f"{path} is not a committed version")
+        return self.spark.read.parquet(path)
+
     def read(self, layer: str, name: str) -> DataFrame:
         """The newest committed version of a table."""
         path = self.current(layer, name)

@@ -243,3 +243,14 @@ def test_csv_campaigns_parse_timestamps_with_and_without_fractions(spark, scratc
     assert str(rows["a1"].send_date) == "2024-01-01 23:59:59.700000"
     assert str(rows["a2"].send_date) == "2024-01-02 08:00:00"
     assert rows["a3"].send_date is None and rows["a3"].email_audience is None
+
+
+def test_history_lists_committed_versions_newest_first(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.write(spark.range(2), "silver", "t", "r1")
+    store.write(spark.range(4), "silver", "t", "r2")
+    spark.range(9).write.parquet(os.path.join(scratch, "silver", "t", "v-99991231T000000000000-open"))
+    versions = store.history("silver", "t")
+    assert [store.read_version(v).count() for v in versions] == [4, 2]
+    with pytest.raises(FileNotFoundError):
+        store.read_version(os.path.join(scratch, "silver", "t", "v-99991231T000000000000-open"))
