@@ -254,3 +254,15 @@ def test_history_lists_committed_versions_newest_first(spark, scratch):
     assert [store.read_version(v).count() for v in versions] == [4, 2]
     with pytest.raises(FileNotFoundError):
         store.read_version(os.path.join(scratch, "silver", "t", "v-99991231T000000000000-open"))
+
+
+def test_command_line_refresh_runs_and_repeats(spark, capsys):
+    from cellarhouse.__main__ import main
+
+    folder = data_dir("sf0.001")
+    assert main(["refresh", "--exports", folder, "--run-id", "cli-test"]) == 0
+    first = capsys.readouterr().out
+    assert main(["refresh", "--exports", folder, "--run-id", "cli-test"]) == 0
+    second = capsys.readouterr().out
+    assert "vw_cust_summary" in first and "dim_date" in first
+    assert sorted(first.splitlines()) == sorted(second.splitlines())
