@@ -122,6 +122,16 @@ def pack(pieces: DataFrame, key: str, window: int = WINDOW) -> DataFrame:
     return dealt.groupBy("_group").applyInPandas(fill, schema)
 
 
+def sequences(pieces: DataFrame, packed: DataFrame, key: str) -> DataFrame:
+    """The filled windows: ``sequence_id``, ``ids`` (little-endian unsigned 32-bit,
+    not padded) and ``parts``, the documents in them with offset and length."""
+    part = F.struct("offset", "length", key, "start")
+    joined = pieces.select(key, "start", "ids").join(packed, [key, "start"])
+    filled = joined.groupBy("sequence_id").agg(F.array_sort(F.collect_list(F.struct(part.alias("part"), "ids"))).alias("all"))
+    ids = F.aggregate("all", F.lit(b""), lambda out, piece: F.concat(out, piece["ids"]))
+    return filled.select("sequence_id", ids.alias("ids"), F.col("all.part").alias("parts"))
+
+
 def packed_documents(spark: SparkSession, source_dir: str, tokenizer: str | None = None) -> DataFrame:
     """All documents packed into windows of 4096 tokens, one row per piece,
     with a checksum of its ids. ``tokenizer`` defaults to the word tokenizer in
