@@ -33,12 +33,15 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
 
 def join_small(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner",
-               row_bytes: int = 64) -> DataFrame:
-    """Join with ``right`` broadcast if its counted size is small, else shuffled.
+               row_bytes: int | Column = 64) -> DataFrame:
+    """Join with ``right`` broadcast if its measured size is small, else shuffled.
 
-    ``right`` is counted first, so it should be a saved table or cheap to scan.
+    ``row_bytes`` bounds a row of ``right``: a number, or a column where rows hold
+    arrays or texts. ``right`` is measured first, so it should be a saved table
+    or cheap to scan.
     """
-    if right.count() * row_bytes <= BROADCAST_BYTES:
+    each = row_bytes if isinstance(row_bytes, Column) else F.lit(row_bytes)
+    if (right.agg(F.sum(each)).first()[0] or 0) <= BROADCAST_BYTES:
         right = F.broadcast(right)
     return left.join(right, on, how)
 

@@ -97,7 +97,7 @@ def scan_licenses(docs: DataFrame, key: str, text: str, known: DataFrame) -> Dat
     stated = saved(join_small(scanned.select("key", F.explode("lines").alias("digest")), digests, ["digest"])
                    .groupBy("key").agg(F.array_sort(F.collect_set("license")).alias("stated")), "stated")
     whole = join_small(scanned.select("key", "digest"), digests, ["digest"], "left", row_bytes=256)
-    return (join_small(whole, stated, ["key"], "left", row_bytes=128)
+    return (join_small(whole, stated, ["key"], "left", row_bytes=64 + 32 * F.size("stated"))
             .select(F.col("key").alias(key), "digest", "license",
                     F.coalesce("stated", F.expr("cast(array() as array<string>)")).alias("stated")))
 

@@ -19,15 +19,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarhouse.llm.common import documents, join_small, saved
 from cellarhouse.llm.rolling import mix, prefix, slices
 
 LENGTH = 400
-SHORT = 32  # bytes of the strings among which a window's representative is chosen
-WIDTHS = (24, 1)  # windows per range after each split
+# Bytes of the strings among which a window's representative is chosen: long
+# enough that few repeat without being part of a longer repeat.
+SHORT = 100
+WIDTHS = (30, 6, 1)  # windows per range after each split
 _RANGES = "key {key}, at long, low int, high int, core long, whole long"
 
 
@@ -47,9 +49,9 @@ def representatives(sums: np.ndarray, length: int, short: int) -> np.ndarray:
     return np.unique(least & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
-def _ranges(sums: np.ndarray, at: np.ndarray, low: np.ndarray, high: np.ndarray, length: int) -> pd.DataFrame:
-    """The windows that start ``low`` to ``high`` bytes before ``at``, with the
-    hashes of their core and of the whole stretch (null if it leaves the text).
+def _ranges(sums: np.ndarray, at: np.ndarray, low: np.ndarray, high: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Columns for the windows that start ``low`` to ``high`` bytes before ``at``, with the
+    hashes of their core and of the whole stretch, and whether it lies in the text.
     Each hash also depends on the distance, so that equal hashes mean equal
     strings at equal distances."""
     end = len(sums) - 1
@@ -58,8 +60,16 @@ def _ranges(sums: np.ndarray, at: np.ndarray, low: np.ndarray, high: np.ndarray,
     core = mix(slices(sums, at - low, at - high + length) + (2 * low).astype(np.uint64))
     fits = (at >= high) & (at - low + length <= end)
     whole = mix(slices(sums, np.maximum(at - high, 0), np.minimum(at - low + length, end)) + (2 * low + 1).astype(np.uint64))
-    return pd.DataFrame({"at": at, "low": low, "high": high, "core": core.view(np.int64),
-                         "whole": pd.Series(whole.view(np.int64), dtype="Int64").where(fits)})
+    return at, low, high, core.view(np.int64), whole.view(np.int64), fits
+
+
+def _table(keys: list, found: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+    """One table of the ranges found in several texts; ``whole`` is null where it
+    doesn't lie in the text."""
+    columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 6
+    at, low, high, core, whole, fits = columns
+    return pd.DataFrame({"key": pd.Series(keys, dtype=object).repeat([len(f[0]) for f in found]).to_numpy(), "at": at, "low": low,
+                         "high": high, "core": core, "whole": pd.Series(whole, dtype="Int64").where(fits.astype(bool))})
 
 
 def _bytes(text: str | None) -> np.ndarray:
@@ -69,13 +79,15 @@ def _bytes(text: str | None) -> np.ndarray:
 def _first_ranges(docs: DataFrame, length: int, short: int) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            keys, found = [], []
             for key, text in zip(batch["key"], batch["text"], strict=True):
                 raw = _bytes(text)
                 if len(raw) >= length:
                     sums = prefix(raw)
                     at = representatives(sums, length, short)
-                    found = _ranges(sums, at, np.zeros_like(at), np.full_like(at, length - short), length)
-                    yield found.assign(key=key)[["key", *found.columns]]
+                    keys.append(key)
+                    found.append(_ranges(sums, at, np.zeros_like(at), np.full_like(at, length - short), length))
+            yield _table(keys, found)
 
     return docs.mapInPandas(run, _RANGES.format(key=docs.schema["key"].dataType.simpleString()))
 
@@ -84,22 +96,23 @@ def _split_ranges(docs: DataFrame, unsettled: DataFrame, width: int, length: int
     """The unsettled ranges cut into ranges of ``width`` windows."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for key, text, ranges in zip(batch["key"], batch["text"], batch["ranges"], strict=True):
+            found = []
+            for text, ranges in zip(batch["text"], batch["ranges"], strict=True):
                 at, low, high = np.array([(r["at"], r["low"], r["high"]) for r in ranges], np.int64).T
                 parts = (high - low) // width + 1
                 nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
                 part_low = np.repeat(low, parts) + nth * width
-                found = _ranges(prefix(_bytes(text)), np.repeat(at, parts), part_low,
-                                np.minimum(part_low + width - 1, np.repeat(high, parts)), length)
-                yield found.assign(key=key)[["key", *found.columns]]
+                found.append(_ranges(prefix(_bytes(text)), np.repeat(at, parts), part_low,
+                                     np.minimum(part_low + width - 1, np.repeat(high, parts)), length))
+            yield _table(batch["key"].tolist(), found)
 
     by_text = saved(unsettled.groupBy("key").agg(F.collect_list(F.struct("at", "low", "high")).alias("ranges")), "unsettled")
-    return (join_small(docs, by_text, ["key"], row_bytes=256)
+    return (join_small(docs, by_text, ["key"], row_bytes=64 + 24 * F.size("ranges"))
             .mapInPandas(run, _RANGES.format(key=docs.schema["key"].dataType.simpleString())))
 
 
 def repeated_spans(docs: DataFrame, key: str, text: str, length: int = LENGTH, short: int = SHORT) -> DataFrame:
-    """``key`` and ``spans`` (start and end in UTF-8 bytes, possibly overlapping)
+    """``key`` and ``spans`` (start and end in UTF-8 bytes; none overlap or touch)
     for texts with a ``length``-byte string that also starts anywhere else, in
     the same text or another. ``key`` must be unique; null texts are empty."""
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
@@ -123,22 +136,26 @@ def repeated_spans(docs: DataFrame, key: str, text: str, length: int = LENGTH, s
     found = spans[0]
     for more in spans[1:]:
         found = found.union(more)
-    return found.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans")).withColumnRenamed("key", key)
+    together = found.groupBy("key").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    return together.select(F.col("key").alias(key), merged(F.col("spans")).alias("spans"))
 
 
-def merged(spans: list) -> list[tuple[int, int]]:
+def merged(spans: Column) -> Column:
     """Sorted spans, with those that overlap or touch made one."""
-    out: list[tuple[int, int]] = []
-    for start, end in ((s["start"], s["end"]) for s in spans):
-        if out and start <= out[-1][1]:
-            out[-1] = (out[-1][0], max(end, out[-1][1]))
-        else:
-            out.append((start, end))
-    return out
+    done = F.expr("cast(array() as array<struct<start: long, end: long>>)")
+    span = lambda start, end: F.struct(start.alias("start"), end.alias("end"))
+
+    def add(state: Column, new: Column) -> Column:
+        joins = new["start"] <= state["open"]["end"]
+        longer = F.struct(state["done"].alias("done"), span(state["open"]["start"], F.greatest(state["open"]["end"], new["end"])).alias("open"))
+        return F.when(joins, longer).otherwise(F.struct(F.concat(state["done"], F.array(state["open"])).alias("done"), new.alias("open")))
+
+    return F.aggregate(spans, F.struct(done.alias("done"), span(spans[0]["start"], spans[0]["end"]).alias("open")), add,
+                       lambda state: F.concat(state["done"], F.array(state["open"])))
 
 
 def remove_repeats(docs: DataFrame, key: str, text: str, length: int = LENGTH) -> DataFrame:
-    """``key``, ``removed`` (the merged spans) and ``kept``, the bytes of every
+    """``key``, ``removed`` (its repeated spans) and ``kept``, the bytes of every
     text outside of repeated strings. All copies of a repeated string go."""
     kind = docs.schema[key].dataType.simpleString()
 
@@ -146,17 +163,16 @@ def remove_repeats(docs: DataFrame, key: str, text: str, length: int = LENGTH) -
         for batch in batches:
             rows = []
             for row_key, row_text, spans in zip(batch["key"], batch["text"], batch["spans"], strict=True):
-                raw, gone, at = (row_text or "").encode("utf-8", "replace"), merged(spans if spans is not None else []), 0
-                kept = []
-                for start, end in gone:
-                    kept.append(raw[at:start])
-                    at = end
-                rows.append((row_key, [{"start": s, "end": e} for s, e in gone], b"".join([*kept, raw[at:]])))
+                raw, gone, at, kept = (row_text or "").encode("utf-8", "replace"), [] if spans is None else list(spans), 0, []
+                for span in gone:
+                    kept.append(raw[at:span["start"]])
+                    at = span["end"]
+                rows.append((row_key, gone, b"".join([*kept, raw[at:]])))
             yield pd.DataFrame(rows, columns=["key", "removed", "kept"])
 
     spans = saved(repeated_spans(docs, key, text, length).withColumnRenamed(key, "key"), "spans")
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return (join_small(rows, spans, ["key"], "left", row_bytes=256)
+    return (join_small(rows, spans, ["key"], "left", row_bytes=64 + 16 * F.size("spans"))
             .mapInPandas(run, f"key {kind}, removed array<struct<start: long, end: long>>, kept binary")
             .withColumnRenamed("key", key))
 

@@ -112,7 +112,7 @@ def mask_live(docs: DataFrame, key: str, text: str, repository: str, owner: str,
 
     rest = F.aggregate("_live", F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut,
                        lambda s: F.concat(s["out"], F.substring(F.col(text), s["at"] + 1, F.char_length(F.col(text)))))
-    marked = join_small(docs.withColumn("_key", F.col(key)), saved(live, "live"), ["_key"], "left", row_bytes=256)
+    marked = join_small(docs.withColumn("_key", F.col(key)), saved(live, "live"), ["_key"], "left", row_bytes=64 + 48 * F.size("_live"))
     masked = F.when(F.col("_live").isNull(), F.col(text)).otherwise(rest)
     return marked.withColumn(text, masked).select(*docs.columns)
 
@@ -128,7 +128,7 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     named = F.filter("spans", lambda s: s["kind"] != BARE.name)
     count = lambda test: F.size(F.filter("spans", test)).cast("long")
     of_kind = lambda kind: count(lambda s: s["kind"] == kind.name)
-    return (join_small(candidates.select("key"), judged, ["key"], "left", row_bytes=256)
+    return (join_small(candidates.select("key"), judged, ["key"], "left", row_bytes=64 + 48 * F.size("spans"))
             .withColumn("spans", spans)
             .select(F.col("key").alias("doc_id"),
                     *[of_kind(k).alias(f"n_{k.name}") for k in NAMED_KINDS],
