@@ -32,6 +32,18 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def dealt_by(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Like ``saved``, but dealt into buckets by ``key``: later joins on it move
+    only their other side, so that texts are shuffled once however many joins
+    there are."""
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"{name}_{uuid4().hex}"
+    (df.repartition(buckets, key).write.bucketBy(buckets, key)
+     .option("path", join_path(workspace(spark), table)).saveAsTable(table))
+    return spark.table(table)
+
+
 def join_small(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner",
                row_bytes: int | Column = 64) -> DataFrame:
     """Join with ``right`` broadcast if its measured size is small, else shuffled.

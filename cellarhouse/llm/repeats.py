@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarhouse.llm.common import documents, join_small, saved
+from cellarhouse.llm.common import dealt_by, documents, join_small, saved
 from cellarhouse.llm.rolling import mix, prefix, slices
 
 LENGTH = 400
@@ -107,15 +107,15 @@ def _split_ranges(docs: DataFrame, unsettled: DataFrame, width: int, length: int
             yield _table(batch["key"].tolist(), found)
 
     by_text = saved(unsettled.groupBy("key").agg(F.collect_list(F.struct("at", "low", "high")).alias("ranges")), "unsettled")
-    return (join_small(docs, by_text, ["key"], row_bytes=64 + 24 * F.size("ranges"))
+    return (docs.join(by_text.hint("shuffle_hash"), "key")
             .mapInPandas(run, _RANGES.format(key=docs.schema["key"].dataType.simpleString())))
 
 
-def repeated_spans(docs: DataFrame, key: str, text: str, length: int = LENGTH, short: int = SHORT) -> DataFrame:
-    """``key`` and ``spans`` (start and end in UTF-8 bytes; none overlap or touch)
+def repeated_spans(docs: DataFrame, length: int = LENGTH, short: int = SHORT) -> DataFrame:
+    """For ``docs`` with columns ``key`` and ``text``: ``key`` and ``spans`` (start and end in UTF-8 bytes; none overlap or touch)
     for texts with a ``length``-byte string that also starts anywhere else, in
-    the same text or another. ``key`` must be unique; null texts are empty."""
-    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    the same text or another. ``key`` must be unique; null texts are empty. The
+    rows are joined by key in every round, so they are best dealt by it."""
     ranges = saved(_first_ranges(docs, length, short), "ranges")
     spans = []
     for width in (*WIDTHS, 0):
@@ -137,7 +137,7 @@ def repeated_spans(docs: DataFrame, key: str, text: str, length: int = LENGTH, s
     for more in spans[1:]:
         found = found.union(more)
     together = found.groupBy("key").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    return together.select(F.col("key").alias(key), merged(F.col("spans")).alias("spans"))
+    return together.select("key", merged(F.col("spans")).alias("spans"))
 
 
 def merged(spans: Column) -> Column:
@@ -170,9 +170,9 @@ def remove_repeats(docs: DataFrame, key: str, text: str, length: int = LENGTH) -
                 rows.append((row_key, gone, b"".join([*kept, raw[at:]])))
             yield pd.DataFrame(rows, columns=["key", "removed", "kept"])
 
-    spans = saved(repeated_spans(docs, key, text, length).withColumnRenamed(key, "key"), "spans")
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    return (join_small(rows, spans, ["key"], "left", row_bytes=64 + 16 * F.size("spans"))
+    rows = dealt_by(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), "key", "texts")
+    spans = saved(repeated_spans(rows, length), "spans")
+    return (rows.join(spans.hint("shuffle_hash"), "key", "left")
             .mapInPandas(run, f"key {kind}, removed array<struct<start: long, end: long>>, kept binary")
             .withColumnRenamed("key", key))
 
