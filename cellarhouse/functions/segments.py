@@ -53,6 +53,12 @@ def ltv_bucket(spend: str | Column = "cust_total_spend", bands=LTV_BANDS) -> Col
     return _band(col_(spend), bands, NO_SPEND)
 
 
+def wall_clock(at: dt.date | dt.datetime | Column) -> Column:
+    """``at`` as a timestamp without zone. It is passed as text, as Spark would
+    read a Python datetime in the zone of the driver's machine."""
+    return at if isinstance(at, Column) else F.lit(at.isoformat()).cast("timestamp_ntz")
+
+
 def engagement_status(last_order: str | Column = "last_order_date",
                       as_of: dt.datetime | Column = DEFAULT_AS_OF,
                       active_months: int = ACTIVE_MONTHS,
@@ -62,7 +68,7 @@ def engagement_status(last_order: str | Column = "last_order_date",
     The date counts as midnight of its day and is compared with ``as_of``
     minus whole months (time of day kept, month ends clamped).
     """
-    clock = F.lit(as_of).cast("timestamp_ntz") if not isinstance(as_of, Column) else as_of
+    clock = wall_clock(as_of)
     last = col_(last_order).cast("timestamp_ntz")
     return (F.when(last >= F.timestamp_add("MONTH", F.lit(-active_months), clock), "Active")
              .when(last >= F.timestamp_add("MONTH", F.lit(-at_risk_months), clock), "At Risk")

@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarhouse.functions.segments import DEFAULT_AS_OF, engagement_status, ltv_bucket
+from cellarhouse.functions.segments import DEFAULT_AS_OF, engagement_status, ltv_bucket, wall_clock
 from cellarhouse.functions.text import clean_email, clean_zip, full_name, is_guest_name, sku_key
 
 ORDER_LINE_COLUMNS = ["order_num", "order_date", "cust_num", "prod_SKU", "quantity",
@@ -216,7 +216,7 @@ def customer_summary(customers: DataFrame, lines: DataFrame, products: DataFrame
                             "cust_zip", "cust_tenure_days")
            .join(metrics, "cust_num", "left")
            .join(top, "cust_num", "left"))
-    clock = as_of if not isinstance(as_of, (dt.datetime, dt.date)) else F.lit(as_of)
+    clock = wall_clock(as_of)
     out = out.withColumn("cust_ltv_bucket", ltv_bucket("cust_total_spend")) \
              .withColumn("cust_engagement_status", engagement_status("last_order_date", clock))
     return out.select(*SUMMARY_COLUMNS)

@@ -7,12 +7,15 @@ obscure values; they do not give a formal privacy guarantee.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarhouse.functions.hashing import bounded_draw, hash_text, salted_digest
 from cellarhouse.functions.text import fold
 from cellarhouse.operators.customers import DIM_CUSTOMERS_SQL
+from cellarhouse.operators.ranking import global_row_number
 
 DEFAULT_SALT = "warehouse"
 PLACEHOLDER_EMAIL_DOMAIN = "@example.invalid"
@@ -43,7 +46,8 @@ def mask_columns(orders: DataFrame | None = None, ledger: DataFrame | None = Non
     """Drop free-text titles and recode locations and revenue type labels.
 
     * campaigns lose ``email_title`` and ``email_subject``;
-    * order rows get coded city and state and lose the ZIP;
+    * order rows get coded city and state, lose the ZIP, and carry placeholders
+      for names and e-mail and only the year of birth;
     * ledger rows get coded revenue type and channel labels.
 
     Codes are salted digests of the folded label, so equal labels share a
@@ -57,6 +61,12 @@ def mask_columns(orders: DataFrame | None = None, ledger: DataFrame | None = Non
         for c, prefix in (("cust_city", "city-"), ("cust_state", "st-")):
             if c in masked.columns:
                 masked = masked.withColumn(c, label_codes(masked, c, prefix, salt))
+        person = salted_digest(salt, F.col("cust_num"))
+        for c, shown in (("cust_first_name", F.lit("Customer")), ("cust_last_name", person),
+                         ("cust_email", F.concat(F.lit("c"), person, F.lit(PLACEHOLDER_EMAIL_DOMAIN))),
+                         ("cust_birth_date", F.trunc("cust_birth_date", "year"))):
+            if c in masked.columns:
+                masked = masked.withColumn(c, F.when(F.col(c).isNotNull(), shown))
         out["order_details"] = masked.drop("cust_zip")
     if ledger is not None:
         masked = ledger
@@ -85,10 +95,9 @@ def randomize_metrics(orders: DataFrame | None = None, facebook: DataFrame | Non
     """Randomise quantities and engagement counts within ``low_pct``..``high_pct``
     percent of their value and redraw customer locations from a pool.
 
-    The location pool is the set of (city, state, ZIP) triples already in the
-    data: each customer is given the triple of another customer chosen by a
-    seeded hash, via a join on a bucket number, so the pool is never gathered
-    on the driver. Quantity signs are kept (returns stay negative).
+    Locations are redrawn from all (city, state, ZIP) triples in the data, see
+    :func:`redraw_locations`. Quantity signs are kept (returns stay negative),
+    and the amounts follow the new quantity.
     """
     out: dict[str, DataFrame] = {}
     if orders is not None:
@@ -100,7 +109,11 @@ def randomize_metrics(orders: DataFrame | None = None, facebook: DataFrame | Non
         # Keep the sign and never turn a non-zero quantity into zero.
         scaled = F.when(qty > 0, F.greatest(scaled, F.lit(1))).when(qty < 0, F.least(scaled, F.lit(-1))) \
                   .otherwise(qty)
-        randomized = orders.withColumn("quantity", scaled)
+        # Amounts follow, or the true quantity could be had by dividing by the price.
+        share = F.when(qty != 0, scaled / qty)
+        amounts = {c: F.coalesce((F.col(c) * share).cast("decimal(12,2)"), F.col(c))
+                   for c in ("order_taxes", "order_subtotal", "order_total", "prod_item_discount")}
+        randomized = orders.withColumns({"quantity": scaled, **amounts})
         out["order_details"] = redraw_locations(randomized, seed)
     for name, df, date_col in (("facebook_daily", facebook, "facebook_date"),
                                ("instagram_daily", instagram, "instagram_date")):
@@ -120,31 +133,24 @@ def randomize_metrics(orders: DataFrame | None = None, facebook: DataFrame | Non
     return out
 
 
-def redraw_locations(orders: DataFrame, seed: str = "0", buckets: int = 1024) -> DataFrame:
-    """Give each customer the (city, state, ZIP) of a pseudo-randomly chosen
-    customer from the same data.
+def redraw_locations(orders: DataFrame, seed: str = "0") -> DataFrame:
+    """Give each row the (city, state, ZIP) of another place in the data.
 
-    Customers are hashed into ``buckets``; each bucket's donor is the customer
-    with the smallest seeded hash in another bucket. Donors are one row per
-    bucket, so the lookup is bounded by ``buckets`` rows whatever the data size.
+    All distinct triples are numbered without gathering them in one task. Each
+    customer has a seeded step from the number of their own triple to the new
+    one, never a whole round, so nobody keeps their place (unless there is only
+    one) and rows of a customer from one place move together. Rows without a
+    customer number take their step from the order number.
     """
-    loc_cols = ["cust_city", "cust_state", "cust_zip"]
-    h = F.xxhash64(F.lit(seed), F.col("cust_num"))
-    per_cust = (orders.where(F.col("cust_num").isNotNull())
-                .groupBy("cust_num")
-                .agg(F.max(F.struct(*loc_cols)).alias("loc"))
-                .withColumn("_h", h))
-    donors = (per_cust.groupBy(F.pmod(F.col("_h"), F.lit(buckets)).alias("_b"))
-              .agg(F.min(F.struct("_h", "loc")).alias("d"))
-              .select("_b", F.col("d.loc").alias("new_loc")))
-    # A customer in bucket b takes the donor of bucket (b + 1) mod buckets.
-    target = F.pmod(F.xxhash64(F.lit(seed), F.col("cust_num")), F.lit(buckets))
-    with_b = orders.withColumn("_b", F.pmod(target + 1, F.lit(buckets)))
-    joined = with_b.join(F.broadcast(donors), "_b", "left")
-    for c in loc_cols:
-        joined = joined.withColumn(c, F.when(F.col("cust_num").isNotNull() & F.col("new_loc").isNotNull(),
-                                             F.col("new_loc")[c]).otherwise(F.col(c)))
-    return joined.drop("_b", "new_loc").select(*orders.columns)
+    place = ["cust_city", "cust_state", "cust_zip"]
+    pool = global_row_number(orders.select(*place).distinct(), [F.col(c) for c in place], "_number")
+    count = pool.count()
+    own = pool.select(*[F.col(c).alias(f"_{c}") for c in place], "_number")
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in place])
+    step = F.pmod(F.xxhash64(F.lit(seed), F.coalesce("cust_num", "order_num")), F.lit(max(count - 1, 1))) + 1
+    moved = orders.join(own, same).withColumn("_new", (F.pmod(F.col("_number") - 1 + step, F.lit(max(count, 1))) + 1).cast("int"))
+    new = pool.select(F.col("_number").alias("_new"), F.struct(*place).alias("_place"))
+    return (moved.join(new, "_new").withColumns({c: F.col("_place")[c] for c in place}).select(*orders.columns))
 
 
 # ---------------------------------------------------------------------------

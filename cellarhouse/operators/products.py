@@ -90,15 +90,18 @@ def product_monthly_sales(lines: DataFrame) -> DataFrame:
 
 def category_monthly_sales(lines: DataFrame) -> DataFrame:
     """Lines, units, revenue, distinct orders and distinct products per SKU
-    category code and month (lines without a SKU or date left out)."""
+    category code and month (lines without a SKU or date left out). Lines are
+    folded to one row per order and product before the two distinct counts."""
     dated = lines.where(F.col("prod_SKU").isNotNull() & F.col("order_date").isNotNull())
-    return (dated.groupBy(sku_category("prod_SKU").alias("category"),
-                          month_start("order_date").alias("month_start"))
-            .agg(F.count(F.lit(1)).alias("lines"),
-                 F.sum("quantity").cast("bigint").alias("quantity"),
-                 F.sum("order_total").alias("revenue"),
+    return (dated.groupBy(sku_category("prod_SKU").alias("category"), month_start("order_date").alias("month_start"),
+                          "order_num", sku_key("prod_SKU").alias("_sku"))
+            .agg(F.count(F.lit(1)).alias("_lines"), F.sum("quantity").alias("_quantity"), F.sum("order_total").alias("_revenue"))
+            .groupBy("category", "month_start")
+            .agg(F.sum("_lines").alias("lines"),
+                 F.sum("_quantity").cast("bigint").alias("quantity"),
+                 F.sum("_revenue").cast("decimal(22,2)").alias("revenue"),
                  F.countDistinct("order_num").alias("orders"),
-                 F.countDistinct(sku_key("prod_SKU")).alias("products")))
+                 F.countDistinct("_sku").alias("products")))
 
 
 def product_price_history(raw_orders: DataFrame) -> DataFrame:

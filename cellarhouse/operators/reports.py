@@ -71,13 +71,19 @@ def top_cities(lines: DataFrame, customers: DataFrame, k: int = 10) -> DataFrame
 
 
 def monthly_active_customers(lines: DataFrame) -> DataFrame:
-    """Active customers, orders, lines and revenue per month."""
+    """Active customers, orders, lines and revenue per month.
+
+    Lines are folded to one row per order and customer before the two distinct
+    counts, which copy their input.
+    """
     return (lines.where(F.col("order_date").isNotNull())
-            .groupBy(month_start("order_date").alias("month_start"))
+            .groupBy(month_start("order_date").alias("month_start"), "order_num", "cust_num")
+            .agg(F.count(F.lit(1)).alias("_lines"), F.sum("order_total").alias("_revenue"))
+            .groupBy("month_start")
             .agg(F.countDistinct("cust_num").alias("active_customers"),
                  F.countDistinct("order_num").alias("orders"),
-                 F.count(F.lit(1)).alias("lines"),
-                 F.sum("order_total").alias("revenue")))
+                 F.sum("_lines").alias("lines"),
+                 F.sum("_revenue").cast("decimal(22,2)").alias("revenue")))
 
 
 def customer_cohorts(lines: DataFrame) -> DataFrame:

@@ -125,20 +125,23 @@ def monthly_revenue_by_type(ledger: DataFrame) -> DataFrame:
 def revenue_year_over_year(ledger: DataFrame) -> DataFrame:
     """Monthly revenue by type against the same month a year earlier.
 
-    A null-safe self-join on the month twelve months back: a missing month
-    gives a null prior, never an older month.
+    Each monthly total counts for its own month and, as the prior one, for the
+    month a year later; a missing month gives a null prior, never an older month.
     """
-    monthly = monthly_revenue_by_type(ledger)
-    prior = monthly.select(F.add_months("period_start", 12).alias("_p"),
-                           F.col("revenue_type").alias("_t"),
-                           F.col("total_revenue").alias("prior_revenue"))
-    joined = monthly.join(prior, (monthly.period_start == prior._p)
-                          & monthly.revenue_type.eqNullSafe(prior._t), "left")
+    total = F.col("total_revenue")
+    own = F.struct("period_start", total.alias("total"), F.lit(None).alias("prior"), F.lit(True).alias("current"))
+    later = F.struct(F.add_months("period_start", 12).alias("period_start"), F.lit(None).alias("total"),
+                     total.alias("prior"), F.lit(False).alias("current"))
+    both = (monthly_revenue_by_type(ledger).select("revenue_type", F.explode(F.array(own, later)).alias("m"))
+            .groupBy(F.col("m.period_start").alias("period_start"), "revenue_type")
+            .agg(F.max("m.total").alias("total_revenue"), F.max("m.prior").alias("prior_revenue"),
+                 F.max("m.current").alias("_current"))
+            .where("_current"))
     change = F.when(F.col("prior_revenue") != 0,
                     (F.col("total_revenue") - F.col("prior_revenue")).cast("double")
                     / F.col("prior_revenue").cast("double"))
-    return joined.select("period_start", "revenue_type", "total_revenue", "prior_revenue",
-                         change.alias("yoy_change"))
+    return both.select("period_start", "revenue_type", "total_revenue", "prior_revenue",
+                       change.alias("yoy_change"))
 
 
 def lifetime_sales(ledger: DataFrame) -> DataFrame:

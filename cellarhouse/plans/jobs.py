@@ -8,14 +8,17 @@ exports (``order_details``, ``bank_feed``, ``email_campaigns``,
 
 from __future__ import annotations
 
+from functools import reduce
+from secrets import token_hex
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellarhouse.operators import calendar as cal
 from cellarhouse.operators import customers as cust
 from cellarhouse.operators import marketing as mkt
 from cellarhouse.operators import privacy, products, quality, reports, revenue, sketches
 from cellarhouse.plans import refresh
-from cellarhouse.session import state_tag
 from cellarhouse.sources.exports import read_source
 from cellarhouse.streaming import streams
 
@@ -425,18 +428,27 @@ def pseudonymize_customers(spark, source_dir, salt: str = privacy.DEFAULT_SALT):
     return privacy.pseudonymize_customers(Exports(spark, source_dir).customers(), salt)
 
 
-def mask_columns(spark, source_dir):
-    """Masked order rows (coded city and state, no ZIP); the masked ledger and
-    campaigns are available from :func:`cellarhouse.operators.privacy.mask_columns`."""
+def mask_columns(spark, source_dir, salt: str | None = None):
+    """Orders, ledger and campaigns fit to share: one row per record with its
+    ``table_name``, without titles and with coded people, places and labels.
+    Without a ``salt`` each run draws a secret one, so codes can't be recomputed."""
     x = Exports(spark, source_dir)
-    return privacy.mask_columns(orders=x.order_details, ledger=x.ledger(),
-                                campaigns=x.email_campaigns)["order_details"]
+    return _one_table(privacy.mask_columns(orders=x.order_details, ledger=x.ledger(), campaigns=x.email_campaigns,
+                                           salt=salt or token_hex(16)))
 
 
 def randomize_metrics(spark, source_dir, seed: str = "0"):
-    """Order rows with randomised quantities and redrawn locations."""
+    """Orders, social days and campaigns with randomised quantities and counts and
+    redrawn locations: one row per record with its ``table_name``."""
     x = Exports(spark, source_dir)
-    return privacy.randomize_metrics(orders=x.order_details, seed=seed)["order_details"]
+    return _one_table(privacy.randomize_metrics(orders=x.order_details, facebook=x.facebook_daily, instagram=x.instagram_daily,
+                                                campaigns=x.email_campaigns, seed=seed))
+
+
+def _one_table(frames: dict[str, DataFrame]) -> DataFrame:
+    """The rows of several tables under each other; columns a table lacks are null."""
+    named = [df.select(F.lit(name).alias("table_name"), "*") for name, df in frames.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
 
 
 # --- loads and refreshes ----------------------------------------------------
@@ -480,30 +492,29 @@ def written_event_calendar(spark, source_dir):
     store = refresh.default_store(spark, source_dir)
     raw = Exports(spark, source_dir).event_calendar
     run_id = refresh.new_run_id()
-    bad = cal.rejected_events(raw)
-    if bad.limit(1).count():
-        store.write(bad, "quarantine", "special_events_calendar", run_id)
+    store.write(cal.rejected_events(raw), "quarantine", "special_events_calendar", run_id)
     store.write(cal.load_event_calendar(raw), "silver", "special_events_calendar", run_id)
     return store.read("silver", "special_events_calendar")
 
 
 def bronze_refresh(spark, source_dir):
     """Replace the five bronze tables; one audit row per source."""
-    return refresh.bronze_refresh(spark, source_dir, refresh.default_store(spark, source_dir))
+    return refresh.bronze_refresh(spark, source_dir, refresh.default_store(spark, source_dir),
+                                  refresh.exports_run_id(spark, source_dir))
 
 
 def _with_bronze(spark, source_dir):
-    """The default warehouse, loading bronze first if it has none yet."""
+    """The default warehouse, loading bronze first unless the exports are as loaded."""
     store = refresh.default_store(spark, source_dir)
-    if any(store.current("bronze", n) is None for n in refresh.BRONZE_SOURCES):
-        refresh.bronze_refresh(spark, source_dir, store)
+    if not refresh.bronze_is_current(spark, store, source_dir):
+        refresh.bronze_refresh(spark, source_dir, store, refresh.exports_run_id(spark, source_dir))
     return store
 
 
 def _with_silver(spark, source_dir):
-    """The default warehouse, building silver (and bronze) first if missing."""
+    """The default warehouse, building silver (and bronze) first if missing or outdated."""
     store = _with_bronze(spark, source_dir)
-    if any(store.current("silver", n) is None for n in refresh.SILVER_TABLES):
+    if not refresh.silver_is_current(store):
         refresh.silver_refresh(spark, store)
     return store
 
@@ -529,10 +540,11 @@ def quality_check_run(spark, source_dir):
 
 
 def warehouse_refresh(spark, source_dir, run_id: str | None = None):
-    """Full refresh; the run id defaults to one per source folder, so calling
-    again resumes or, when finished, reports the same tables."""
+    """Full refresh; the run id defaults to one per state of the exports, so
+    calling again resumes or, when finished, reports the same tables, and a
+    replaced export starts a new run."""
     store = refresh.default_store(spark, source_dir)
-    run_id = run_id or "run-" + state_tag(source_dir)
+    run_id = run_id or refresh.exports_run_id(spark, source_dir)
     return refresh.warehouse_refresh(spark, source_dir, store, run_id)
 
 

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cellarhouse.functions.segments import wall_clock
 from cellarhouse.operators import calendar as cal
 from cellarhouse.operators import customers as cust
 from cellarhouse.operators import marketing as mkt
 from cellarhouse.operators import products, quality, revenue
-from cellarhouse.session import join_path, source_path, state_tag, workspace
+from cellarhouse.session import file_signature, join_path, source_path, state_tag, workspace
 from cellarhouse.sources.exports import (QUARANTINED, REJECT_REASON, mark_rejects,
                                          read_export)
 from cellarhouse.sources.schemas import BRONZE_SOURCES, SCHEMAS, TEXT_LIMITS
@@ -43,6 +44,25 @@ def new_run_id() -> str:
     return now().strftime("%Y%m%dT%H%M%S%f")
 
 
+def exports_run_id(spark: SparkSession, source_dir: str) -> str:
+    """A run id that stays the same until an export is replaced."""
+    files = [file_signature(spark, source_path(source_dir, n)) for n in SCHEMAS]
+    return "run-" + state_tag(source_dir, *files)
+
+
+def bronze_is_current(spark: SparkSession, store: TableStore, source_dir: str) -> bool:
+    """Whether all bronze tables were loaded from the exports as they are now."""
+    loaded = store.audit().where((F.col("run_id") == exports_run_id(spark, source_dir)) & (F.col("layer") == "bronze")
+                                 & (F.col("status") == "succeeded"))
+    return loaded.select("table_name").distinct().count() >= len(BRONZE_SOURCES)
+
+
+def silver_is_current(store: TableStore) -> bool:
+    """Whether every silver table was written after the last bronze load."""
+    version = lambda layer, name: (store.current(layer, name) or "").rpartition("/")[2]
+    return min(version("silver", n) for n in SILVER_TABLES) > max(version("bronze", n) for n in BRONZE_SOURCES)
+
+
 def _audit_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
@@ -65,7 +85,7 @@ def run_concurrently(tasks: dict[str, Callable[[], dict]], max_workers: int = MA
             return row
         except Exception as exc:
             return {"table_name": name, "status": "failed", "started_at": started,
-                    "ended_at": now(), "error": f"{type(exc).__name__}: {exc}"[:2000], "_exc": exc}
+                    "ended_at": now(), "error": f"{type(exc).__name__}: {exc}", "_exc": exc}
 
     with ThreadPoolExecutor(max_workers=max_workers) as pool:
         futures = {n: pool.submit(guarded, n, fn) for n, fn in tasks.items()}
@@ -126,8 +146,16 @@ def load_sources(spark: SparkSession, store: TableStore, source_dir: str, names:
                  run_id: str, max_rejects: int | None = None) -> dict[str, dict]:
     """Load several exports concurrently; audit rows are recorded, then any
     failure is raised."""
-    rows = run_concurrently({n: (lambda n=n: load_source(spark, store, source_dir, n, run_id, max_rejects))
-                             for n in names})
+    # Accepted and rejected rows go to two files at once; else Spark would sort
+    # every row by the flag to set a few aside.
+    writers = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(writers)
+    spark.conf.set(writers, "2")
+    try:
+        rows = run_concurrently({n: (lambda n=n: load_source(spark, store, source_dir, n, run_id, max_rejects))
+                                 for n in names})
+    finally:
+        spark.conf.set(writers, before)
     _finish(store, rows, run_id, "bronze", "bronze")
     return rows
 
@@ -186,7 +214,7 @@ def silver_refresh(spark: SparkSession, store: TableStore, run_id: str | None =
     refresh_start = now()
     bronze = {n: bronze_table(store, n) for n in BRONZE_SOURCES}
     frames = silver_frames(bronze)
-    stamp = F.lit(refresh_start).cast("timestamp_ntz")
+    stamp = wall_clock(refresh_start.replace(tzinfo=None))
 
     def build(name: str) -> dict:
         rows, _ = store.write(frames[name].withColumn("dwh_create_date", stamp), "silver", name, run_id)
@@ -217,14 +245,12 @@ def calendar_refresh(spark: SparkSession, source_dir: str, store: TableStore,
     """
     run_id = run_id or new_run_id()
     raw = read_export(spark, source_path(source_dir, "event_calendar"), "event_calendar") \
-        .drop(REJECT_REASON)
+        .where(F.col(REJECT_REASON).isNull()).drop(REJECT_REASON)
     parsed = cal.parse_events(raw)
     events = parsed.where(F.col("reject_reason").isNull()).select(*cal.EVENT_COLUMNS)
     cal.require_no_overlaps(events)
     started = now()
-    bad = cal.rejected_events(raw)
-    if bad.limit(1).count():
-        store.write(bad, "quarantine", "special_events_calendar", run_id)
+    store.write(cal.rejected_events(raw), "quarantine", "special_events_calendar", run_id)
     n_events, _ = store.write(events, "silver", "special_events_calendar", run_id)
     stored = store.read("silver", "special_events_calendar")
     dates = cal.dim_date(spark, stored)

@@ -30,14 +30,12 @@ TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 def scale_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
     """Partition settings for a job reading about ``input_bytes``.
 
-    The initial shuffle partition count covers the input at the target size,
-    between three and ten waves of tasks (more reducers than that only adds
-    shuffle bookkeeping, and partial aggregation shrinks most shuffles well
-    below the input size); adaptive execution then coalesces small partitions
-    and splits skewed ones at run time.
+    The initial shuffle partition count covers the input at the target size, in
+    three waves of tasks at least; adaptive execution then coalesces small
+    partitions and splits skewed ones at run time.
     """
     by_size = -(-input_bytes // TARGET_PARTITION_BYTES)
-    parts = max(3 * total_cores, min(by_size, 10 * total_cores))
+    parts = max(3 * total_cores, by_size)
     return {
         "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
         "spark.sql.shuffle.partitions": str(parts),
@@ -92,6 +90,19 @@ def state_tag(*parts: str) -> str:
     return hashlib.sha1("|".join((__version__,) + parts).encode()).hexdigest()[:12]
 
 
+def file_signature(spark: SparkSession, path: str) -> str:
+    """Names, sizes and modification times of the files at ``path``, so that work
+    done for an export can tell when it was replaced."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found, files = [], fs.listFiles(root, True) if fs.exists(root) else None
+    while files is not None and files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath().getName()}:{status.getLen()}:{status.getModificationTime()}")
+    return ",".join(sorted(found))
+
+
 def join_path(*parts: str) -> str:
     """Join path pieces with '/' for URIs and local paths alike."""
     head, *rest = parts

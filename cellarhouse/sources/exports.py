@@ -17,7 +17,7 @@ from cellarhouse.sources.schemas import SCHEMAS, TEXT_LIMITS
 
 REJECT_REASON = "reject_reason"
 QUARANTINED = "quarantined"
-_CORRUPT = "_corrupt_record"
+CORRUPT = "_corrupt_record"
 
 
 class SchemaMismatch(ValueError):
@@ -39,6 +39,18 @@ def check_schema(df: DataFrame, expected: T.StructType, name: str) -> DataFrame:
     return df
 
 
+def csv_options(date_format: str = "yyyy-MM-dd",
+                timestamp_format: str = "yyyy-MM-dd HH:mm:ss[.SSS][.SS][.S]") -> dict[str, str]:
+    """How CSV exports are read, in batch and as streams."""
+    return {"header": "true", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "multiLine": "false",
+            "encoding": "UTF-8", "dateFormat": date_format, "timestampNTZFormat": timestamp_format}
+
+
+def csv_schema(name: str) -> T.StructType:
+    """An export's declared columns and one for lines that don't fit them."""
+    return T.StructType(SCHEMAS[name].fields + [T.StructField(CORRUPT, T.StringType())])
+
+
 def read_export(spark: SparkSession, path: str, name: str, fmt: str | None = None,
                 date_format: str = "yyyy-MM-dd",
                 timestamp_format: str = "yyyy-MM-dd HH:mm:ss[.SSS][.SS][.S]") -> DataFrame:
@@ -55,25 +67,16 @@ def read_export(spark: SparkSession, path: str, name: str, fmt: str | None = Non
         return df.withColumn(REJECT_REASON, F.lit(None).cast("string"))
     if fmt != "csv":
         raise ValueError(f"unsupported export format {fmt!r}")
-    with_corrupt = T.StructType(schema.fields + [T.StructField(_CORRUPT, T.StringType())])
-    df = (spark.read.schema(with_corrupt)
-          .option("header", True)
-          .option("mode", "PERMISSIVE")
-          .option("columnNameOfCorruptRecord", _CORRUPT)
-          .option("multiLine", False)
-          .option("encoding", "UTF-8")
-          .option("dateFormat", date_format)
-          .option("timestampNTZFormat", timestamp_format)
-          .csv(path))
-    reason = F.when(F.col(_CORRUPT).isNotNull(), F.lit("unparseable row"))
-    return df.withColumn(REJECT_REASON, reason).drop(_CORRUPT)
+    df = spark.read.schema(csv_schema(name)).options(**csv_options(date_format, timestamp_format)).csv(path)
+    reason = F.when(F.col(CORRUPT).isNotNull(), F.lit("unparseable row"))
+    return df.withColumn(REJECT_REASON, reason).drop(CORRUPT)
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read the export called ``name`` from a folder of raw exports,
-    declared columns only."""
+    declared columns only, without lines that could not be parsed."""
     df = read_export(spark, source_path(source_dir, name), name)
-    return df.drop(REJECT_REASON)
+    return df.where(F.col(REJECT_REASON).isNull()).drop(REJECT_REASON)
 
 
 def length_violations(limits: dict[str, int]) -> Column:

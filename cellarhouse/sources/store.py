@@ -42,8 +42,9 @@ AUDIT_SCHEMA = T.StructType([
 
 
 def now() -> dt.datetime:
-    """Current UTC time without a zone, the warehouse's load clock."""
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    """Current time in UTC, the warehouse's load clock. It carries its zone, so
+    Spark stores the same instant whatever zone the driver's machine is in."""
+    return dt.datetime.now(dt.timezone.utc)
 
 
 class TableStore:

@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from cellarhouse.operators import customers as cust
 from cellarhouse.operators.revenue import REPORT_END, REPORT_START, revenue_daily, revenue_ledger
-from cellarhouse.session import join_path, source_path, state_tag, workspace
+from cellarhouse.session import file_signature, join_path, source_path, state_tag, workspace
+from cellarhouse.sources.exports import CORRUPT, csv_options, csv_schema
 from cellarhouse.sources.schemas import SCHEMAS
 
 # Partition column of merged order tables: the month of ``exported_at``.
@@ -46,10 +47,16 @@ def export_period(grain: str = EXPORT_GRAIN):
     return F.trunc(F.to_date("exported_at"), grain) if grain != "day" else F.to_date("exported_at")
 
 
-def stream_root(spark: SparkSession, job: str, source_dir: str) -> str:
+def stream_root(spark: SparkSession, job: str, source_dir: str, name: str) -> str:
     """Folder for one job's checkpoint and sink, stable per source folder so a
-    rerun resumes the same stream."""
-    return join_path(workspace(spark), "streams", f"{job}-{state_tag(source_dir)}")
+    rerun resumes the same stream.
+
+    New files in a folder export continue the stream. An export that is a single
+    file can only change by being replaced, which starts the job's tables anew.
+    """
+    path = source_path(source_dir, name)
+    single = path.endswith((".parquet", ".csv")) and not ("://" not in path and os.path.isdir(path))
+    return join_path(workspace(spark), "streams", f"{job}-{state_tag(source_dir, file_signature(spark, path) if single else '')}")
 
 
 def read_export_stream(spark: SparkSession, source_dir: str, name: str,
@@ -57,19 +64,20 @@ def read_export_stream(spark: SparkSession, source_dir: str, name: str,
     """The export ``name`` as a file stream with its declared schema.
 
     A folder export streams every file in it; a single-file export streams
-    its folder filtered to that file.
+    its folder filtered to that file. CSV lines that don't fit are left out.
     """
     path = source_path(source_dir, name)
-    reader = spark.readStream.schema(SCHEMAS[name])
+    csv = path.lower().endswith(".csv")
+    reader = spark.readStream.schema(csv_schema(name) if csv else SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if "://" not in path and os.path.isfile(path):
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
-    fmt = "csv" if path.lower().endswith(".csv") else "parquet"
-    if fmt == "csv":
-        reader = reader.option("header", True)
-    return reader.format(fmt).load(path)
+    if csv:
+        rows = reader.options(**csv_options()).csv(path)
+        return rows.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
+    return reader.parquet(path)
 
 
 def _run(query) -> None:
@@ -85,7 +93,7 @@ def revenue_ledger_stream(spark: SparkSession, source_dir: str, root: str | None
 
     Runs all available input (``availableNow``) and returns the ledger table.
     """
-    root = root or stream_root(spark, "revenue_ledger", source_dir)
+    root = root or stream_root(spark, "revenue_ledger", source_dir, "bank_feed")
     out, ckpt = join_path(root, "table"), join_path(root, "checkpoint")
     bank = read_export_stream(spark, source_dir, "bank_feed")
     query = (revenue_ledger(bank).writeStream.format("parquet")
@@ -120,21 +128,20 @@ def append_distinct(batch: DataFrame, table: str) -> None:
     ``batch`` carries ``exported_at`` and its ``export_period``.
 
     Only the table's partitions for the export periods in the batch are read,
-    filtered to the batch's export times; the write is rebalanced by period so
+    filtered to the range of its export times; the write is rebalanced by period so
     each period gets right-sized files.
     """
     spark = batch.sparkSession
     cols = [c for c in batch.columns if c != EXPORT_PERIOD]
     fresh = batch.dropDuplicates(cols).persist()
     try:
-        # one row per export in this batch: a nightly batch holds one or two
-        exports = fresh.select(EXPORT_PERIOD, "exported_at").distinct().collect()
-        existing = _partition_paths(spark, table, sorted({r[0] for r in exports}))
+        span = fresh.agg(F.collect_set(EXPORT_PERIOD).alias("periods"), F.min("exported_at").cast("string").alias("first"),
+                         F.max("exported_at").cast("string").alias("last")).first()
+        existing = _partition_paths(spark, table, sorted(span.periods))
         new = fresh
         if existing:
-            stamps = sorted({r[1] for r in exports})
             stored = (spark.read.option("basePath", table).parquet(*existing)
-                      .where(F.col("exported_at").isin(stamps)))
+                      .where(F.col("exported_at").between(*[F.lit(t).cast("timestamp_ntz") for t in (span.first, span.last)])))
             new = fresh.join(stored, _null_safe_match(fresh, stored, cols), "left_anti")
         new.hint("rebalance", EXPORT_PERIOD).write.mode("append").partitionBy(EXPORT_PERIOD).parquet(table)
     finally:
@@ -152,7 +159,7 @@ def dedup_order_lines_stream(spark: SparkSession, source_dir: str, root: str | N
                              max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Ingest order rows, dropping rows equal to an earlier row in all twenty
     columns. Late rows are never dropped."""
-    root = root or stream_root(spark, "order_lines_dedup", source_dir)
+    root = root or stream_root(spark, "order_lines_dedup", source_dir, "order_details")
     table, ckpt = join_path(root, "table"), join_path(root, "checkpoint")
     rows = read_export_stream(spark, source_dir, "order_details", max_files_per_trigger) \
         .withColumn(EXPORT_PERIOD, export_period())
@@ -174,7 +181,7 @@ def revenue_daily_stream(spark: SparkSession, source_dir: str, root: str | None
     id (a replay overwrites the same set). The current table is the newest
     total per key across the newest snapshot and later change sets.
     """
-    root = root or stream_root(spark, "revenue_daily", source_dir)
+    root = root or stream_root(spark, "revenue_daily", source_dir, "bank_feed")
     changes, ckpt = join_path(root, "changes"), join_path(root, "checkpoint")
     bank = read_export_stream(spark, source_dir, "bank_feed")
     totals = revenue_daily(revenue_ledger(bank), REPORT_START, REPORT_END)
@@ -315,7 +322,7 @@ def order_lines_upsert(spark: SparkSession, source_dir: str, root: str | None =
     """Merge export batches into the current order table: a later export
     replaces every line of the orders it carries. Rows without an order number
     go to quarantine. Batch order and repeats do not change the result."""
-    root = root or stream_root(spark, "order_lines_upsert", source_dir)
+    root = root or stream_root(spark, "order_lines_upsert", source_dir, "order_details")
     merged, bad = join_path(root, "merged"), join_path(root, "quarantine")
     ckpt = join_path(root, "checkpoint")
 
@@ -357,7 +364,7 @@ def customer_dimension_upsert(spark: SparkSession, source_dir: str, root: str |
     ignore order and repeats, so a late batch of old orders can move
     ``active_since`` earlier but never overwrites newer customer data.
     """
-    root = root or stream_root(spark, "customer_dimension", source_dir)
+    root = root or stream_root(spark, "customer_dimension", source_dir, "order_details")
     states, ckpt = join_path(root, "states"), join_path(root, "checkpoint")
 
     def merge(df: DataFrame, batch_id: int) -> None:

@@ -156,7 +156,7 @@ def test_scale_settings_cover_the_input():
     from cellarhouse.session import scale_settings
 
     s = scale_settings(100 * 1024 ** 4, 8000)
-    assert int(s["spark.sql.shuffle.partitions"]) == 80000
+    assert int(s["spark.sql.shuffle.partitions"]) == 100 * 4 * 1024  # 256 MB each
     assert int(scale_settings(10, 8)["spark.sql.shuffle.partitions"]) == 24
 
 

@@ -64,6 +64,13 @@ def test_randomized_metrics_stay_in_bounds(spark):
     drawn = {tuple(r) for r in orders.where(F.col("cust_num").isNotNull())
              .select("cust_city", "cust_state", "cust_zip").distinct().collect()}
     assert drawn <= pool
+    # Nobody keeps their place: match rows by what stays the same.
+    same = ["order_num", "cust_num", "prod_SKU", "exported_at"]
+    unique = raw.groupBy(*same).count().where("count = 1").drop("count").dropna()
+    place = F.struct("cust_city", "cust_state", "cust_zip")
+    moved = (raw.join(unique, same).select(*same, place.alias("old"))
+             .join(orders.select(*same, place.alias("new")), same))
+    assert moved.count() > 0 and moved.where(F.col("old").eqNullSafe(F.col("new"))).count() == 0
     again = privacy.randomize_metrics(orders=raw, seed="s")["order_details"]
     assert orders.exceptAll(again).count() == 0
     once = x.facebook_daily.groupBy("facebook_date").count().where("count = 1").select("facebook_date")
