@@ -84,6 +84,8 @@ def fit(labelled: DataFrame, text: str, language: str, rows: int = TRAINING_ROWS
     counted = (sample.mapInPandas(count, "language string, gram int, n long")
                .groupBy("language", "gram").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(counted["language"].unique())
+    if not languages:
+        return Model([], np.zeros((0, 0), np.int8), np.zeros((1 << GRAM_BITS, 0), np.float32), np.zeros(0))
     table = np.full((len(languages), 1 << GRAM_BITS), 0.5)
     np.add.at(table, (np.searchsorted(languages, counted["language"]), counted["gram"].to_numpy(int)), counted["n"])
     shares = table / table.sum(axis=1, keepdims=True)
@@ -91,7 +93,7 @@ def fit(labelled: DataFrame, text: str, language: str, rows: int = TRAINING_ROWS
     sides = [np.stack([shares[code == side].mean(axis=0) for side in (1, -1)]) for code in codes.T]
     weights = [np.log(one / other) for one, other in sides]
     trust = np.array([((one - other) * w).sum() / 2 for (one, other), w in zip(sides, weights, strict=True)])
-    return Model(languages, codes, np.array(weights, np.float32).reshape(len(weights), -1).T.copy(),
+    return Model(languages, codes, np.array(weights, np.float32).reshape(-1, 1 << GRAM_BITS).T.copy(),
                  trust / trust.sum() if len(trust) else trust)
 
 
