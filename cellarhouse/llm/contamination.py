@@ -38,13 +38,13 @@ def _windows(rows: DataFrame, with_slots: bool) -> DataFrame:
     """``key, at, window`` for each run of template words in ``words``, and the
     values of its slots if asked for. Shorter texts have no window."""
     template = F.transform("words", lambda w: F.when(w.startswith("#"), F.substring_index(w, "=", 1)).otherwise(w))
-    # Both arrays are columns of their own, so that they are made once per text.
-    rows = rows.filter(F.size("words") >= WINDOW).withColumn("template", template)
+    rows = rows.withColumn("template", template)
     run = lambda i: F.xxhash64(F.slice("template", i + 1, WINDOW))
     values = lambda i: F.filter(F.slice("words", i + 1, WINDOW), lambda w: w.startswith("#"))
     each = lambda i: F.struct(run(i).alias("window"), values(i).alias("slots")) if with_slots else F.struct(run(i).alias("window"))
-    starts = F.sequence(F.lit(0), F.size("template") - WINDOW)
-    return rows.select("key", F.posexplode(F.transform(starts, each)).alias("at", "run")).select("key", "at", "run.*")
+    starts = F.when(F.size("template") >= WINDOW, F.sequence(F.lit(0), F.size("template") - WINDOW))
+    # The outer form, as for the plain one Spark also filters on the array, which makes it twice.
+    return rows.select("key", F.posexplode_outer(F.transform(starts, each)).alias("at", "run")).select("key", "at", "run.*").dropna(subset="window")
 
 
 def find_questions(docs: DataFrame, key: str, text: str, benchmark: DataFrame, item: str, item_text: str) -> DataFrame:
@@ -55,7 +55,7 @@ def find_questions(docs: DataFrame, key: str, text: str, benchmark: DataFrame, i
     Items and documents with fewer than eight words have no window and no
     match, as have null texts. ``key`` and ``item`` should be unique.
     """
-    words = lambda df, name, content: df.select(F.col(name).alias("key"), template_words(F.col(content)).alias("words")).dropna()
+    words = lambda df, name, content: df.select(F.col(name).alias("key"), template_words(F.col(content)).alias("words"))
     asked = saved(_windows(words(benchmark, item, item_text), True).withColumnRenamed("key", "item")
                   .withColumnRenamed("at", "item_at").withColumnRenamed("slots", "item_slots"), "questions")
     total = saved(asked.groupBy("item").agg(F.count("*").alias("windows")), "question_sizes")
