@@ -143,7 +143,7 @@ def redraw_locations(orders: DataFrame, seed: str = "0") -> DataFrame:
     customer number take their step from the order number.
     """
     place = ["cust_city", "cust_state", "cust_zip"]
-    pool = global_row_number(orders.select(*place).distinct(), [F.col(c) for c in place], "_number")
+    pool = global_row_number(orders.select(*place).distinct(), [F.col(c) for c in place], "_number").checkpoint()  # used three times
     count = pool.count()
     own = pool.select(*[F.col(c).alias(f"_{c}") for c in place], "_number")
     same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in place])
