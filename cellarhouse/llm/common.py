@@ -13,6 +13,8 @@ from cellarhouse.session import join_path, workspace
 
 # A lookup side is broadcast only if its counted rows fit in this many bytes.
 BROADCAST_BYTES = 32 * 1024 * 1024
+# Python workers get their rows in batches of about this many bytes.
+BATCH_BYTES = 4 * 1024 * 1024
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in these bits
 
 
@@ -44,6 +46,14 @@ def dealt_by(df: DataFrame, key: str, name: str) -> DataFrame:
     return spark.table(table)
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df`` itself, for a step in Python: from now on the session hands texts to
+    Python by size and not by number of rows, so that a worker's memory doesn't
+    grow with the length of the texts."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    return df
+
+
 def join_small(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner",
                row_bytes: int | Column = 64) -> DataFrame:
     """Join with ``right`` broadcast if its measured size is small, else shuffled.

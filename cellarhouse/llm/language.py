@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarhouse.llm.common import documents
+from cellarhouse.llm.common import documents, in_small_batches
 
 UNKNOWN = "und"
 # Texts the classifiers are fitted on, about: drawn by a hash over all labelled rows.
@@ -81,7 +81,7 @@ def fit(labelled: DataFrame, text: str, language: str, rows: int = TRAINING_ROWS
             seen = np.flatnonzero(own)
             yield pd.DataFrame({"language": row_language, "gram": seen, "n": own[seen]})
 
-    counted = (sample.mapInPandas(count, "language string, gram int, n long")
+    counted = (in_small_batches(sample).mapInPandas(count, "language string, gram int, n long")
                .groupBy("language", "gram").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(counted["language"].unique())
     if not languages:
@@ -130,7 +130,7 @@ def identify(docs: DataFrame, text: str, model: Model) -> DataFrame:
     def scored(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([predict(t) for t in texts], columns=["lang_pred", "score"])
 
-    found = docs.withColumn("_found", scored(F.col(text)))
+    found = in_small_batches(docs).withColumn("_found", scored(F.col(text)))
     return found.withColumns({"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score"),
                               "ambiguous": F.col("_found.score") < CLOSE_CALL}).drop("_found")
 

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarhouse.llm.common import documents, join_small, saved
+from cellarhouse.llm.common import documents, in_small_batches, join_small, saved
 from cellarhouse.llm.components import components
 from cellarhouse.llm.rolling import mix, prefix, slices
 
@@ -100,7 +100,7 @@ def sketch_documents(docs: DataFrame, key: str, text: str) -> DataFrame:
             yield pd.DataFrame(rows, columns=["key", "n_shingles", "same", "sketch", "bands"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInPandas(
+    return in_small_batches(docs.select(F.col(key).alias("key"), F.col(text).alias("text"))).mapInPandas(
         run, f"key {kind}, n_shingles long, same binary, sketch binary, bands array<long>")
 
 
@@ -112,7 +112,7 @@ def _full_sets(docs: DataFrame, key: str, text: str, wanted: DataFrame) -> DataF
 
     kind = docs.schema[key].dataType.simpleString()
     rows = join_small(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), wanted, ["key"])
-    return saved(rows.mapInPandas(run, f"key {kind}, items array<long>"), "sets")
+    return saved(in_small_batches(rows).mapInPandas(run, f"key {kind}, items array<long>"), "sets")
 
 
 def _in_common(pairs: DataFrame, sets: DataFrame) -> DataFrame:

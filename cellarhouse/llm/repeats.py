@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarhouse.llm.common import dealt_by, documents, join_small, saved
+from cellarhouse.llm.common import dealt_by, documents, in_small_batches, join_small, saved
 from cellarhouse.llm.rolling import mix, prefix, slices
 
 LENGTH = 400
@@ -89,7 +89,7 @@ def _first_ranges(docs: DataFrame, length: int, short: int) -> DataFrame:
                     found.append(_ranges(sums, at, np.zeros_like(at), np.full_like(at, length - short), length))
             yield _table(keys, found)
 
-    return docs.mapInPandas(run, _RANGES.format(key=docs.schema["key"].dataType.simpleString()))
+    return in_small_batches(docs).mapInPandas(run, _RANGES.format(key=docs.schema["key"].dataType.simpleString()))
 
 
 def _split_ranges(docs: DataFrame, unsettled: DataFrame, width: int, length: int) -> DataFrame:
@@ -107,7 +107,7 @@ def _split_ranges(docs: DataFrame, unsettled: DataFrame, width: int, length: int
             yield _table(batch["key"].tolist(), found)
 
     by_text = saved(unsettled.groupBy("key").agg(F.collect_list(F.struct("at", "low", "high")).alias("ranges")), "unsettled")
-    return (docs.join(by_text.hint("shuffle_hash"), "key")
+    return (in_small_batches(docs).join(by_text.hint("shuffle_hash"), "key")
             .mapInPandas(run, _RANGES.format(key=docs.schema["key"].dataType.simpleString())))
 
 
@@ -172,7 +172,7 @@ def remove_repeats(docs: DataFrame, key: str, text: str, length: int = LENGTH) -
 
     rows = dealt_by(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), "key", "texts")
     spans = saved(repeated_spans(rows, length), "spans")
-    return (rows.join(spans.hint("shuffle_hash"), "key", "left")
+    return (in_small_batches(rows).join(spans.hint("shuffle_hash"), "key", "left")
             .mapInPandas(run, f"key {kind}, removed array<struct<start: long, end: long>>, kept binary")
             .withColumnRenamed("key", key))
 

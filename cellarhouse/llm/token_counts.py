@@ -19,6 +19,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellarhouse.llm.common import in_small_batches
+
 STRETCH = 512  # least characters per stretch, the last one aside
 CONTEXT = 2  # characters on either side of an edit that may move a cut
 # How the byte-level vocabularies split text before merging.
@@ -99,7 +101,7 @@ def count_tokens(docs: DataFrame, text: str, tokenizer: str) -> DataFrame:
         trees = [CountTree.of(t or "", load_tokenizer(tokenizer)) for t in texts]
         return pd.DataFrame({"chars": [t.chars for t in trees], "tokens": [t.tokens for t in trees]})
 
-    return docs.withColumn("tree", build(F.col(text)))
+    return in_small_batches(docs).withColumn("tree", build(F.col(text)))
 
 
 def apply_edits(counted: DataFrame, key: str, text: str, edits: str, tokenizer: str) -> DataFrame:
@@ -124,5 +126,5 @@ def apply_edits(counted: DataFrame, key: str, text: str, edits: str, tokenizer:
 
     kind = counted.schema[key].dataType.simpleString()
     rows = counted.select(F.col(key).alias("_key"), F.col(text).alias("_text"), "tree", F.col(edits).alias("_edits"))
-    return (rows.mapInPandas(run, f"key {kind}, text string, tree struct<chars: array<int>, tokens: array<int>>, encoded long")
+    return (in_small_batches(rows).mapInPandas(run, f"key {kind}, text string, tree struct<chars: array<int>, tokens: array<int>>, encoded long")
             .withColumnsRenamed({"key": key, "text": text}))
