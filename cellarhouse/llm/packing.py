@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarhouse.llm.common import documents, saved
+from cellarhouse.llm.common import documents, in_small_batches, saved
 from cellarhouse.llm.words import encoder
 
 WINDOW = 4096
@@ -24,6 +24,8 @@ END_ID = 2
 # Pieces packed together: enough that the last half-empty windows don't count,
 # few enough for one task's memory.
 PIECES_PER_GROUP = 50_000
+# The same where a group also holds its token ids: text bytes.
+BYTES_PER_GROUP = 4 * 1024 * 1024
 
 
 def cut_documents(docs: DataFrame, key: str, text: str, tokenizer: str,
@@ -45,7 +47,7 @@ def cut_documents(docs: DataFrame, key: str, text: str, tokenizer: str,
             yield pd.DataFrame(rows, columns=["key", "start", "length", "doc_tokens", "ids"])
 
     key_type = docs.schema[key].dataType.simpleString()
-    return (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    return (in_small_batches(docs.select(F.col(key).alias("key"), F.col(text).alias("text")))
             .mapInPandas(cut, f"key {key_type}, start long, length long, doc_tokens long, ids binary")
             .withColumnRenamed("key", key))
 
@@ -122,14 +124,32 @@ def pack(pieces: DataFrame, key: str, window: int = WINDOW) -> DataFrame:
     return dealt.groupBy("_group").applyInPandas(fill, schema)
 
 
-def sequences(pieces: DataFrame, packed: DataFrame, key: str) -> DataFrame:
-    """The filled windows: ``sequence_id``, ``ids`` (little-endian unsigned 32-bit,
-    not padded) and ``parts``, the documents in them with offset and length."""
-    part = F.struct("offset", "length", key, "start")
-    joined = pieces.select(key, "start", "ids").join(packed, [key, "start"])
-    filled = joined.groupBy("sequence_id").agg(F.array_sort(F.collect_list(F.struct(part.alias("part"), "ids"))).alias("all"))
-    ids = F.aggregate("all", F.lit(b""), lambda out, piece: F.concat(out, piece["ids"]))
-    return filled.select("sequence_id", ids.alias("ids"), F.col("all.part").alias("parts"))
+def sequences(docs: DataFrame, key: str, text: str, tokenizer: str,
+              window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
+    """All documents as filled windows: ``sequence_id``, ``ids`` (little-endian
+    unsigned 32-bit, not padded) and ``parts``, the documents in them with offset
+    and length. A null text is empty.
+
+    Pieces are dealt to groups as in ``pack``, small enough that a group's ids fit
+    in one task. So they are shuffled once, and packed and joined in one step.
+    """
+    groups = -(-(docs.agg(F.sum(F.octet_length(text))).first()[0] or 0) // BYTES_PER_GROUP) or 1
+
+    def fill(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values(["length", key, "start"], ascending=[False, True, True], ignore_index=True)
+        names, offsets = best_fit(group["length"].tolist(), window)
+        windows: list[tuple[list, list]] = [([], []) for _ in range(max(names) + 1)]
+        for name, offset, length, row_key, start, ids in zip(names, offsets, *(group[c] for c in ("length", key, "start", "ids")), strict=True):
+            windows[name][0].append(ids)
+            windows[name][1].append({"offset": offset, "length": length, key: row_key, "start": start})
+        first = int(group["_group"][0]) << 32
+        return pd.DataFrame({"sequence_id": np.arange(len(windows)) + first, "ids": [b"".join(ids) for ids, _ in windows],
+                             "parts": [parts for _, parts in windows]})
+
+    pieces = cut_documents(docs, key, text, tokenizer, window, end_id).drop("doc_tokens")
+    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(key, "start"), F.lit(groups)))
+    part = f"offset: long, length: long, `{key}`: {docs.schema[key].dataType.simpleString()}, start: long"
+    return dealt.groupBy("_group").applyInPandas(fill, f"sequence_id long, ids binary, parts array<struct<{part}>>")
 
 
 def packed_documents(spark: SparkSession, source_dir: str, tokenizer: str | None = None) -> DataFrame:

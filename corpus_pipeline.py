@@ -49,8 +49,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Training sequences of at most 4096 token ids, with their documents."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = saved(packing.cut_documents(docs, "doc_id", "text", tokenizer), "pieces")
-    return packing.sequences(pieces, packing.pack(pieces.drop("ids"), "doc_id"), "doc_id")
+    return packing.sequences(docs, "doc_id", "text", tokenizer)
 
 
 STAGES = [

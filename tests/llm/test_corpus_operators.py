@@ -90,9 +90,8 @@ def test_encoder_equals_the_library(texts):
 
 def test_packing_places_every_token_once(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = packing.cut_documents(docs, "doc_id", "text", path, window=256).cache()
-    packed = packing.pack(pieces.drop("ids"), "doc_id", window=256)
-    filled = packing.sequences(pieces, packed, "doc_id").collect()
+    filled = packing.sequences(docs, "doc_id", "text", path, window=256).collect()
+    assert len({row.sequence_id for row in filled}) == len(filled)
     found = defaultdict(dict)
     for row in filled:
         assert len(row.ids) <= 4 * 256
@@ -104,6 +103,16 @@ def test_packing_places_every_token_once(docs, texts):
         assert b"".join(v for _, v in sorted(found[key].items())) == encoder(path)(text or "") + (2).to_bytes(4, "little")
 
 
+def test_packed_pieces_fill_windows_without_gaps(docs, empty):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.cut_documents(docs, "doc_id", "text", path, window=256).drop("ids").cache()
+    packed = packing.pack(pieces, "doc_id", window=256).toPandas()
+    assert len(packed) == pieces.count()
+    for _, window in packed.sort_values("offset").groupby("sequence_id"):
+        assert window["offset"].tolist() == [0, *window["length"].cumsum()[:-1]] and window["length"].sum() <= 256
+    assert packing.sequences(empty, "doc_id", "text", path).count() == 0
+
+
 def test_best_fit_takes_the_tightest_window():
     rng = random.Random(1)
     lengths, open_ = sorted((rng.randrange(1, 101) for _ in range(500)), reverse=True), []
