@@ -37,8 +37,6 @@ def _norm(v):
         return None
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime()
-    if isinstance(v, decimal.Decimal):
-        return float(v)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return v.item()
@@ -48,7 +46,8 @@ def _norm(v):
 
 
 def _rows(records: list[tuple]) -> list[tuple]:
-    return sorted(records, key=lambda r: tuple((x is None, str(x)) for x in r))
+    as_text = lambda x: str(float(x)) if isinstance(x, decimal.Decimal) else str(x)
+    return sorted(records, key=lambda r: tuple((x is None, as_text(x)) for x in r))
 
 
 def spark_rows(df) -> list[tuple]:
@@ -64,6 +63,10 @@ def duck_rows(con, sql: str) -> tuple[list[str], list[tuple]]:
 def _close(a, b, tol: float) -> bool:
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, decimal.Decimal) and isinstance(b, decimal.Decimal):
+        # Sums are exact; means have six places, and the last one may be rounded differently.
+        means = min(a.as_tuple().exponent, b.as_tuple().exponent) <= -6
+        return abs(a - b) <= (decimal.Decimal("0.000001") if means else 0)
     if isinstance(a, float) or isinstance(b, float):
         try:
             return abs(float(a) - float(b)) <= tol * max(1.0, abs(float(b)))
@@ -75,7 +78,7 @@ def _close(a, b, tol: float) -> bool:
 
 
 def assert_same(df, con, sql: str, tol: float = 1e-6) -> None:
-    """Same columns, row count and values (order-insensitive, float tolerance)."""
+    """Same columns, row count and values in any order; decimals exactly, floats within ``tol``."""
     cols, expected = duck_rows(con, sql)
     assert list(df.columns) == cols, f"columns differ: {df.columns} vs {cols}"
     got = spark_rows(df)
