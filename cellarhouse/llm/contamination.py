@@ -4,12 +4,13 @@ Texts are brought to templates: numbers, names and units become typed slots
 that remember their value. Windows of template words are joined by hash with
 those of the benchmark. A document holds a question if it has most of the
 question's windows and fills the slots consistently: one value in the question
-always corresponds to one value in the document.
+always corresponds to one value in the document. This is judged per occurrence,
+as a document can hold a question several times with different values.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellarhouse.llm.common import documents, join_small, saved
@@ -18,6 +19,7 @@ from cellarhouse.session import join_path
 WINDOW = 8  # template words
 LEAST_SHARE = 0.5  # of a question's windows
 LEAST_CONSISTENT = 0.8  # of the question's slot values
+SHIFT = 8  # words by which parts of an occurrence may be moved, at most; half of it for certain
 UNITS = ["mm", "cm", "m", "km", "inch", "inches", "feet", "foot", "mile", "miles", "mg", "g", "kg", "lb", "pounds", "tons",
          "ml", "l", "liters", "litres", "gallons", "seconds", "minutes", "hours", "days", "weeks", "months", "years",
          "mph", "dollars", "euros", "cents", "percent", "degrees", "watts", "volts"]
@@ -47,6 +49,43 @@ def _windows(rows: DataFrame, with_slots: bool) -> DataFrame:
     return rows.select("key", F.posexplode_outer(F.transform(starts, each)).alias("at", "run")).select("key", "at", "run.*").dropna(subset="window")
 
 
+def _occurrences(hits: DataFrame) -> DataFrame:
+    """``hits`` by the ``place`` of the occurrence they may belong to: those at
+    one exact offset, those at nearly one offset (words may be missing or added),
+    and all of the document (for a question that was taken apart).
+
+    In a place each window of the question counts once. If its template repeats,
+    the match in the longest unbroken run is the one that belongs there.
+    """
+    line = Window.partitionBy("key", "item", "offset")
+    runs = (hits.withColumn("offset", F.col("at") - F.col("item_at"))
+            .withColumn("run", F.col("item_at") - F.row_number().over(line.orderBy("item_at")))
+            .withColumn("length", F.count("*").over(Window.partitionBy("key", "item", "offset", "run"))))
+    near = lambda moved: F.floor((F.col("offset") + moved) / SHIFT)
+    places = [F.struct(F.lit(kind).alias("kind"), at.cast("long").alias("at"))
+              for kind, at in enumerate([F.col("offset"), near(0), near(SHIFT // 2), F.lit(0)])]
+    return (runs.withColumn("place", F.explode(F.array(*places)))
+            .groupBy("key", "item", "windows", "place", "item_at")
+            .agg(F.max(F.struct("length", "offset", "item_slots", "slots")).alias("hit"))
+            .select("key", "item", "windows", "place", "hit.item_slots", "hit.slots"))
+
+
+def _consistent(hits: DataFrame) -> DataFrame:
+    """``key, item, same_values`` if any one occurrence has enough of the
+    question's windows and fills its slots consistently."""
+    whole = (_occurrences(hits).withColumn("held", F.count("*").over(Window.partitionBy("key", "item", "place")))
+             .filter(F.col("held") >= F.col("windows") * LEAST_SHARE))
+    # The outer form keeps questions without a slot.
+    slots = whole.select("key", "item", "place", F.explode_outer(F.arrays_zip("item_slots", "slots")).alias("slot")).select("key", "item", "place", "slot.*")
+    return (slots.groupBy("key", "item", "place", "item_slots")
+            .agg(F.count_distinct("slots").alias("values"), F.min(F.col("slots") == F.col("item_slots")).alias("same"))
+            .groupBy("key", "item", "place")
+            .agg(F.avg(F.when(F.col("item_slots").isNotNull(), (F.col("values") == 1).cast("int"))).alias("consistent"),
+                 F.coalesce(F.min("same"), F.lit(True)).alias("same"))
+            .filter(F.coalesce("consistent", F.lit(1.0)) >= LEAST_CONSISTENT)
+            .groupBy("key", "item").agg(F.max("same").alias("same_values")))
+
+
 def find_questions(docs: DataFrame, key: str, text: str, benchmark: DataFrame, item: str, item_text: str) -> DataFrame:
     """One row per document and benchmark item that it holds: ``key, item,
     share`` of the item's windows found, ``same_values`` (false if the question
@@ -67,14 +106,9 @@ def find_questions(docs: DataFrame, key: str, text: str, benchmark: DataFrame, i
     suspects = saved(likely.select("key").distinct(), "suspects")
     again = join_small(docs.withColumn("key", F.col(key)).select("key", F.col(text).alias("text")), suspects, ["key"])
     filled = join_small(_windows(words(again, "key", "text"), True), asked, ["window"], row_bytes=256)
-    slots = (filled.select("key", "item", F.explode(F.arrays_zip("item_slots", "slots")).alias("slot"))
-             .select("key", "item", "slot.*").distinct()
-             .groupBy("key", "item", "item_slots").agg(F.count("*").alias("values"), F.max(F.col("slots") == F.col("item_slots")).alias("same"))
-             .groupBy("key", "item").agg(F.avg((F.col("values") == 1).cast("int")).alias("consistent"), F.min("same").alias("same_values")))
-    return (likely.join(slots, ["key", "item"], "left")
-            .filter(F.coalesce("consistent", F.lit(1.0)) >= LEAST_CONSISTENT)
-            .select(F.col("key").alias(key), F.col("item").alias(item), (F.col("found") / F.col("windows")).alias("share"),
-                    F.coalesce("same_values", F.lit(True)).alias("same_values")))
+    held = _consistent(join_small(filled, likely, ["key", "item"]))
+    return (likely.join(held, ["key", "item"])
+            .select(F.col("key").alias(key), F.col("item").alias(item), (F.col("found") / F.col("windows")).alias("share"), "same_values"))
 
 
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -196,6 +196,23 @@ def test_reparameterised_questions_are_found(spark, empty):
     assert contamination.find_questions(empty, "doc_id", "text", benchmark, "item_id", "text").count() == 0
 
 
+def leaked(spark, question: str, *texts: str) -> dict[int, bool]:
+    """The positions of the texts that hold the question, and whether with its values."""
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r.doc_id: r.same_values for r in contamination.find_questions(rows, "doc_id", "text", benchmark, "item_id", "text").collect()}
+
+
+def test_each_occurrence_of_a_question_is_judged_alone(spark):
+    question = "A farmer named Alice sells 12 boxes of apples for 3 dollars each and then buys 5 kg of seed from Bob."
+    one = question.replace("Alice", "Maria").replace("12", "14").replace("3", "9").replace("5", "6").replace("Bob", "Ivan")
+    two = question.replace("Alice", "Mary Ann").replace("12", "70").replace("3", "8").replace("5", "2").replace("Bob", "Tom")
+    mixed = question.replace("Alice", "Maria")
+    assert leaked(spark, question, f"{question} {one}", f"{one} Some words between them. {two}", f"{two} {mixed}", two) == {0: True, 1: False, 2: False, 3: False}
+    numbers = "Find the mean of 3, 5, 7, 9, 11, 13, 15, 17, 19, 21."
+    assert leaked(spark, numbers, f"Some text. {numbers}", numbers.replace("3, 5", "4, 6"), "Nothing of the kind.") == {0: True, 1: False}
+
+
 def test_licenses_match_in_canonical_form(spark):
     whole = "Copyright (c) 2020 Somebody\n\n" + licenses.KNOWN_TEXTS[-1][1].upper().replace(",", " ,")
     rows = [(1, whole), (2, "Intro\nreleased under the M.I.T. licence\n"), (3, "Intro\n** Released under the MIT Licence **\nmore"), (4, None), (5, "")]
