@@ -26,10 +26,15 @@ UNITS = ["mm", "cm", "m", "km", "inch", "inches", "feet", "foot", "mile", "miles
 
 
 def template_words(text: Column) -> Column:
-    """The words of a text without case and punctuation. A number, a capitalised
-    word inside a sentence and a unit after a number are ``#kind=value``."""
+    """The words of a text without case and punctuation. A number, a unit after
+    a number and a name are ``#kind=value``.
+
+    Every capitalised word counts as a name, and so does every first word of a
+    sentence: whether it is one can't be told there, and the same word must
+    become the same slot whatever else a text says.
+    """
     plain = F.translate(text, "#=", "  ")
-    plain = F.regexp_replace(plain, r"(?<=[\p{Ll}\p{N},;:]\s)(\p{Lu}\p{Ll}+)", " #name=$1")
+    plain = F.regexp_replace(plain, r"(?<![\p{L}\p{N}])(\p{Lu}\p{Ll}+|(?<=[.?!:]\s{1,2})\p{Ll}{2,})", " #name=$1")
     plain = F.regexp_replace(F.lower(plain), r"(?<=\d)[.,](?=\d)", "_")
     plain = F.regexp_replace(plain, r"(?<![\p{L}\d_])(\d[\d_]*)(?![\p{L}\d_])", " #number=$1 ")
     plain = F.regexp_replace(plain, rf"(#number=\S+\s+)({'|'.join(UNITS)})\b", "$1#unit=$2")

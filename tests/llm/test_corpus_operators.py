@@ -213,6 +213,15 @@ def test_each_occurrence_of_a_question_is_judged_alone(spark):
     assert leaked(spark, numbers, f"Some text. {numbers}", numbers.replace("3, 5", "4, 6"), "Nothing of the kind.") == {0: True, 1: False}
 
 
+def test_names_that_start_a_sentence_are_slots(spark):
+    question = "Maria has 12 boxes of apples. Maria sells 5 boxes to Bob. Maria then buys 3 more. How many boxes does Maria have now?"
+    only_first = "Maria has 12 boxes of apples. Maria sells 5 of them. Maria then buys 3 more. How many boxes are there now?"
+    for asked in (question, only_first):
+        other = asked.replace("Maria", "Anna").replace("12", "30")
+        assert leaked(spark, asked, f"Some text. {other}", asked, f"In The Hague, Maria And How: {asked}", "Maria has no apples.") == {0: False, 1: True, 2: True}
+    assert leaked(spark, "Find the mean of the given list. Then find the mode of it.", "we find the mean of the given list. then find the mode of it.") == {0: True}
+
+
 def test_licenses_match_in_canonical_form(spark):
     whole = "Copyright (c) 2020 Somebody\n\n" + licenses.KNOWN_TEXTS[-1][1].upper().replace(",", " ,")
     rows = [(1, whole), (2, "Intro\nreleased under the M.I.T. licence\n"), (3, "Intro\n** Released under the MIT Licence **\nmore"), (4, None), (5, "")]
