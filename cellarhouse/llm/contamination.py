@@ -41,17 +41,50 @@ def template_words(text: Column) -> Column:
     return F.split(F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}#=_]+", " ")), " ")
 
 
-def _windows(rows: DataFrame, with_slots: bool) -> DataFrame:
-    """``key, at, window`` for each run of template words in ``words``, and the
-    values of its slots if asked for. Shorter texts have no window."""
+def _windows(rows: DataFrame, lengths: list[int | Column], with_slots: bool) -> DataFrame:
+    """``key, at, window`` for each run of template words in ``words`` that has
+    one of the ``lengths``, and its length and the values of its slots if asked for."""
     template = F.transform("words", lambda w: F.when(w.startswith("#"), F.substring_index(w, "=", 1)).otherwise(w))
     rows = rows.withColumn("template", template)
-    run = lambda i: F.xxhash64(F.slice("template", i + 1, WINDOW))
-    values = lambda i: F.filter(F.slice("words", i + 1, WINDOW), lambda w: w.startswith("#"))
-    each = lambda i: F.struct(run(i).alias("window"), values(i).alias("slots")) if with_slots else F.struct(run(i).alias("window"))
-    starts = F.when(F.size("template") >= WINDOW, F.sequence(F.lit(0), F.size("template") - WINDOW))
+
+    def runs(length: Column) -> Column:
+        def each(i: Column) -> Column:
+            fields = [i.alias("at"), F.xxhash64(F.slice("template", i + 1, length)).alias("window")]
+            if with_slots:
+                fields += [length.alias("length"), F.filter(F.slice("words", i + 1, length), lambda w: w.startswith("#")).alias("slots")]
+            return F.struct(*fields)
+
+        starts = F.when(F.size("template") >= length, F.sequence(F.lit(0), F.size("template") - length))
+        return F.coalesce(F.transform(starts, each), F.array().cast(_runs_type(with_slots)))
+
     # The outer form, as for the plain one Spark also filters on the array, which makes it twice.
-    return rows.select("key", F.posexplode_outer(F.transform(starts, each)).alias("at", "run")).select("key", "at", "run.*").dropna(subset="window")
+    found = F.concat(*[runs(n if isinstance(n, Column) else F.lit(n)) for n in lengths])
+    return rows.select("key", F.explode_outer(found).alias("run")).select("key", "run.*").dropna(subset="window")
+
+
+def _runs_type(with_slots: bool) -> str:
+    return f"array<struct<at: int, window: bigint{', length: int, slots: array<string>' if with_slots else ''}>>"
+
+
+def _questions(items: DataFrame) -> DataFrame:
+    """``item, item_at, window, length, item_slots, exact`` of the benchmark's
+    ``key, words``. An item shorter than a window is one window of its own length.
+
+    Slots alone would match any list of numbers or names. Such windows count only
+    for an item that has no others. That item is ``exact``, as is a short one: too
+    few words are left to tell a question with other values from a common phrase.
+    """
+    items = items.filter(F.col("words")[0] != "")
+    length = F.least(F.size("words"), F.lit(WINDOW))
+    telling = (F.col("length") == WINDOW) & (F.size("slots") < WINDOW)
+    rows = (_windows(items, [length], True).withColumn("telling", telling)
+            .withColumn("exact", ~F.max("telling").over(Window.partitionBy("key")))
+            .filter(F.col("telling") | F.col("exact")).drop("telling"))
+    # The first word is a slot only if a text has it capitalised or after a full stop.
+    plain = items.withColumn("words", F.transform("words", lambda w, i: F.when(i == 0, F.replace(w, F.lit("#name="), F.lit(""))).otherwise(w)))
+    first = _windows(plain, [length], True).filter("at = 0").join(rows.filter("at = 0").select("key", "exact"), "key")
+    return (rows.unionByName(first).dropDuplicates(["key", "at", "window"])
+            .withColumnsRenamed({"key": "item", "at": "item_at", "slots": "item_slots"}))
 
 
 def _occurrences(hits: DataFrame) -> DataFrame:
@@ -70,9 +103,9 @@ def _occurrences(hits: DataFrame) -> DataFrame:
     places = [F.struct(F.lit(kind).alias("kind"), at.cast("long").alias("at"))
               for kind, at in enumerate([F.col("offset"), near(0), near(SHIFT // 2), F.lit(0)])]
     return (runs.withColumn("place", F.explode(F.array(*places)))
-            .groupBy("key", "item", "windows", "place", "item_at")
+            .groupBy("key", "item", "windows", "exact", "place", "item_at")
             .agg(F.max(F.struct("length", "offset", "item_slots", "slots")).alias("hit"))
-            .select("key", "item", "windows", "place", "hit.item_slots", "hit.slots"))
+            .select("key", "item", "windows", "exact", "place", "hit.item_slots", "hit.slots"))
 
 
 def _consistent(hits: DataFrame) -> DataFrame:
@@ -81,13 +114,14 @@ def _consistent(hits: DataFrame) -> DataFrame:
     whole = (_occurrences(hits).withColumn("held", F.count("*").over(Window.partitionBy("key", "item", "place")))
              .filter(F.col("held") >= F.col("windows") * LEAST_SHARE))
     # The outer form keeps questions without a slot.
-    slots = whole.select("key", "item", "place", F.explode_outer(F.arrays_zip("item_slots", "slots")).alias("slot")).select("key", "item", "place", "slot.*")
-    return (slots.groupBy("key", "item", "place", "item_slots")
+    slots = (whole.select("key", "item", "exact", "place", F.explode_outer(F.arrays_zip("item_slots", "slots")).alias("slot"))
+             .select("key", "item", "exact", "place", "slot.*"))
+    return (slots.groupBy("key", "item", "exact", "place", "item_slots")
             .agg(F.count_distinct("slots").alias("values"), F.min(F.col("slots") == F.col("item_slots")).alias("same"))
-            .groupBy("key", "item", "place")
+            .groupBy("key", "item", "exact", "place")
             .agg(F.avg(F.when(F.col("item_slots").isNotNull(), (F.col("values") == 1).cast("int"))).alias("consistent"),
                  F.coalesce(F.min("same"), F.lit(True)).alias("same"))
-            .filter(F.coalesce("consistent", F.lit(1.0)) >= LEAST_CONSISTENT)
+            .filter((F.coalesce("consistent", F.lit(1.0)) >= LEAST_CONSISTENT) & (F.col("same") | ~F.col("exact")))
             .groupBy("key", "item").agg(F.max("same").alias("same_values")))
 
 
@@ -96,21 +130,22 @@ def find_questions(docs: DataFrame, key: str, text: str, benchmark: DataFrame, i
     share`` of the item's windows found, ``same_values`` (false if the question
     was re-parameterised).
 
-    Items and documents with fewer than eight words have no window and no
-    match, as have null texts. ``key`` and ``item`` should be unique.
+    Items with fewer than eight words are found with their own values only, and
+    wherever these words follow each other. Null texts and those without a word
+    have no match. ``key`` and ``item`` should be unique.
     """
     words = lambda df, name, content: df.select(F.col(name).alias("key"), template_words(F.col(content)).alias("words"))
-    asked = saved(_windows(words(benchmark, item, item_text), True).withColumnRenamed("key", "item")
-                  .withColumnRenamed("at", "item_at").withColumnRenamed("slots", "item_slots"), "questions")
-    total = saved(asked.groupBy("item").agg(F.count("*").alias("windows")), "question_sizes")
+    asked = saved(_questions(words(benchmark, item, item_text)), "questions")
+    lengths = sorted(row.length for row in asked.select("length").distinct().collect()) or [WINDOW]
+    total = saved(asked.groupBy("item").agg(F.count_distinct("item_at").alias("windows")), "question_sizes")
     enough = lambda hits: join_small(hits.groupBy("key", "item").agg(F.count("*").alias("found")), total, ["item"]).filter(
         F.col("found") >= F.col("windows") * LEAST_SHARE)
 
-    met = join_small(_windows(words(docs, key, text), False), asked.select("window", "item", "item_at"), ["window"])
+    met = join_small(_windows(words(docs, key, text), lengths, False), asked.select("window", "item", "item_at"), ["window"])
     likely = saved(enough(met.select("key", "item", "item_at").distinct()), "likely")
     suspects = saved(likely.select("key").distinct(), "suspects")
     again = join_small(docs.withColumn("key", F.col(key)).select("key", F.col(text).alias("text")), suspects, ["key"])
-    filled = join_small(_windows(words(again, "key", "text"), True), asked, ["window"], row_bytes=256)
+    filled = join_small(_windows(words(again, "key", "text"), lengths, True).drop("length"), asked, ["window"], row_bytes=256)
     held = _consistent(join_small(filled, likely, ["key", "item"]))
     return (likely.join(held, ["key", "item"])
             .select(F.col("key").alias(key), F.col("item").alias(item), (F.col("found") / F.col("windows")).alias("share"), "same_values"))

@@ -222,6 +222,14 @@ def test_names_that_start_a_sentence_are_slots(spark):
     assert leaked(spark, "Find the mean of the given list. Then find the mode of it.", "we find the mean of the given list. then find the mode of it.") == {0: True}
 
 
+def test_short_questions_are_found(spark):
+    question = "What is the capital of Australia?"
+    assert leaked(spark, question, f"Some text. {question} Canberra.", question, "I asked what is the capital of Australia", "Paris is the capital of France", "Australia", "") == {0: True, 1: True, 2: True}
+    assert leaked(spark, "", "", "word", " ") == {}
+    table = " ".join(str(n) for n in range(100, 160))
+    assert leaked(spark, "Add 3, 5, 7, 9, 11, 13, 15, 17, 19, 21, 23, 25, 27, 29, 31, 33.", table) == {}
+
+
 def test_licenses_match_in_canonical_form(spark):
     whole = "Copyright (c) 2020 Somebody\n\n" + licenses.KNOWN_TEXTS[-1][1].upper().replace(",", " ,")
     rows = [(1, whole), (2, "Intro\nreleased under the M.I.T. licence\n"), (3, "Intro\n** Released under the MIT Licence **\nmore"), (4, None), (5, "")]
