@@ -16,6 +16,7 @@ with each other; so a large group of near copies doesn't yield all its pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from hashlib import blake2b
 
 import numpy as np
@@ -29,9 +30,8 @@ from cellarhouse.llm.rolling import mix, prefix, slices
 
 WORDS = 5
 PERCENT = 85  # least Jaccard similarity of linked documents
-# 22 bands of 5 registers: a pair at 85 % similarity is missed once in 400,000.
-BANDS, BAND_ROWS = 22, 5
-REGISTERS = BANDS * BAND_ROWS
+BAND_ROWS = 5  # registers in a band
+MISSED = 1 / 400_000  # share of the pairs at exactly the limit that agree in no band
 SCALE_BASE, SCALE_RATE, SCALE_TOP = 1.001, 20.0, (1 << 16) - 1
 # Band values with more different sets than this are compared by way of a typical one.
 SMALL_BUCKET = 12
@@ -39,10 +39,20 @@ SMALL_BUCKET = 12
 # to reach the limit than to be what the sketches suggest: six standard errors.
 UNLIKELY = 18.0
 
-_DRAWS = np.random.default_rng(6).integers(0, 1 << 63, (2, REGISTERS), np.uint64) * np.uint64(2) + np.uint64(1)
 _WORD_SHIFTS = np.random.default_rng(7).integers(0, 1 << 63, WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def bands_for(percent: int) -> int:
+    """How many bands a similarity limit needs: 22 at 85 %, 33 at 80 %."""
+    return max(1, int(np.ceil(np.log(MISSED) / np.log1p(-min(percent / 100, 0.999) ** BAND_ROWS))))
+
+
+@cache
+def _draws(size: int) -> np.ndarray:
+    """The factors and summands of as many hash functions."""
+    return np.random.default_rng(6).integers(0, 1 << 63, (2, size), np.uint64) * np.uint64(2) + np.uint64(1)
+
+
 def shingles(text: str) -> np.ndarray:
     """Sorted distinct hashes of all runs of five words; of a shorter text, one
     hash of all its words. Words lie between ASCII white space; A-Z count as a-z."""
@@ -57,19 +67,19 @@ def shingles(text: str) -> np.ndarray:
     return np.unique(mix(joined))
 
 
-def registers(items: np.ndarray) -> np.ndarray:
-    """The SetSketch of a non-empty set of hashes."""
-    least = np.full(REGISTERS, np.iinfo(np.uint64).max)
+def registers(items: np.ndarray, size: int) -> np.ndarray:
+    """The SetSketch of a non-empty set of hashes, with ``size`` registers."""
+    draws, least = _draws(size), np.full(size, np.iinfo(np.uint64).max)
     for at in range(0, len(items), 1024):
-        np.minimum(least, (items[at:at + 1024, None] * _DRAWS[0] + _DRAWS[1]).min(axis=0), out=least)
+        np.minimum(least, (items[at:at + 1024, None] * draws[0] + draws[1]).min(axis=0), out=least)
     waits = -np.log1p(-(least.astype(np.float64) + 1) / 2.0**64.0000001) / SCALE_RATE
     return np.clip(np.floor(1 - np.log(waits) / np.log(SCALE_BASE)) + SCALE_TOP // 2, 0, SCALE_TOP).astype(np.uint16)
 
 
 def band_values(sketch: np.ndarray) -> np.ndarray:
     """One hash per band of registers."""
-    rows = sketch.reshape(BANDS, BAND_ROWS).astype(np.uint64)
-    return mix((rows * _WORD_SHIFTS[:BAND_ROWS]).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+    rows = sketch.reshape(-1, BAND_ROWS).astype(np.uint64)
+    return mix((rows * _WORD_SHIFTS[:BAND_ROWS]).sum(axis=1, dtype=np.uint64) + np.arange(len(rows), dtype=np.uint64)).view(np.int64)
 
 
 def _can_be_similar(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, limit: float) -> np.ndarray:
@@ -80,20 +90,22 @@ def _can_be_similar(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarr
     similar = np.concatenate([np.linspace(0, limit, 60, endpoint=False), np.linspace(limit, 1, 16)])
     chance = lambda x: -np.log1p(-np.clip(x, 1e-9, 1) * (SCALE_BASE - 1) / SCALE_BASE) / np.log(SCALE_BASE)
     up, down = chance(share - (1 - share) * similar), chance(1 - share - share * similar)
-    fit = more * np.log(up) + less * np.log(down) + (REGISTERS - more - less) * np.log(np.clip(1 - up - down, 1e-9, 1))
+    fit = more * np.log(up) + less * np.log(down) + (a.shape[1] - more - less) * np.log(np.clip(1 - up - down, 1e-9, 1))
     return fit[:, 60:].max(axis=1) >= fit.max(axis=1) - UNLIKELY
 
 
-def sketch_documents(docs: DataFrame, key: str, text: str) -> DataFrame:
+def sketch_documents(docs: DataFrame, key: str, text: str, percent: int = PERCENT) -> DataFrame:
     """``key, n_shingles, same`` (digest of the set), ``sketch`` and ``bands``;
     the last three are null for a text that is null or has no word."""
+    size = bands_for(percent) * BAND_ROWS
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for row_key, row_text in zip(batch["key"], batch["text"], strict=True):
                 items = shingles(row_text or "")
                 if len(items):
-                    own = registers(items)
+                    own = registers(items, size)
                     rows.append((row_key, len(items), blake2b(items.tobytes(), digest_size=16).digest(), own.tobytes(), band_values(own)))
                 else:
                     rows.append((row_key, 0, None, None, None))
@@ -125,9 +137,11 @@ def _in_common(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """The pairs that the joint likelihood of their sketches doesn't rule out."""
+    size = bands_for(percent) * BAND_ROWS
+
     @F.pandas_udf("boolean")
     def likely(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.Series:
-        as_rows = lambda s: np.frombuffer(b"".join(s), np.uint16).reshape(-1, REGISTERS)
+        as_rows = lambda s: np.frombuffer(b"".join(s), np.uint16).reshape(-1, size)
         return pd.Series(_can_be_similar(as_rows(a), as_rows(b), n_a.to_numpy(), n_b.to_numpy(), percent / 100))
 
     for s in "ab":
@@ -172,10 +186,10 @@ def near_duplicates(docs: DataFrame, key: str, text: str, percent: int = PERCENT
     similarity of at least ``percent``.
 
     Documents without a word are linked with nothing. ``key`` should be unique;
-    rows that repeat a key and text get the same result. Bands are laid out for
-    80 % and more; at lower limits they miss more pairs.
+    rows that repeat a key and text get the same result. The lower the limit,
+    the more bands there are and the larger are the sketches.
     """
-    sketches = saved(sketch_documents(docs, key, text), "sketches")
+    sketches = saved(sketch_documents(docs, key, text, percent), "sketches")
     folded = saved(sketches.filter("same is not null").groupBy("same").agg(F.min("key").alias("first"), F.count("*").alias("n"))
                    .filter("n > 1").drop("n"), "folded")
     members = join_small(sketches, folded, ["same"], "left").withColumn("first", F.coalesce("first", "key"))

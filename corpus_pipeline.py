@@ -17,6 +17,8 @@ from cellarhouse.llm import contamination, language, near_duplicates, packing, s
 from cellarhouse.llm.common import documents, join_small, saved
 from cellarhouse.session import join_path
 
+SIMILAR_PERCENT = 80  # least similarity of documents of which only one is kept
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Label each document with its language; drop those without a letter and
@@ -28,7 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each near-duplicate group."""
-    groups = near_duplicates.near_duplicates(docs, "doc_id", "text")
+    groups = near_duplicates.near_duplicates(docs, "doc_id", "text", SIMILAR_PERCENT)
     kept = saved(groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id"), "kept")
     return join_small(docs, kept, ["doc_id"]).select(*docs.columns)
 

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from cellarhouse.llm import contamination, fingerprints, language, licenses, near_duplicates, packing, repeats, secrets, sharding, token_counts
 from cellarhouse.llm.components import components
 from cellarhouse.llm.words import encoder
@@ -169,6 +170,14 @@ def test_near_duplicates_equal_brute_force(docs, texts, empty):
     assert near_duplicates.near_duplicates(empty, "doc_id", "text").count() == 0
 
 
+def test_corpus_keeps_one_of_documents_that_are_80_percent_alike(spark, scratch):
+    words = [f"w{i}" for i in range(200)]
+    changed = [w if i not in (30, 70, 110, 150) else f"new{i}" for i, w in enumerate(words)]  # 176 of 216 shingles in common
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, scratch).collect()] == [1]
+    assert near_duplicates.bands_for(85) == 22 and near_duplicates.bands_for(80) == 33
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(7, 7), (50, 60), (60, 50)], "a long, b long")
     assert {r.node: r.component for r in components(links).collect()} == {**{i: 0 for i in range(41)}, 50: 50, 60: 50}
