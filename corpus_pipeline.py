@@ -28,23 +28,32 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return known.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``_row``, as ids may be null or repeated. They are
+    written first, so that every later read finds the same keys."""
+    return saved(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each near-duplicate group."""
-    groups = near_duplicates.near_duplicates(docs, "doc_id", "text", SIMILAR_PERCENT)
-    kept = saved(groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id"), "kept")
-    return join_small(docs, kept, ["doc_id"]).select(*docs.columns)
+    """Keep one row of each near-duplicate group, that with the least id."""
+    rows = with_row_key(docs)
+    groups = near_duplicates.near_duplicates(rows, "_row", "text", SIMILAR_PERCENT)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = saved(groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("_row")).select("_row"), "kept")
+    return join_small(rows, kept, ["_row"]).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a question of the folder's benchmark."""
     benchmark = spark.read.parquet(join_path(sf_dir, "benchmark.parquet"))
-    leaks = contamination.find_questions(docs, "doc_id", "text", benchmark, "item_id", "text")
-    return join_small(docs, saved(leaks.select("doc_id").distinct(), "leaks"), ["doc_id"], "left_anti")
+    rows = with_row_key(docs)
+    leaks = contamination.find_questions(rows, "_row", "text", benchmark, "item_id", "text")
+    return join_small(rows, saved(leaks.select("_row").distinct(), "leaks"), ["_row"], "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask live-looking secrets in the texts; widely copied examples stay."""
-    masked = secrets.mask_live(docs, "doc_id", "text", "doc_id", "source")
+    masked = secrets.mask_live(with_row_key(docs), "_row", "text", "_row", "source").select(*docs.columns)
     return masked.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 

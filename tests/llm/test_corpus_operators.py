@@ -178,6 +178,21 @@ def test_corpus_keeps_one_of_documents_that_are_80_percent_alike(spark, scratch)
     assert near_duplicates.bands_for(85) == 22 and near_duplicates.bands_for(80) == 33
 
 
+def test_corpus_stages_handle_repeated_and_null_ids(spark, scratch):
+    rng = random.Random(8)
+    one, two, three = (prose(rng, 60) for _ in range(3))
+    question, secret = "How many casks of red wine are kept in the old cellar below the house?", "password=b7db7aa4a5fcc78305"
+    rows = [(5, one), (5, one), (5, one), (None, two), (None, f"{three} {secret}"), (None, f"{prose(rng, 60)} {question}"), (3, one), (None, one)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], TABLE)
+    spark.createDataFrame([(1, question)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_benchmark_leaks, corpus_pipeline.mask_secrets):
+        docs = stage(spark, docs, scratch)
+    kept = {(r.doc_id, r.text) for r in docs.collect()}
+    assert docs.count() == 3 and kept == {(3, one), (None, two), (None, f"{three} <secret>")}
+    parts = [p for r in corpus_pipeline.pack_sequences(spark, docs, scratch).collect() for p in r.parts]
+    assert sorted((p.doc_id is None, p.doc_id or 0) for p in parts) == [(False, 3), (True, 0), (True, 0)]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(7, 7), (50, 60), (60, 50)], "a long, b long")
     assert {r.node: r.component for r in components(links).collect()} == {**{i: 0 for i in range(41)}, 50: 50, 60: 50}
