@@ -8,6 +8,8 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter, defaultdict
+from importlib.resources import files
+from textwrap import fill
 
 import numpy as np
 import pytest
@@ -254,8 +256,27 @@ def test_short_questions_are_found(spark):
     assert leaked(spark, "Add 3, 5, 7, 9, 11, 13, 15, 17, 19, 21, 23, 25, 27, 29, 31, 33.", table) == {}
 
 
+def license_text(name: str) -> str:
+    return files("cellarhouse.llm").joinpath("license_texts", f"{name}.txt").read_text("utf-8")
+
+
+def test_whole_licenses_and_header_notices_are_found(spark):
+    apache, bsd = license_text("Apache-2.0"), license_text("BSD-3-Clause")
+    whole = {"MIT": "MIT License\n\nCopyright (c) 2020 Somebody\n\n" + license_text("MIT"), "BSD-3-Clause": "Copyright (c) 2020, Somebody\nAll rights reserved.\n\n" + fill(bsd, 70),
+             "Apache-2.0": " ".join(apache.split()), **{n: license_text(n) for n in ("GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0")}}
+    cut = apache[apache.index("TERMS AND"):apache.index("APPENDIX")]
+    notices = {"Apache-2.0": '# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file except in compliance with the License.',
+               "GPL-3.0": " * it under the terms of the GNU General Public License as published by\n * the Free Software Foundation, either version 3 of the License, or\n * (at your option) any later version.",
+               "LGPL-2.1": "modify it under the terms of the GNU Lesser General Public\nLicense as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later version.",
+               "MIT": "// SPDX-License-Identifier: MIT"}
+    rows = [*whole.items(), ("cut", cut), *((f"notice {n}", f"Some code\n{t}\nmore code") for n, t in notices.items())]
+    got = {r.name: r for r in licenses.scan_licenses(spark.createDataFrame(rows, "name string, text string"), "name", "text", licenses.known_licenses(spark)).collect()}
+    assert {n: got[n].license for n in whole} == {n: n for n in whole} and got["cut"].license == "Apache-2.0"
+    assert {n: got[f"notice {n}"].stated for n in notices} == {n: [n] for n in notices}
+
+
 def test_licenses_match_in_canonical_form(spark):
-    whole = "Copyright (c) 2020 Somebody\n\n" + licenses.KNOWN_TEXTS[-1][1].upper().replace(",", " ,")
+    whole = "Copyright (c) 2020 Somebody\n\n" + license_text("ISC").upper().replace(",", " ,")
     rows = [(1, whole), (2, "Intro\nreleased under the M.I.T. licence\n"), (3, "Intro\n** Released under the MIT Licence **\nmore"), (4, None), (5, "")]
     got = {r.doc_id: (r.license, r.stated) for r in licenses.scan_licenses(
         spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text", licenses.known_licenses(spark)).collect()}
