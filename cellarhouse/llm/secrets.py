@@ -88,7 +88,13 @@ def ownership(candidates: DataFrame) -> DataFrame:
 
 def judge(candidates: DataFrame, example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
     """``key`` and ``spans`` of a saved candidate table: the named kinds always,
-    bare tokens only if they look live; ``live`` says whether a span does."""
+    bare tokens only if they look live; ``live`` says whether a span does.
+
+    Owners alone decide: an owner's own key is often copied to many of its
+    repositories, so their number doesn't tell an example from a leak. With fewer
+    owners than ``example_owners`` every value counts as live, since masking an
+    example does less harm than keeping a key.
+    """
     spread = saved(ownership(candidates), "ownership")
     spans = join_small(candidates.select("key", F.explode("found").alias("span")).select("key", "span.*"), spread, ["value"])
     live = F.col("live") & (F.col("owners") < example_owners)
