@@ -54,7 +54,7 @@ def in_small_batches(df: DataFrame) -> DataFrame:
     return df
 
 
-def join_small(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner",
+def join_small(left: DataFrame, right: DataFrame, on: list[str] | Column, how: str = "inner",
                row_bytes: int | Column = 64) -> DataFrame:
     """Join with ``right`` broadcast if its measured size is small, else shuffled.
 
