@@ -1,16 +1,16 @@
 """Removing long byte strings that occur more than once in a corpus.
 
-Sorting all suffixes of a corpus needs many times its size on disk. As induced
-sorting does, this sorts a sample of suffixes only and settles the rest from
-them: each window of ``LENGTH`` bytes is represented by its least-hashed short
-string, so equal windows have the same representative at the same distance.
+A suffix array of a corpus takes many times its size on disk. This counts hashed
+stretches of text instead, from few to more: each window of ``LENGTH`` bytes is
+represented by its least-hashed short string, so equal windows have the same
+representative at the same distance.
 
 A representative stands for a range of windows. All windows in the range share
 a core; if no other representative has that core, none of them repeats. If one
 has the whole stretch they cover, all of them do. Otherwise the range is split
 and its parts are settled in the same way, down to single windows. Each round
-sorts and counts tuples of distance and common string on disk, spread over all
-tasks, however often a passage occurs.
+counts hashes of distance and common string, spread over all tasks, however often
+a passage occurs.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarhouse.llm.common import dealt_by, documents, in_small_batches, join_small, saved
@@ -30,7 +30,8 @@ LENGTH = 400
 # enough that few repeat without being part of a longer repeat.
 SHORT = 100
 WIDTHS = (30, 6, 1)  # windows per range after each split
-_RANGES = "key {key}, at long, low int, high int, core long, whole long"
+_SLICE = 1 << 16  # ranges that are hashed and handed on at a time
+_RANGES = "key {key}, at long, low long, high long, core long, whole long"
 
 
 def representatives(sums: np.ndarray, length: int, short: int) -> np.ndarray:
@@ -63,56 +64,75 @@ def _ranges(sums: np.ndarray, at: np.ndarray, low: np.ndarray, high: np.ndarray,
     return at, low, high, core.view(np.int64), whole.view(np.int64), fits
 
 
-def _table(keys: list, found: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
-    """One table of the ranges found in several texts; ``whole`` is null where it
-    doesn't lie in the text."""
-    columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 6
-    at, low, high, core, whole, fits = columns
-    return pd.DataFrame({"key": pd.Series(keys, dtype=object).repeat([len(f[0]) for f in found]).to_numpy(), "at": at, "low": low,
-                         "high": high, "core": core, "whole": pd.Series(whole, dtype="Int64").where(fits.astype(bool))})
-
-
 def _bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
 
 
+def _hashed(batch: pa.RecordBatch, ranges: Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]], length: int) -> Iterator[pa.RecordBatch]:
+    """The table of hashed ranges, for texts of a batch (by row) and the ranges in
+    them. It is handed on in tables of bounded size, however many ranges a text has."""
+    rows, waiting, size, summed = [], [], 0, -1
+
+    def table() -> pa.RecordBatch:
+        keys = batch.column("key").take(pa.array(np.repeat(rows, [len(w[0]) for w in waiting])))
+        at, low, high, core, whole, fits = (np.concatenate(c) for c in zip(*waiting, strict=True))
+        return pa.RecordBatch.from_arrays([keys, *map(pa.array, (at, low, high, core)), pa.array(whole, mask=~fits)],
+                                          names=["key", "at", "low", "high", "core", "whole"])
+
+    for row, at, low, high in ranges:
+        if row != summed:
+            sums, summed = prefix(_bytes(batch.column("text")[row].as_py())), row
+        for first in range(0, len(at), _SLICE):
+            part = slice(first, first + _SLICE)
+            waiting.append(_ranges(sums, at[part], low[part], high[part], length))
+            rows.append(row)
+            size += len(waiting[-1][0])
+            if size >= _SLICE:
+                yield table()
+                rows, waiting, size = [], [], 0
+    if waiting:
+        yield table()
+
+
 def _first_ranges(docs: DataFrame, length: int, short: int) -> DataFrame:
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def found(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        for row, text in enumerate(batch.column("text")):
+            raw = _bytes(text.as_py())
+            if len(raw) >= length:
+                at = representatives(prefix(raw), length, short)
+                yield row, at, np.zeros_like(at), np.full_like(at, length - short)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, found = [], []
-            for key, text in zip(batch["key"], batch["text"], strict=True):
-                raw = _bytes(text)
-                if len(raw) >= length:
-                    sums = prefix(raw)
-                    at = representatives(sums, length, short)
-                    keys.append(key)
-                    found.append(_ranges(sums, at, np.zeros_like(at), np.full_like(at, length - short), length))
-            yield _table(keys, found)
+            yield from _hashed(batch, found(batch), length)
 
-    return in_small_batches(docs).mapInPandas(run, _RANGES.format(key=docs.schema["key"].dataType.simpleString()))
+    return in_small_batches(docs).mapInArrow(run, _RANGES.format(key=docs.schema["key"].dataType.simpleString()))
 
 
 def _split_ranges(docs: DataFrame, unsettled: DataFrame, width: int, length: int) -> DataFrame:
     """The unsettled ranges cut into ranges of ``width`` windows."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def parts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        for row in range(batch.num_rows):
+            at, low, high = (batch.column(c)[row].values.to_numpy() for c in ("at", "low", "high"))
+            for first in range(0, len(at), _SLICE // 16):
+                a, lo, hi = (c[first:first + _SLICE // 16] for c in (at, low, high))
+                count = (hi - lo) // width + 1
+                nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                part_low = np.repeat(lo, count) + nth * width
+                yield row, np.repeat(a, count), part_low, np.minimum(part_low + width - 1, np.repeat(hi, count))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for text, ranges in zip(batch["text"], batch["ranges"], strict=True):
-                at, low, high = np.array([(r["at"], r["low"], r["high"]) for r in ranges], np.int64).T
-                parts = (high - low) // width + 1
-                nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-                part_low = np.repeat(low, parts) + nth * width
-                found.append(_ranges(prefix(_bytes(text)), np.repeat(at, parts), part_low,
-                                     np.minimum(part_low + width - 1, np.repeat(high, parts)), length))
-            yield _table(batch["key"].tolist(), found)
-
-    by_text = saved(unsettled.groupBy("key").agg(F.collect_list(F.struct("at", "low", "high")).alias("ranges")), "unsettled")
+            yield from _hashed(batch, parts(batch), length)
+
+    together = unsettled.groupBy("key").agg(F.collect_list(F.struct("at", "low", "high")).alias("ranges"))
+    by_text = saved(together.select("key", "ranges.at", "ranges.low", "ranges.high"), "unsettled")
     return (in_small_batches(docs).join(by_text.hint("shuffle_hash"), "key")
-            .mapInPandas(run, _RANGES.format(key=docs.schema["key"].dataType.simpleString())))
+            .mapInArrow(run, _RANGES.format(key=docs.schema["key"].dataType.simpleString())))
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH, short: int = SHORT) -> DataFrame:
-    """For ``docs`` with columns ``key`` and ``text``: ``key`` and ``spans`` (start and end in UTF-8 bytes; none overlap or touch)
+    """For ``docs`` with columns ``key`` and ``text``: ``key`` and ``spans`` (start and end in UTF-8 bytes, in any order; they may overlap)
     for texts with a ``length``-byte string that also starts anywhere else, in
     the same text or another. ``key`` must be unique; null texts are empty. The
     rows are joined by key in every round, so they are best dealt by it."""
@@ -136,22 +156,15 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, short: int = SHORT) ->
     found = spans[0]
     for more in spans[1:]:
         found = found.union(more)
-    together = found.groupBy("key").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    return together.select("key", merged(F.col("spans")).alias("spans"))
-
-
-def merged(spans: Column) -> Column:
-    """Sorted spans, with those that overlap or touch made one."""
-    done = F.expr("cast(array() as array<struct<start: long, end: long>>)")
-    span = lambda start, end: F.struct(start.alias("start"), end.alias("end"))
+    return found.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
-    def add(state: Column, new: Column) -> Column:
-        joins = new["start"] <= state["open"]["end"]
-        longer = F.struct(state["done"].alias("done"), span(state["open"]["start"], F.greatest(state["open"]["end"], new["end"])).alias("open"))
-        return F.when(joins, longer).otherwise(F.struct(F.concat(state["done"], F.array(state["open"])).alias("done"), new.alias("open")))
 
-    return F.aggregate(spans, F.struct(done.alias("done"), span(spans[0]["start"], spans[0]["end"]).alias("open")), add,
-                       lambda state: F.concat(state["done"], F.array(state["open"])))
+def merged(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Spans in order, with those that overlap or touch made one."""
+    order = np.argsort(start, kind="stable")
+    start, reach = start[order], np.maximum.accumulate(end[order])
+    new = np.append(True, start[1:] > reach[:-1])[:len(start)]
+    return start[new], reach[np.append(new[1:], True)[:len(start)]]
 
 
 def remove_repeats(docs: DataFrame, key: str, text: str, length: int = LENGTH) -> DataFrame:
@@ -159,21 +172,26 @@ def remove_repeats(docs: DataFrame, key: str, text: str, length: int = LENGTH) -
     text outside of repeated strings. All copies of a repeated string go."""
     kind = docs.schema[key].dataType.simpleString()
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for row_key, row_text, spans in zip(batch["key"], batch["text"], batch["spans"], strict=True):
-                raw, gone, at, kept = (row_text or "").encode("utf-8", "replace"), [] if spans is None else list(spans), 0, []
-                for span in gone:
-                    kept.append(raw[at:span["start"]])
-                    at = span["end"]
-                rows.append((row_key, gone, b"".join([*kept, raw[at:]])))
-            yield pd.DataFrame(rows, columns=["key", "removed", "kept"])
+            spans, kept = [], []
+            for text, found in zip(batch.column("text"), batch.column("spans"), strict=True):
+                raw, at, left = _bytes(text.as_py()).tobytes(), 0, []
+                start, end = merged(*(found.values.field(c).to_numpy() for c in ("start", "end"))) if found.is_valid else (np.zeros(0, np.int64),) * 2
+                for a, b in zip(start.tolist(), end.tolist(), strict=True):
+                    left.append(raw[at:a])
+                    at = b
+                kept.append(b"".join([*left, raw[at:]]))
+                spans.append((start, end))
+            ends = np.cumsum([0, *(len(start) for start, _ in spans)]).astype(np.int32)
+            values = pa.StructArray.from_arrays([pa.array(np.concatenate(c)) for c in zip(*spans, strict=True)], names=["start", "end"])
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.ListArray.from_arrays(ends, values), pa.array(kept, pa.binary())],
+                                             names=["key", "removed", "kept"])
 
     rows = dealt_by(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), "key", "texts")
     spans = saved(repeated_spans(rows, length), "spans")
     return (in_small_batches(rows).join(spans.hint("shuffle_hash"), "key", "left")
-            .mapInPandas(run, f"key {kind}, removed array<struct<start: long, end: long>>, kept binary")
+            .mapInArrow(run, f"key {kind}, removed array<struct<start: long, end: long>>, kept binary")
             .withColumnRenamed("key", key))
 
 
