@@ -15,6 +15,8 @@ from cellarhouse.session import join_path, workspace
 BROADCAST_BYTES = 32 * 1024 * 1024
 # Python workers get their rows in batches of about this many bytes.
 BATCH_BYTES = 4 * 1024 * 1024
+# A task that writes texts holds one row group of about this many bytes.
+ROW_GROUP_BYTES = 16 * 1024 * 1024
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in these bits
 
 
@@ -30,7 +32,7 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     executors and agree on values that depend on how rows were partitioned.
     """
     path = join_path(workspace(df.sparkSession), f"{name}-{uuid4().hex}")
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -42,15 +44,17 @@ def dealt_by(df: DataFrame, key: str, name: str) -> DataFrame:
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = f"{name}_{uuid4().hex}"
     (df.repartition(buckets, key).write.bucketBy(buckets, key)
-     .option("path", join_path(workspace(spark), table)).saveAsTable(table))
+     .option("parquet.block.size", ROW_GROUP_BYTES).option("path", join_path(workspace(spark), table)).saveAsTable(table))
     return spark.table(table)
 
 
 def in_small_batches(df: DataFrame) -> DataFrame:
-    """``df`` itself, for a step in Python: from now on the session hands texts to
-    Python by size and not by number of rows, so that a worker's memory doesn't
-    grow with the length of the texts."""
+    """``df`` itself, for a step in Python on whole texts: from now on the session
+    hands them to Python by size and not by number of rows, and writes tables in
+    small row groups, so that a task's memory doesn't grow with the length of the
+    texts. Both settings stay, as ``df`` is only computed later."""
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    df.sparkSession.conf.set("parquet.block.size", ROW_GROUP_BYTES)
     return df
 
 

@@ -22,7 +22,7 @@ UNKNOWN = "und"
 # Texts the classifiers are fitted on, about: drawn by a hash over all labelled rows.
 TRAINING_ROWS = 20_000
 GRAM_BITS = 16  # n-grams are hashed to this many bits
-CLOSE_CALL = 0.6  # a text is ambiguous if its best language scores less than this
+CLOSE_CALL = 0.6  # a text is ambiguous if its best language has less than this share of the belief in the best two
 _BLOCK = 1 << 20  # bytes scored at a time
 
 
@@ -105,12 +105,13 @@ def _answers(model: Model, letters: bytes) -> np.ndarray:
     return total / (len(letters) - 2)
 
 
-def decode(model: Model, answers: np.ndarray) -> tuple[str, float]:
-    """The language whose codeword loses least, and its share of belief."""
+def decode(model: Model, answers: np.ndarray) -> tuple[str, float, bool]:
+    """The language whose codeword loses least, its share of belief, and whether
+    another one fits about as well, however many languages there are."""
     loss = np.logaddexp(0, -2 * model.codes * answers) @ model.trust
     belief = np.exp(-4 * (loss - loss.min()))
-    best = int(belief.argmax())
-    return model.languages[best], float(belief[best] / belief.sum())
+    second, best = np.argsort(belief, kind="stable")[-2:]
+    return model.languages[best], float(belief[best] / belief.sum()), bool(belief[best] < CLOSE_CALL * (belief[best] + belief[second]))
 
 
 def identify(docs: DataFrame, text: str, model: Model) -> DataFrame:
@@ -118,21 +119,21 @@ def identify(docs: DataFrame, text: str, model: Model) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0, as is every
     text if the model saw no language; with one language, all others get it.
+    Existing columns of these names are replaced.
     """
-    def predict(row_text: str | None) -> tuple[str, float]:
+    def predict(row_text: str | None) -> tuple[str, float, bool]:
         if not row_text or not model.languages or not any(map(str.isalpha, row_text)):
-            return UNKNOWN, 0.0
+            return UNKNOWN, 0.0, True
         if len(model.languages) == 1:
-            return model.languages[0], 1.0
+            return model.languages[0], 1.0, False
         return decode(model, _answers(model, b" " + _plain(row_text) + b" "))
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, ambiguous boolean")
     def scored(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([predict(t) for t in texts], columns=["lang_pred", "score"])
+        return pd.DataFrame([predict(t) for t in texts], columns=["lang_pred", "score", "ambiguous"])
 
     found = in_small_batches(docs).withColumn("_found", scored(F.col(text)))
-    return found.withColumns({"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score"),
-                              "ambiguous": F.col("_found.score") < CLOSE_CALL}).drop("_found")
+    return found.withColumns({c: F.col(f"_found.{c}") for c in ("lang_pred", "score", "ambiguous")}).drop("_found")
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:

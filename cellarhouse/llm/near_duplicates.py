@@ -131,8 +131,8 @@ def _in_common(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """``a, b`` and their sets' sizes and overlap."""
     first, second = (sets.select(F.col("key").alias(s), F.col("items").alias(f"items_{s}")) for s in "ab")
     return pairs.select("a", "b").join(first, "a").join(second, "b").select(
-        "a", "b", F.size("items_a").alias("n_a"), F.size("items_b").alias("n_b"),
-        F.size(F.array_intersect("items_a", "items_b")).alias("common"))
+        "a", "b", F.size("items_a").cast("long").alias("n_a"), F.size("items_b").cast("long").alias("n_b"),
+        F.size(F.array_intersect("items_a", "items_b")).cast("long").alias("common"))
 
 
 def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -161,7 +161,7 @@ def _pairs_by_typical(crowded: DataFrame, sets: DataFrame, percent: int) -> tupl
     items = join_small(sets, crowded.select("key").distinct(), ["key"]).select("key", F.explode("items").alias("item"))
     own = (items.groupBy("item").agg(F.count("*").alias("n"), F.min("key").alias("key"))
            .filter("n = 1").groupBy("key").agg(F.count("*").alias("own")))
-    sizes = sets.select("key", F.size("items").alias("n")).join(own, "key", "left").fillna(0, ["own"])
+    sizes = sets.select("key", F.size("items").cast("long").alias("n")).join(own, "key", "left").fillna(0, ["own"])
     able = saved(crowded.join(sizes.filter((F.col("n") - F.col("own")) * 100 >= F.col("n") * percent), "key"), "able")
     typical = able.groupBy("band").agg(F.min(F.struct(F.col("own") / F.col("n"), "key"))["key"].alias("typical"))
     seen = able.join(typical, "band")

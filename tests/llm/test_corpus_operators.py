@@ -296,3 +296,18 @@ def test_languages_are_told_apart(spark, empty):
     nothing = language.fit(empty, "text", "lang")
     assert {r.lang_pred for r in language.identify(tried, "text", nothing).collect()} == {"und"}
     assert (np.abs(language.codewords(12) @ language.codewords(12).T.astype(int)) < 50).sum() == 12 * 11
+
+
+def test_clean_texts_in_fifty_languages_are_not_ambiguous(spark):
+    rng = random.Random(9)
+    letters = {f"l{n}": rng.choices(range(1, 30), k=26) for n in range(50)}  # made-up languages, each with its own frequent letters
+    words = {name: ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", often, k=rng.randrange(2, 9))) for _ in range(300)] for name, often in letters.items()}
+    say = lambda name, count: " ".join(rng.choices(words[name], k=count))
+    rows = [(i, say(name, 60), name) for i, name in enumerate(list(words) * 40)]
+    model = language.fit(spark.createDataFrame(rows, "i long, text string, lang string"), "text", "lang")
+    tried = [(i, say(name, 60), name) for i, name in enumerate(list(words) * 4)]
+    tried += [(-i, f"{say(f'l{i}', 60)} {say(f'l{i + 20}', 60)}", None) for i in range(1, 20)]
+    got = language.identify(spark.createDataFrame(tried, "i long, text string, lang string"), "text", model).collect()
+    clean, mixed = [r for r in got if r.lang], [r for r in got if not r.lang]
+    assert all(r.lang_pred == r.lang for r in clean)
+    assert not any(r.ambiguous for r in clean) and all(r.ambiguous for r in mixed)
