@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarhouse.functions.segments import DEFAULT_AS_OF, engagement_status, ltv_bucket, wall_clock
@@ -78,6 +78,25 @@ def customer_latest_rows(raw_orders: DataFrame) -> DataFrame:
                                        for c in RECENCY_KEYS + CUSTOMER_ROW_FIELDS])
 
 
+def customer_history(raw_orders: DataFrame) -> DataFrame:
+    """Every version of a customer's record with its period of validity.
+
+    A customer's record at an export time is the newest row of that export. A
+    version starts where a record differs from the one before (nulls equal), so
+    exports may be loaded late, twice or in any order. Lines are first folded to one
+    row per customer and export, which bounds what one customer sends to a task by
+    the number of exports.
+    """
+    records = (raw_orders.where(F.col("cust_num").isNotNull()).groupBy("cust_num", "exported_at")
+               .agg(_newest_row().alias("r")).select("cust_num", "exported_at", F.struct(*[F.col("r")[c].alias(c) for c in CUSTOMER_ROW_FIELDS]).alias("record")))
+    in_time = Window.partitionBy("cust_num").orderBy("exported_at")
+    starts = (records.withColumn("before", F.lag("record").over(in_time))
+              .where(~F.col("record").eqNullSafe(F.col("before"))))
+    ends = F.lead("exported_at").over(in_time)
+    return starts.select("cust_num", F.row_number().over(in_time).alias("version"), "record.*",
+                         F.col("exported_at").alias("valid_from"), ends.alias("valid_to"), ends.isNull().alias("is_current"))
+
+
 def _dimension_from(latest: DataFrame) -> DataFrame:
     """Derive the customer dimension from (cust_num, active_since, r)."""
     def r(c: str):
@@ -231,6 +250,64 @@ def retention_flags(summary: DataFrame) -> DataFrame:
                           repeat.alias("is_repeat_buyer"), retained.alias("is_retained"))
 
 
+# --- winning customers back ---------------------------------------------------
+
+SCORE_CUTOFF = dt.date(2026, 5, 1)
+SCORE_MONTHS = 3  # length of the period that is predicted
+PAST_PERIODS = 8  # earlier periods to learn from
+# Order days a year, counted from the first order with half a year added, so that
+# a single recent order isn't taken for a habit.
+ORDER_RATE_BANDS = (0.15, 0.3, 0.5, 0.8, 1.2, 2.0, 3.0, 5.0)
+PRIOR_CUSTOMERS = 20  # weight of the overall share in each band's share
+
+
+def _periods(raw_orders: DataFrame, cutoff: dt.date, months: int, past: int) -> DataFrame:
+    """``cust_num, period`` (0 from the cutoff, 1 the one before it ...), ``band`` of the order
+    rate before the period, from what was known at its start, and ``ordered`` in it.
+
+    Lines are folded to order days first, so a customer with many lines, such as the
+    walk-in account, sends at most one row per day. What happened in past periods
+    counts as far as it was known at the cutoff.
+    """
+    days = (raw_orders.where(F.col("cust_num").isNotNull() & F.col("order_date").isNotNull())
+            .groupBy("cust_num", "order_date").agg(F.min("exported_at").alias("known_at")))
+    known_by = lambda day: F.coalesce(F.col("known_at") < day.cast("timestamp_ntz"), F.lit(False))
+    end = F.lit(cutoff)
+    found = []
+    for period in range(past + 1):
+        start = F.add_months(end, -months * period)
+        before = (F.col("order_date") < start) & known_by(start)
+        inside = (F.col("order_date") >= start) & (F.col("order_date") < F.add_months(start, months))
+        if period:
+            inside = inside & known_by(end)
+        years = (F.datediff(start, F.min(F.when(before, F.col("order_date")))) + 182.5) / 365
+        rate = F.count_if(before) / years
+        band = sum((rate >= F.lit(edge)).cast("int") for edge in ORDER_RATE_BANDS)
+        found.append(F.struct(F.lit(period).alias("period"), band.alias("band"), F.coalesce(F.max(inside), F.lit(False)).alias("ordered")))
+    return (days.groupBy("cust_num").agg(F.array(*found).alias("periods"))
+            .select("cust_num", F.explode("periods").alias("p")).select("cust_num", "p.*").where(F.col("band").isNotNull()))
+
+
+def repurchase_scores(raw_orders: DataFrame, cutoff: dt.date = SCORE_CUTOFF, months: int = SCORE_MONTHS,
+                      past: int = PAST_PERIODS) -> DataFrame:
+    """How likely each customer known at ``cutoff`` is to order in the ``months`` after it,
+    and whether they did.
+
+    The probability is the share of customers with a like order rate who ordered again
+    in earlier periods. Only rows dated and exported before the cutoff count, so later
+    rows change no probability. The driver gets one row for each band of rates.
+    """
+    periods = _periods(raw_orders, cutoff, months, past)
+    shares = {r["band"]: (r["n"], r["again"]) for r in periods.where("period > 0").groupBy("band")
+              .agg(F.count(F.lit(1)).alias("n"), F.count_if("ordered").alias("again")).collect()}
+    overall = (sum(again for _, again in shares.values()) + 1) / (sum(n for n, _ in shares.values()) + 2)
+    learned = []
+    for band in range(len(ORDER_RATE_BANDS) + 1):
+        n, again = shares.get(band, (0, 0))
+        learned.append(F.lit((again + PRIOR_CUSTOMERS * overall) / (n + PRIOR_CUSTOMERS)))
+    return periods.where("period = 0").select("cust_num", F.array(*learned)[F.col("band")].alias("order_probability"), F.col("ordered").alias("ordered_again"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw tables, used by the tests.
 
@@ -382,3 +459,17 @@ SELECT cust_num, cust_total_orders, cust_engagement_status,
          AND coalesce(cust_engagement_status <> 'Dormant', false) AS is_retained
 FROM s
 """
+
+CUSTOMER_HISTORY_SQL = f"""
+WITH records AS (
+  SELECT cust_num, exported_at, {", ".join(CUSTOMER_ROW_FIELDS)}
+  FROM order_details WHERE cust_num IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY cust_num, exported_at ORDER BY order_date DESC NULLS LAST, order_num DESC NULLS LAST,
+                             {", ".join(f"{c} DESC NULLS LAST" for c in CUSTOMER_ROW_FIELDS)}) = 1),
+starts AS (
+  SELECT * FROM records WINDOW w AS (PARTITION BY cust_num ORDER BY exported_at)
+  QUALIFY row_number() OVER w = 1 OR {" OR ".join(f"{c} IS DISTINCT FROM lag({c}) OVER w" for c in CUSTOMER_ROW_FIELDS)})
+SELECT cust_num, CAST(row_number() OVER w AS INT) AS version, {", ".join(CUSTOMER_ROW_FIELDS)},
+       exported_at AS valid_from, lead(exported_at) OVER w AS valid_to, lead(exported_at) OVER w IS NULL AS is_current
+FROM starts WINDOW w AS (PARTITION BY cust_num ORDER BY exported_at)
+"""

@@ -115,6 +115,33 @@ def product_price_history(raw_orders: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("lines")))
 
 
+# An order's products are compared in blocks of this many, each by its own task.
+BASKET_BLOCK = 50
+
+
+def products_bought_together(lines: DataFrame, block: int = BASKET_BLOCK) -> DataFrame:
+    """Pairs of products that at least one order contains together, and their lift:
+    how much more often than by chance.
+
+    Repeated lines are folded first. An order of many products is cut into blocks of
+    products; each block meets the whole order in a task of its own.
+    """
+    baskets = (lines.where(F.col("order_num").isNotNull() & F.col("prod_SKU").isNotNull() & (F.col("quantity") > 0))
+               .select("order_num", sku_key("prod_SKU").alias("product")).distinct())
+    sizes = baskets.groupBy("order_num").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
+    sized = baskets.join(sizes, "order_num")
+    dealt = sized.select("order_num", F.col("product").alias("product_a"), F.pmod(F.xxhash64("product"), "blocks").cast("int").alias("block"))
+    whole = sized.select("order_num", F.col("product").alias("product_b"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    pairs = (dealt.join(whole, ["order_num", "block"]).where("product_a < product_b")
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
+    sold = baskets.groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
+    of = lambda side: sold.select(F.col("product").alias(f"product_{side}"), F.col("orders").alias(f"orders_{side}"))
+    orders = baskets.select("order_num").distinct().count()
+    lift = F.col("orders_together") * F.lit(float(orders)) / (F.col("orders_a") * F.col("orders_b"))
+    return (pairs.join(of("a"), "product_a").join(of("b"), "product_b")
+            .select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift")))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw tables, used by the tests.
 
@@ -165,3 +192,16 @@ SELECT nullif(regexp_extract(upper(rtrim(prod_SKU)), '^([A-Z]+)', 1), '') AS cat
 FROM order_details WHERE prod_SKU IS NOT NULL AND order_date IS NOT NULL
 GROUP BY 1, 2
 """
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH baskets AS (
+  SELECT DISTINCT order_num, upper(rtrim(prod_SKU, ' ')) AS product
+  FROM order_details WHERE order_num IS NOT NULL AND prod_SKU IS NOT NULL AND quantity > 0),
+sold AS (SELECT product, count(*) AS n FROM baskets GROUP BY product),
+pairs AS (
+  SELECT a.product AS product_a, b.product AS product_b, count(*) AS n
+  FROM baskets a JOIN baskets b ON a.order_num = b.order_num AND a.product < b.product GROUP BY a.product, b.product)
+SELECT product_a, product_b, p.n AS orders_together, a.n AS orders_a, b.n AS orders_b,
+       p.n * (SELECT count(DISTINCT order_num) FROM baskets)::DOUBLE / (a.n * b.n) AS lift
+FROM pairs p JOIN sold a ON a.product = product_a JOIN sold b ON b.product = product_b
+"""

@@ -17,6 +17,7 @@ from cellarhouse.functions.hashing import bounded_draw, hash_text, scale_money
 from cellarhouse.functions.rules import (REVENUE_TYPE_RULES, SALES_CHANNEL_RULES,
                                          TRANSACTION_TYPE_RULES, RuleSet, compile_rules,
                                          is_credit)
+from cellarhouse.functions.text import fold
 from cellarhouse.operators.calendar import DIM_DATE_SQL
 
 REPORT_START = dt.date(2021, 1, 1)
@@ -254,6 +255,39 @@ def order_bank_reconciliation(lines: DataFrame, ledger: DataFrame, channel: str
                            (F.col("order_revenue") - F.col("bank_wd_revenue")).cast("decimal(23,2)"))
 
 
+BANK_LINE = ["bank_date", "bank_transaction", "bank_transaction_name", "bank_memo", "bank_amount"]
+
+
+def distinct_bank_lines(bank: DataFrame) -> DataFrame:
+    """One copy of every bank line, however often it was downloaded. Lines are the
+    same if all fields but the download time are; nulls equal nulls."""
+    return bank.select(*BANK_LINE).distinct()
+
+
+def monthly_cash_statement(bank: DataFrame) -> DataFrame:
+    """What moved the bank balance in each month, and the running total.
+
+    Copies of a line count once. Each line belongs to one of four parts, so these add
+    up to ``net_change``. Months without lines are there with zeros. Only the monthly
+    sums, a few rows a year, are numbered in one task.
+    """
+    lines = transaction_classification(distinct_bank_lines(bank))
+    kind, amount = fold("bank_transaction"), F.col("bank_amount")
+    injected = F.col("transaction_type") == "CashInjection"
+    credit, debit = F.coalesce(kind == "CREDIT", F.lit(False)), F.coalesce(kind == "DEBIT", F.lit(False))
+    parts = {"credit_revenue": credit & ~injected, "cash_injections": injected, "debits": debit, "unknown_kind": ~credit & ~debit}
+    none = F.lit(0).cast("decimal(22,2)")
+    sums = (lines.groupBy(F.trunc("bank_date", "month").alias("month_start"))
+            .agg(*[F.coalesce(F.sum(F.when(test, amount)), none).alias(part) for part, test in parts.items()], F.sum(amount).alias("net_change")))
+    in_time = Window.orderBy("month_start")
+    after = F.coalesce(F.lead("month_start").over(in_time), F.add_months("month_start", 1))
+    gap = F.explode(F.sequence("month_start", F.add_months("after", -1), F.expr("interval 1 month"))).alias("month")
+    filled = sums.withColumn("after", after).select("*", gap)
+    there = F.col("month") == F.col("month_start")
+    whole = filled.select(F.col("month").alias("month_start"), *[F.when(there, F.col(c)).otherwise(none).cast("decimal(22,2)").alias(c) for c in [*parts, "net_change"]])
+    return whole.withColumn("running_change", F.sum("net_change").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw tables, used by the tests.
 
@@ -416,3 +450,21 @@ SELECT special_event_name, s AS event_start_date, t AS event_end_date,
        END AS uplift
 FROM e
 """
+
+DISTINCT_BANK_LINES_CTE = "WITH bank_feed AS (SELECT DISTINCT bank_date, bank_transaction, bank_transaction_name, bank_memo, bank_amount FROM main.bank_feed)\n"
+
+BANK_LEDGER_DEDUP_SQL = DISTINCT_BANK_LINES_CTE + f"SELECT * FROM ({REVENUE_LEDGER_SQL})"
+
+MONTHLY_CASH_STATEMENT_SQL = DISTINCT_BANK_LINES_CTE + f"""
+, lines AS (SELECT *, date_trunc('month', bank_date)::DATE AS m, coalesce(upper(rtrim(bank_transaction, ' ')), '') AS kind FROM ({TRANSACTION_CLASSIFICATION_SQL})),
+months AS (SELECT unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH))::DATE AS m FROM lines),
+sums AS (
+  SELECT months.m AS month_start,
+         coalesce(sum(bank_amount) FILTER (kind = 'CREDIT' AND transaction_type = 'Revenue'), 0) AS credit_revenue,
+         coalesce(sum(bank_amount) FILTER (transaction_type = 'CashInjection'), 0) AS cash_injections,
+         coalesce(sum(bank_amount) FILTER (kind = 'DEBIT'), 0) AS debits,
+         coalesce(sum(bank_amount) FILTER (kind NOT IN ('CREDIT', 'DEBIT')), 0) AS unknown_kind,
+         coalesce(sum(bank_amount), 0) AS net_change
+  FROM months LEFT JOIN lines USING (m) GROUP BY months.m)
+SELECT *, sum(net_change) OVER (ORDER BY month_start) AS running_change FROM sums
+"""

@@ -548,6 +548,35 @@ def warehouse_refresh(spark, source_dir, run_id: str | None = None):
     return refresh.warehouse_refresh(spark, source_dir, store, run_id)
 
 
+# --- customers and products over time ------------------------------------------
+
+def customer_history(spark, source_dir):
+    """Every version of each customer's record with its period of validity."""
+    return cust.customer_history(Exports(spark, source_dir).order_details)
+
+
+def repurchase_scores(spark, source_dir):
+    """How likely each customer is to order again within three months of the cutoff."""
+    return cust.repurchase_scores(Exports(spark, source_dir).order_details)
+
+
+def products_bought_together(spark, source_dir):
+    """Pairs of products bought in one order, and how much more often than by chance."""
+    return products.products_bought_together(Exports(spark, source_dir).order_details)
+
+
+# --- bank lines without copies --------------------------------------------------
+
+def bank_ledger_dedup(spark, source_dir):
+    """The revenue ledger with one copy of each bank line, however often it was downloaded."""
+    return revenue.revenue_ledger(revenue.distinct_bank_lines(Exports(spark, source_dir).bank_feed))
+
+
+def monthly_cash_statement(spark, source_dir):
+    """What moved the bank balance each month, with a running total."""
+    return revenue.monthly_cash_statement(Exports(spark, source_dir).bank_feed)
+
+
 # --- streams and upserts ----------------------------------------------------
 
 def stream_revenue_ledger(spark, source_dir):

@@ -20,6 +20,7 @@ from cellarhouse.operators import calendar as cal
 from cellarhouse.operators import customers as cust
 from cellarhouse.operators import marketing as mkt
 from cellarhouse.operators import products, quality, revenue
+from cellarhouse.plans import views
 from cellarhouse.session import file_signature, join_path, source_path, state_tag, workspace
 from cellarhouse.sources.exports import (QUARANTINED, REJECT_REASON, mark_rejects,
                                          read_export)
@@ -30,8 +31,17 @@ from cellarhouse.sources.store import TableStore, now
 # not leave the cluster idle while a large one finishes.
 MAX_CONCURRENT_WRITES = 8
 
-SILVER_TABLES = ["order_lines", "dim_customers", "dim_products", "revenue_ledger",
-                 "facebook_clean", "instagram_clean", "campaign_clean"]
+# Each silver table, the export it is built from and how.
+SILVER = {
+    "order_lines": ("order_details", cust.order_lines),
+    "dim_customers": ("order_details", cust.dim_customers),
+    "dim_products": ("order_details", products.dim_products),
+    "revenue_ledger": ("bank_feed", revenue.revenue_ledger),
+    "facebook_clean": ("facebook_daily", mkt.facebook_clean),
+    "instagram_clean": ("instagram_daily", mkt.instagram_clean),
+    "campaign_clean": ("email_campaigns", mkt.campaign_clean),
+}
+SILVER_TABLES = list(SILVER)
 
 
 def default_store(spark: SparkSession, source_dir: str) -> TableStore:
@@ -189,39 +199,33 @@ def bronze_refresh(spark: SparkSession, source_dir: str, store: TableStore,
 # --- silver -----------------------------------------------------------------
 
 def silver_frames(bronze: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The seven silver tables as lazy plans over accepted bronze rows."""
-    orders, bank = bronze["order_details"], bronze["bank_feed"]
-    return {
-        "order_lines": cust.order_lines(orders),
-        "dim_customers": cust.dim_customers(orders),
-        "dim_products": products.dim_products(orders),
-        "revenue_ledger": revenue.revenue_ledger(bank),
-        "facebook_clean": mkt.facebook_clean(bronze["facebook_daily"]),
-        "instagram_clean": mkt.instagram_clean(bronze["instagram_daily"]),
-        "campaign_clean": mkt.campaign_clean(bronze["email_campaigns"]),
-    }
+    """The silver tables of the given exports as lazy plans over accepted bronze rows."""
+    return {name: build(bronze[source]) for name, (source, build) in SILVER.items() if source in bronze}
 
 
 SILVER_REPORT = "table_name string, rows_written bigint, status string, started_at timestamp, ended_at timestamp"
 
 
-def silver_refresh(spark: SparkSession, store: TableStore, run_id: str | None = None) -> DataFrame:
-    """Rebuild the seven silver tables from accepted bronze rows.
+def silver_refresh(spark: SparkSession, store: TableStore, run_id: str | None = None,
+                   sources: list[str] = BRONZE_SOURCES) -> DataFrame:
+    """Rebuild the silver tables of ``sources`` from accepted bronze rows.
 
-    Every row is stamped with ``dwh_create_date``, the refresh start time.
+    Every row is stamped with ``dwh_create_date``, the refresh start time. Views
+    published over this warehouse show the new rows from now on.
     """
     run_id = run_id or new_run_id()
     refresh_start = now()
-    bronze = {n: bronze_table(store, n) for n in BRONZE_SOURCES}
-    frames = silver_frames(bronze)
+    frames = silver_frames({n: bronze_table(store, n) for n in sources})
     stamp = wall_clock(refresh_start.replace(tzinfo=None))
 
     def build(name: str) -> dict:
         rows, _ = store.write(frames[name].withColumn("dwh_create_date", stamp), "silver", name, run_id)
         return {"rows_written": rows}
 
-    rows = run_concurrently({n: (lambda n=n: build(n)) for n in SILVER_TABLES})
+    rows = run_concurrently({n: (lambda n=n: build(n)) for n in frames})
     _finish(store, rows, run_id, "silver", "silver")
+    if views.is_published(spark, store):
+        views.point_tables(spark, store)
     out = [(n, r["rows_written"], r["status"], r["started_at"], r["ended_at"]) for n, r in rows.items()]
     return _audit_frame(spark, out, SILVER_REPORT)
 
@@ -272,37 +276,25 @@ def calendar_refresh(spark: SparkSession, source_dir: str, store: TableStore,
 
 # --- gold -------------------------------------------------------------------
 
-def gold_frames(store: TableStore) -> dict[str, DataFrame]:
-    """The four reporting views over current silver.
-
-    The customer view's clock is ``localtimestamp()``, evaluated each time the
-    view is queried, so recency labels are never stale.
-    """
-    lines = silver_table(store, "order_lines")
-    prods = silver_table(store, "dim_products")
-    return {
-        "vw_revenue_daily": revenue.revenue_daily(silver_table(store, "revenue_ledger")),
-        "fact_sm_data": mkt.social_daily(silver_table(store, "facebook_clean"),
-                                         silver_table(store, "instagram_clean")),
-        "vw_prod_summary": products.product_summary(lines, prods),
-        "vw_cust_summary": cust.customer_summary(silver_table(store, "dim_customers"), lines, prods,
-                                                 as_of=F.localtimestamp()),
-    }
-
-
 def gold_publish(spark: SparkSession, store: TableStore, run_id: str | None = None) -> DataFrame:
     """Create or replace the four reporting views; one row per view with its
-    row count."""
+    row count. They outlive the session and follow later refreshes."""
     run_id = run_id or new_run_id()
-    frames = gold_frames(store)
-    for view, df in frames.items():
-        df.createOrReplaceTempView(view)
-    rows = run_concurrently({v: (lambda v=v: {"rows_written": spark.table(v).count()}) for v in frames})
+    rows = run_concurrently({v: (lambda v=v: {"rows_written": spark.table(v).count()}) for v in views.publish(spark, store)})
     _finish(store, rows, run_id, "gold", "gold")
     return _audit_frame(spark, [(v, r["rows_written"]) for v, r in rows.items()],
                         "view_name string, row_count bigint")
 
 
+def reload(spark: SparkSession, source_dir: str, store: TableStore, run_id: str | None = None,
+           sources: list[str] = BRONZE_SOURCES) -> None:
+    """Replace bronze and silver from new exports. Published views show the new
+    rows without being published again; the quarantine holds this load's rejects."""
+    run_id = run_id or new_run_id()
+    load_sources(spark, store, source_dir, sources, run_id)
+    silver_refresh(spark, store, run_id, sources)
+
+
 # --- checks -----------------------------------------------------------------
 
 CHECK_REPORT = "check_id int, check_name string, violations bigint, passed boolean"
@@ -371,9 +363,8 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, store: TableStore,
         else:
             quality_check_run(spark, store, run_id)
         mark(step)
-    if "gold" in done:  # views live in the session; publish them again after a restart
-        for view, df in gold_frames(store).items():
-            df.createOrReplaceTempView(view)
+    if "gold" in done and not views.is_published(spark, store):  # a catalog without a metastore was restarted
+        views.publish(spark, store)
     audit = store.audit().where((F.col("run_id") == run_id) & (F.col("status") == "succeeded")
                                 & F.col("layer").isin("bronze", "silver", "gold"))
     latest = audit.groupBy("layer", "table_name").agg(

@@ -8,6 +8,9 @@ declared columns with malformed lines kept aside as unparseable.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,21 +42,51 @@ def check_schema(df: DataFrame, expected: T.StructType, name: str) -> DataFrame:
     return df
 
 
-def csv_options(date_format: str = "yyyy-MM-dd",
-                timestamp_format: str = "yyyy-MM-dd HH:mm:ss[.SSS][.SS][.S]") -> dict[str, str]:
-    """How CSV exports are read, in batch and as streams."""
-    return {"header": "true", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "multiLine": "false",
-            "encoding": "UTF-8", "dateFormat": date_format, "timestampNTZFormat": timestamp_format}
+# How CSV exports are read, in batch and as streams. Text may hold commas, line
+# breaks and doubled quotes within quotes. An empty field is null, an empty pair
+# of quotes is empty text.
+CSV_OPTIONS = {"header": "true", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "multiLine": "true",
+               "escape": '"', "nullValue": "\0", "emptyValue": "", "encoding": "UTF-8"}
 
 
 def csv_schema(name: str) -> T.StructType:
-    """An export's declared columns and one for lines that don't fit them."""
-    return T.StructType(SCHEMAS[name].fields + [T.StructField(CORRUPT, T.StringType())])
+    """An export's columns as text, and one for lines with too few or too many fields."""
+    return T.StructType([T.StructField(c, T.StringType()) for c in [*SCHEMAS[name].fieldNames(), CORRUPT]])
+
+
+def _value(text: Column, kind: T.DataType, date_format: str, timestamp_format: str | None) -> Column:
+    """``text`` as a value of its column's type; null if it doesn't fit."""
+    if isinstance(kind, T.DateType):
+        return F.try_to_timestamp(text, F.lit(date_format)).cast("date")
+    if isinstance(kind, T.TimestampNTZType) and timestamp_format:
+        return F.try_to_timestamp(text, F.lit(timestamp_format)).cast(kind)
+    value = text.try_cast(kind)
+    if isinstance(kind, T.DecimalType):  # more places than the column keeps would be rounded
+        return F.when(text.try_cast("decimal(38,12)") == value, value)
+    return value
+
+
+def parse_csv(lines: DataFrame, name: str, date_format: str = "yyyy-MM-dd", timestamp_format: str | None = None) -> DataFrame:
+    """Lines read with :func:`csv_schema` as the declared columns, with ``reject_reason`` and
+    ``line``. A line with any value that doesn't fit its column is rejected whole:
+    its columns are null and ``line`` holds its text. Other columns stay."""
+    fields = SCHEMAS[name].fields
+    last = fields[-1].name
+    # Where line ends are mixed, the last field keeps a carriage return.
+    whole = lines.withColumn(last, F.when(F.col(last) != "\r", F.regexp_replace(last, "\r$", "")))
+    values = F.struct(*[_value(F.col(f.name), f.dataType, date_format, timestamp_format).alias(f.name) for f in fields])
+    typed = whole.withColumn("_values", values)
+    misfit = [F.col(f.name).isNotNull() & F.col("_values")[f.name].isNull() for f in fields]
+    broken = F.col(CORRUPT).isNotNull() | reduce(or_, misfit)
+    line = F.coalesce(F.col(CORRUPT), F.to_csv(F.struct(*[f.name for f in fields])))
+    others = [c for c in lines.columns if c not in {*SCHEMAS[name].fieldNames(), CORRUPT}]
+    return (typed.withColumn(REJECT_REASON, F.when(broken, F.lit("unparseable row"))).withColumn("line", F.when(broken, line))
+            .select(*[F.when(F.col(REJECT_REASON).isNull(), F.col("_values")[f.name]).alias(f.name) for f in fields], *others, REJECT_REASON, "line"))
 
 
 def read_export(spark: SparkSession, path: str, name: str, fmt: str | None = None,
                 date_format: str = "yyyy-MM-dd",
-                timestamp_format: str = "yyyy-MM-dd HH:mm:ss[.SSS][.SS][.S]") -> DataFrame:
+                timestamp_format: str | None = None) -> DataFrame:
     """Read one raw export with its declared schema.
 
     Parquet input must already carry the declared schema. CSV input is read
@@ -67,9 +100,8 @@ def read_export(spark: SparkSession, path: str, name: str, fmt: str | None = Non
         return df.withColumn(REJECT_REASON, F.lit(None).cast("string"))
     if fmt != "csv":
         raise ValueError(f"unsupported export format {fmt!r}")
-    df = spark.read.schema(csv_schema(name)).options(**csv_options(date_format, timestamp_format)).csv(path)
-    reason = F.when(F.col(CORRUPT).isNotNull(), F.lit("unparseable row"))
-    return df.withColumn(REJECT_REASON, reason).drop(CORRUPT)
+    lines = spark.read.schema(csv_schema(name)).options(**CSV_OPTIONS).csv(path)
+    return parse_csv(lines, name, date_format, timestamp_format).drop("line")
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streaming jobs over the exports.
 
+* :func:`csv_intake` takes in CSV files as they arrive and sets broken lines aside.
 * :func:`revenue_ledger_stream` classifies bank lines as they arrive and appends
   revenue rows with the exactly-once Parquet file sink.
 * :func:`dedup_order_lines_stream` appends each distinct order row once. Exact
@@ -23,11 +24,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cellarhouse.operators import customers as cust
 from cellarhouse.operators.revenue import REPORT_END, REPORT_START, revenue_daily, revenue_ledger
 from cellarhouse.session import file_signature, join_path, source_path, state_tag, workspace
-from cellarhouse.sources.exports import CORRUPT, csv_options, csv_schema
+from cellarhouse.sources.exports import CSV_OPTIONS, QUARANTINED, REJECT_REASON, csv_schema, mark_rejects, parse_csv
 from cellarhouse.sources.schemas import SCHEMAS
 
 # Partition column of merged order tables: the month of ``exported_at``.
@@ -75,8 +77,7 @@ def read_export_stream(spark: SparkSession, source_dir: str, name: str,
         reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
     if csv:
-        rows = reader.options(**csv_options()).csv(path)
-        return rows.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
+        return parse_csv(reader.options(**CSV_OPTIONS).csv(path), name).where(F.col(REJECT_REASON).isNull()).drop(REJECT_REASON, "line")
     return reader.parquet(path)
 
 
@@ -86,6 +87,46 @@ def _run(query) -> None:
         raise query.exception()
 
 
+# --- CSV intake ---------------------------------------------------------------
+
+SOURCE_FILE = "source_file"
+
+
+def csv_intake(spark: SparkSession, folder: str, name: str, root: str,
+               max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
+    """Take in the CSV files of an export that arrived in ``folder`` (or below it)
+    since the last call, and return all accepted rows so far.
+
+    Rows go to one table, split by ``quarantined``: lines with a value that doesn't
+    fit its column and rows with over-long text are set aside whole, with file and
+    reason (see :func:`csv_rejects`). Progress and rows are committed together, so a
+    stop neither loses nor repeats a row, and the order of the files doesn't matter.
+    """
+    reader = (spark.readStream.schema(csv_schema(name)).options(**CSV_OPTIONS)
+              .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    lines = reader.csv(folder).select("*", F.col("_metadata.file_path").alias(SOURCE_FILE))
+    query = (mark_rejects(parse_csv(lines, name), name).writeStream.format("parquet").partitionBy(QUARANTINED)
+             .option("checkpointLocation", join_path(root, "checkpoint")).outputMode("append")
+             .trigger(availableNow=True).start(join_path(root, "table")))
+    _run(query)
+    return _taken_in(spark, name, root, False).select(*SCHEMAS[name].fieldNames())
+
+
+def _taken_in(spark: SparkSession, name: str, root: str, quarantined: bool) -> DataFrame:
+    """The intake table's accepted or quarantined rows; none before the first file."""
+    columns = [*SCHEMAS[name].fields, *[T.StructField(c, T.StringType()) for c in (SOURCE_FILE, REJECT_REASON, "line")]]
+    schema = T.StructType([*columns, T.StructField(QUARANTINED, T.BooleanType())])
+    return spark.read.schema(schema).parquet(join_path(root, "table")).where(F.col(QUARANTINED) == quarantined)
+
+
+def csv_rejects(spark: SparkSession, name: str, root: str) -> DataFrame:
+    """What :func:`csv_intake` set aside: ``source_file``, ``reject_reason`` and the broken
+    line, or the parsed columns where only a text was too long."""
+    return _taken_in(spark, name, root, True).select(SOURCE_FILE, REJECT_REASON, "line", *SCHEMAS[name].fieldNames())
+
+
 # --- ledger -----------------------------------------------------------------
 
 def revenue_ledger_stream(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:

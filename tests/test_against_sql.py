@@ -26,6 +26,10 @@ CASES = {
     "engagement_status": cust.ENGAGEMENT_STATUS_SQL,
     "customer_summary": cust.CUSTOMER_SUMMARY_SQL,
     "retention_flags": cust.RETENTION_FLAGS_SQL,
+    "customer_history": cust.CUSTOMER_HISTORY_SQL,
+    "products_bought_together": products.PRODUCTS_BOUGHT_TOGETHER_SQL,
+    "bank_ledger_dedup": revenue.BANK_LEDGER_DEDUP_SQL,
+    "monthly_cash_statement": revenue.MONTHLY_CASH_STATEMENT_SQL,
     "product_summary": products.PRODUCT_SUMMARY_SQL,
     "product_status": products.PRODUCT_STATUS_SQL,
     "product_monthly_sales": products.PRODUCT_MONTHLY_SALES_SQL,
