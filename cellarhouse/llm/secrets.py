@@ -19,6 +19,9 @@ from cellarhouse.llm.common import documents, join_small, saved
 EXAMPLE_OWNERS = 5
 # Placeholders such as "xxxxxxxxxxxx" have fewer different characters than this.
 VARIED_CHARACTERS = 6
+# Matches are gathered in blocks of this many: an array that grows by one match at
+# a time is copied each time, which is slow for a text with thousands of them.
+BLOCK = 256
 
 
 class Kind(NamedTuple):
@@ -57,8 +60,18 @@ def _found(text: Column, kind: Kind) -> Column:
         kept = F.when(F.char_length(hit["value"]) >= kind.shortest, F.concat(state["spans"], F.array(span)))
         return F.struct(end.alias("at"), F.coalesce(kept, state["spans"]).alias("spans"))
 
+    def add_block(matches: Column, state: Column, block: Column) -> Column:
+        part = F.slice(matches, block * BLOCK + 1, F.lit(BLOCK))
+        return F.aggregate(part, F.struct(state["at"].alias("at"), empty.alias("spans")), add,
+                           lambda s: F.struct(s["at"].alias("at"), F.concat(state["blocks"], F.array(s["spans"])).alias("blocks")))
+
+    def walk(matches: Column) -> Column:
+        blocks = F.sequence(F.lit(0), F.floor((F.size(matches) - 1) / BLOCK).cast("int"))
+        start = F.struct(F.lit(0).alias("at"), F.array(empty).alias("blocks"))
+        return F.aggregate(blocks, start, lambda state, block: add_block(matches, state, block), lambda s: F.flatten(s["blocks"]))
+
     matches = F.arrays_zip(F.slice(gaps, 1, F.size(hits)).alias("gap"), hits.alias("match"), values.alias("value"))
-    walked = F.aggregate(matches, F.struct(F.lit(0).alias("at"), empty.alias("spans")), add, lambda s: s["spans"])
+    walked = F.transform(F.array(matches), walk)[0]  # the matches are found once and walked in blocks
     return F.when(text.rlike(kind.pattern), walked).otherwise(empty)
 
 
