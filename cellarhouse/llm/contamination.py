@@ -132,7 +132,8 @@ def find_questions(docs: DataFrame, key: str, text: str, benchmark: DataFrame, i
 
     Items with fewer than eight words are found with their own values only, and
     wherever these words follow each other. Null texts and those without a word
-    have no match. ``key`` and ``item`` should be unique.
+    have no match. ``item`` should be unique; rows with the same ``key`` must have the
+    same text and are one document.
     """
     words = lambda df, name, content: df.select(F.col(name).alias("key"), template_words(F.col(content)).alias("words"))
     asked = saved(_questions(words(benchmark, item, item_text)), "questions")
@@ -144,7 +145,7 @@ def find_questions(docs: DataFrame, key: str, text: str, benchmark: DataFrame, i
     met = join_small(_windows(words(docs, key, text), lengths, False), asked.select("window", "item", "item_at"), ["window"])
     likely = saved(enough(met.select("key", "item", "item_at").distinct()), "likely")
     suspects = saved(likely.select("key").distinct(), "suspects")
-    again = join_small(docs.withColumn("key", F.col(key)).select("key", F.col(text).alias("text")), suspects, ["key"])
+    again = join_small(docs.withColumn("key", F.col(key)).select("key", F.col(text).alias("text")), suspects, ["key"]).dropDuplicates(["key"])
     filled = join_small(_windows(words(again, "key", "text"), lengths, True).drop("length"), asked, ["window"], row_bytes=256)
     held = _consistent(join_small(filled, likely, ["key", "item"]))
     return (likely.join(held, ["key", "item"])

@@ -114,12 +114,13 @@ def judge(candidates: DataFrame, example_owners: int = EXAMPLE_OWNERS) -> DataFr
     order = F.array_position(F.lit([k.name for k in NAMED_KINDS] + [BARE.name]), F.col("kind")).cast("int")
     span = F.struct("start", order.alias("rank"), "end", "kind", live.alias("live"))
     return (spans.filter((F.col("kind") != BARE.name) | live)
-            .groupBy("key").agg(F.array_sort(F.collect_list(span)).alias("spans")))
+            .groupBy("key").agg(F.array_sort(F.collect_set(span)).alias("spans")))
 
 
 def mask_live(docs: DataFrame, key: str, text: str, repository: str, owner: str, mask: str = "<secret>") -> DataFrame:
     """The same rows with every live-looking secret in ``text`` replaced by
-    ``mask``. Overlapping spans are masked as one. ``key`` must be unique."""
+    ``mask``. Overlapping spans are masked as one. Rows with the same ``key`` must
+    have the same text."""
     judged = judge(saved(find_candidates(docs, key, text, repository, owner), "candidates"))
     live = judged.select(F.col("key").alias("_key"), F.filter("spans", lambda s: s["live"]).alias("_live")).filter(F.size("_live") > 0)
 

@@ -43,17 +43,22 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return join_small(rows, kept, ["_row"]).select(*docs.columns)
 
 
+def with_text_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a digest of the text, for steps in which equal texts share the result."""
+    return docs.withColumn("_text", F.md5(F.col("text").cast("binary")))
+
+
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a question of the folder's benchmark."""
     benchmark = spark.read.parquet(join_path(sf_dir, "benchmark.parquet"))
-    rows = with_row_key(docs)
-    leaks = contamination.find_questions(rows, "_row", "text", benchmark, "item_id", "text")
-    return join_small(rows, saved(leaks.select("_row").distinct(), "leaks"), ["_row"], "left_anti").select(*docs.columns)
+    rows = with_text_key(docs)
+    leaks = contamination.find_questions(rows, "_text", "text", benchmark, "item_id", "text")
+    return join_small(rows, saved(leaks.select("_text").distinct(), "leaks"), ["_text"], "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask live-looking secrets in the texts; widely copied examples stay."""
-    masked = secrets.mask_live(with_row_key(docs), "_row", "text", "_row", "source").select(*docs.columns)
+    masked = secrets.mask_live(with_text_key(docs), "_text", "text", "doc_id", "source").select(*docs.columns)
     return masked.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
