@@ -48,7 +48,8 @@ def mask_columns(orders: DataFrame | None = None, ledger: DataFrame | None = Non
     * campaigns lose ``email_title`` and ``email_subject``;
     * order rows get coded city and state, lose the ZIP, and carry placeholders
       for names and e-mail and only the year of birth;
-    * ledger rows get coded revenue type and channel labels.
+    * ledger rows get coded revenue type and channel labels, and coded payer names,
+      as the type follows from the name.
 
     Codes are salted digests of the folded label, so equal labels share a
     code across tables and runs.
@@ -70,7 +71,7 @@ def mask_columns(orders: DataFrame | None = None, ledger: DataFrame | None = Non
         out["order_details"] = masked.drop("cust_zip")
     if ledger is not None:
         masked = ledger
-        for c, prefix in (("revenue_type", "type-"), ("retail_revenue_source", "channel-")):
+        for c, prefix in (("revenue_type", "type-"), ("retail_revenue_source", "channel-"), ("transaction_name", "payer-")):
             if c in masked.columns:
                 masked = masked.withColumn(c, label_codes(masked, c, prefix, salt))
         out["revenue_ledger"] = masked
@@ -89,11 +90,16 @@ def jitter_int(col: str, key: Column, seed: str, low_pct: int, high_pct: int,
     return F.when(F.col(col).isNotNull(), scaled)
 
 
+# Quantities below this are moved by up to SMALL_SHIFT units instead of by a percentage.
+SMALL_QUANTITY, SMALL_SHIFT = 5, 2
+
+
 def randomize_metrics(orders: DataFrame | None = None, facebook: DataFrame | None = None,
                       instagram: DataFrame | None = None, campaigns: DataFrame | None = None,
                       seed: str = "0", low_pct: int = 80, high_pct: int = 120) -> dict[str, DataFrame]:
     """Randomise quantities and engagement counts within ``low_pct``..``high_pct``
-    percent of their value and redraw customer locations from a pool.
+    percent of their value (small quantities within two units) and redraw customer
+    locations from a pool.
 
     Locations are redrawn from all (city, state, ZIP) triples in the data, see
     :func:`redraw_locations`. Quantity signs are kept (returns stay negative),
@@ -105,10 +111,13 @@ def randomize_metrics(orders: DataFrame | None = None, facebook: DataFrame | Non
         qty = F.col("quantity")
         span = high_pct - low_pct + 1
         pct = bounded_draw(hash_text(F.lit(seed), F.lit("quantity"), key), span) + low_pct
-        scaled = F.round(qty * pct / 100).cast("int")
-        # Keep the sign and never turn a non-zero quantity into zero.
-        scaled = F.when(qty > 0, F.greatest(scaled, F.lit(1))).when(qty < 0, F.least(scaled, F.lit(-1))) \
-                  .otherwise(qty)
+        # A percentage would leave a few units as they are, so these are drawn from
+        # all whole numbers close by. The sign is kept, and nothing becomes zero.
+        units = F.abs(qty)
+        least = F.greatest(units - SMALL_SHIFT, F.lit(1))
+        close_by = least + F.pmod(bounded_draw(hash_text(F.lit(seed), F.lit("units"), key), 60), units + SMALL_SHIFT - least + 1)
+        drawn = F.when(units < SMALL_QUANTITY, close_by).otherwise(F.round(units * pct / 100))
+        scaled = F.when(qty == 0, qty).otherwise((F.signum(qty) * drawn).cast("int"))
         # Amounts follow, or the true quantity could be had by dividing by the price.
         share = F.when(qty != 0, scaled / qty)
         amounts = {c: F.coalesce((F.col(c) * share).cast("decimal(12,2)"), F.col(c))

@@ -46,6 +46,10 @@ def test_mask_columns_drops_and_codes(spark):
     assert len(cities) == raw_cities
     types = {r.revenue_type for r in out["revenue_ledger"].select("revenue_type").distinct().collect()}
     assert all(t is None or t.startswith("type-") for t in types)
+    # The public naming rules can't tell the type from what is left.
+    shared = out["revenue_ledger"].withColumnsRenamed({"transaction_date": "bank_date", "transaction_name": "bank_transaction_name", "transaction_amount": "bank_amount"})
+    again = revenue.transaction_classification(shared.drop("transaction_type", "revenue_type"))
+    assert x.ledger().where("revenue_type is not null").count() > 0 and again.where("revenue_type is not null").count() == 0
 
 
 def test_randomized_metrics_stay_in_bounds(spark):
@@ -60,6 +64,10 @@ def test_randomized_metrics_stay_in_bounds(spark):
     signs = orders.select(F.signum("quantity").alias("s")).groupBy("s").count().collect()
     raw_signs = raw.select(F.signum("quantity").alias("s")).groupBy("s").count().collect()
     assert sorted(map(tuple, signs), key=str) == sorted(map(tuple, raw_signs), key=str)
+    line = ["order_num", "cust_num", "prod_SKU", "exported_at"]
+    once = raw.where("quantity != 0").groupBy(*line).agg(F.count("*").alias("n"), F.first("quantity").alias("before")).where("n = 1").dropna()
+    changed = once.join(orders.select(*line, "quantity"), line).agg(F.avg((F.col("quantity") != F.col("before")).cast("int"))).first()[0]
+    assert changed > 0.6
     pool = {tuple(r) for r in raw.select("cust_city", "cust_state", "cust_zip").distinct().collect()}
     drawn = {tuple(r) for r in orders.where(F.col("cust_num").isNotNull())
              .select("cust_city", "cust_state", "cust_zip").distinct().collect()}
