@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarhouse.llm.common import dealt_by, documents, in_small_batches, join_small, saved
+from cellarhouse.llm.common import dealt_by, documents, in_small_batches, saved
 from cellarhouse.llm.rolling import mix, prefix, slices
 
 LENGTH = 400
@@ -131,6 +131,13 @@ def _split_ranges(docs: DataFrame, unsettled: DataFrame, width: int, length: int
             .mapInArrow(run, _RANGES.format(key=docs.schema["key"].dataType.simpleString())))
 
 
+def _often(ranges: DataFrame, name: str) -> DataFrame:
+    """The hashes in a column that occur more than once, with their number. They
+    grow with the corpus, so they are joined by a shuffle and never broadcast."""
+    return (ranges.groupBy(name).agg(F.count("*").alias(f"n_{name}"))
+            .filter(F.col(name).isNotNull() & (F.col(f"n_{name}") > 1)).hint("merge"))
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH, short: int = SHORT) -> DataFrame:
     """For ``docs`` with columns ``key`` and ``text``: ``key`` and ``spans`` (start and end in UTF-8 bytes, in any order; they may overlap)
     for texts with a ``length``-byte string that also starts anywhere else, in
@@ -139,12 +146,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, short: int = SHORT) ->
     ranges = saved(_first_ranges(docs, length, short), "ranges")
     spans = []
     for width in (*WIDTHS, 0):
-        hashes = ranges.select(F.col("core").alias("hash")).union(ranges.filter("high > low").select("whole").dropna())
-        often = saved(hashes.groupBy("hash").agg(F.count("*").alias("n")).filter("n > 1"), "often")
-        counts = lambda name: often.select(F.col("hash").alias(name), F.col("n").alias(f"n_{name}"))
+        # Equal stretches have equal cores, so the stretches are only counted where the core is repeated.
         single = F.when(F.col("high") == F.col("low"), F.col("core")).otherwise(F.col("whole"))
-        alive = join_small(ranges, counts("core"), ["core"], row_bytes=32).withColumn("whole", single)
-        marked = saved(join_small(alive, counts("whole"), ["whole"], "left", row_bytes=32), "marked")
+        alive = saved(ranges.join(_often(ranges, "core"), "core").withColumn("whole", single), "alive")
+        marked = saved(alive.join(_often(alive, "whole"), "whole", "left"), "marked")
         spans.append(marked.filter("n_whole > 1").select("key", (F.col("at") - F.col("high")).alias("start"),
                                                          (F.col("at") - F.col("low") + length).alias("end")))
         if width:
