@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarhouse.functions.hashing import bounded_draw, hash_text, salted_digest
 from cellarhouse.functions.text import fold
-from cellarhouse.operators.customers import DIM_CUSTOMERS_SQL
+from cellarhouse.operators.customers import CUSTOMER_ORDER_METRICS_SQL, DIM_CUSTOMERS_SQL
 from cellarhouse.operators.ranking import global_row_number
 
 DEFAULT_SALT = "warehouse"
@@ -162,6 +162,34 @@ def redraw_locations(orders: DataFrame, seed: str = "0") -> DataFrame:
     return (moved.join(new, "_new").withColumns({c: F.col("_place")[c] for c in place}).select(*orders.columns))
 
 
+def k_anonymous_customers(customers: DataFrame, metrics: DataFrame, k: int = 5) -> DataFrame:
+    """Order counts and spend per customer without a number, each with a place, decade
+    of birth and status that at least ``k`` released customers share.
+
+    Customers in large groups keep their full ZIP; the rest are tried with its first
+    three characters, with the state, and with the state alone. Those still in
+    smaller groups are left out. All groups are formed from the counts of customers
+    per distinct combination, which are bounded by geography.
+    """
+    traits = ["_zip", "_state", "_decade", "_status"]
+    people = customers.select("cust_num", F.col("cust_zip").cast("string").alias("_zip"), fold("cust_state").alias("_state"),
+                              (F.floor(F.year("cust_birth_date") / 10) * 10).cast("int").alias("_decade"), fold("cust_status").alias("_status"))
+    area, nothing = F.substring("_zip", 1, 3), F.lit(None)
+    groups = people.groupBy(*traits).agg(F.count(F.lit(1)).alias("_n")).withColumn("_shown", F.lit(None).cast(
+        "struct<level: int, place: string, birth_decade: int, cust_status: string>"))
+    for level, (place, decade, status) in enumerate([("_zip", "_decade", "_status"), (area, "_decade", "_status"),
+                                                     ("_state", "_decade", "_status"), ("_state", nothing, nothing)], 1):
+        shown = F.struct(F.lit(level).alias("level"), (F.col(place) if isinstance(place, str) else place).alias("place"),
+                         (F.col(decade) if isinstance(decade, str) else decade.cast("int")).alias("birth_decade"),
+                         (F.col(status) if isinstance(status, str) else status.cast("string")).alias("cust_status"))
+        waiting = F.sum(F.when(F.col("_shown").isNull(), F.col("_n"))).over(Window.partitionBy(shown))
+        groups = groups.withColumn("_waiting", waiting).withColumn("_shown", F.coalesce("_shown", F.when(F.col("_waiting") >= k, shown)))
+    released = groups.where(F.col("_shown").isNotNull()).select(*[F.col(c).alias(f"{c}_of") for c in traits], "_shown")
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"{c}_of")) for c in traits])
+    return (people.join(released, same).join(metrics, "cust_num")
+            .select("_shown.*", "cust_total_orders", "cust_total_spend"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw tables, used by the tests.
 
@@ -177,3 +205,19 @@ SELECT cust_num, cust_status,
        cust_city, cust_state, cust_zip, last_order_date, cust_tenure_days, data_quality_flag
 FROM ({DIM_CUSTOMERS_SQL})
 """
+
+K_ANONYMOUS_CUSTOMERS_SQL = f"""
+WITH people AS (
+  SELECT c.cust_num, CAST(cust_zip AS VARCHAR) AS zip, upper(rtrim(cust_state, ' ')) AS state,
+         CAST(year(cust_birth_date) // 10 * 10 AS INTEGER) AS decade, upper(rtrim(cust_status, ' ')) AS status,
+         cust_total_orders, cust_total_spend
+  FROM ({DIM_CUSTOMERS_SQL}) c JOIN ({CUSTOMER_ORDER_METRICS_SQL}) m USING (cust_num)),
+one AS (SELECT *, count(*) OVER (PARTITION BY zip, decade, status) AS n FROM people),
+two AS (SELECT *, count(*) OVER (PARTITION BY left(zip, 3), decade, status) AS n2 FROM one WHERE n < 5),
+three AS (SELECT *, count(*) OVER (PARTITION BY state, decade, status) AS n3 FROM two WHERE n2 < 5),
+four AS (SELECT *, count(*) OVER (PARTITION BY state) AS n4 FROM three WHERE n3 < 5)
+SELECT 1 AS level, zip AS place, decade AS birth_decade, status AS cust_status, cust_total_orders, cust_total_spend FROM one WHERE n >= 5
+UNION ALL SELECT 2, left(zip, 3), decade, status, cust_total_orders, cust_total_spend FROM two WHERE n2 >= 5
+UNION ALL SELECT 3, state, decade, status, cust_total_orders, cust_total_spend FROM three WHERE n3 >= 5
+UNION ALL SELECT 4, state, NULL, NULL, cust_total_orders, cust_total_spend FROM four WHERE n4 >= 5
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellarhouse.functions.calendar import month_start
@@ -142,6 +142,28 @@ def products_bought_together(lines: DataFrame, block: int = BASKET_BLOCK) -> Dat
             .select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift")))
 
 
+def next_product_offers(lines: DataFrame, offers: int = 3, companions: int = 10) -> DataFrame:
+    """Up to ``offers`` products each customer has not bought yet, scored by how many
+    orders combine them with products the customer has bought.
+
+    Only a product's ``companions`` most frequent companions count, of those bought with
+    it more often than by chance. So a customer's candidates grow with the products they
+    bought and not with the pairs of products.
+    """
+    pairs = products_bought_together(lines).where("lift > 1")
+    both = pairs.select("product_a", "product_b", "orders_together").union(pairs.select("product_b", "product_a", "orders_together"))
+    closest = Window.partitionBy("product").orderBy(F.desc("orders_together"), "companion")
+    near = (both.toDF("product", "companion", "orders_together").withColumn("_rank", F.row_number().over(closest))
+            .where(F.col("_rank") <= companions).drop("_rank"))
+    bought = (lines.where(F.col("cust_num").isNotNull() & F.col("prod_SKU").isNotNull() & (F.col("quantity") > 0))
+              .select("cust_num", sku_key("prod_SKU").alias("product")).distinct())
+    scores = bought.join(near, "product").groupBy("cust_num", "companion").agg(F.sum("orders_together").alias("score"))
+    new = scores.join(bought.withColumnRenamed("product", "companion"), ["cust_num", "companion"], "left_anti")
+    best = Window.partitionBy("cust_num").orderBy(F.desc("score"), "companion")
+    return (new.withColumn("offer_rank", F.row_number().over(best)).where(F.col("offer_rank") <= offers)
+            .select("cust_num", "offer_rank", F.col("companion").alias("prod_SKU"), "score"))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the raw tables, used by the tests.
 
@@ -205,3 +227,17 @@ SELECT product_a, product_b, p.n AS orders_together, a.n AS orders_a, b.n AS ord
        p.n * (SELECT count(DISTINCT order_num) FROM baskets)::DOUBLE / (a.n * b.n) AS lift
 FROM pairs p JOIN sold a ON a.product = product_a JOIN sold b ON b.product = product_b
 """
+
+NEXT_PRODUCT_OFFERS_SQL = f"""
+WITH pairs AS (SELECT * FROM ({PRODUCTS_BOUGHT_TOGETHER_SQL}) WHERE lift > 1),
+near AS (
+  SELECT * FROM (SELECT product_a AS product, product_b AS companion, orders_together AS n FROM pairs
+                 UNION ALL SELECT product_b, product_a, orders_together FROM pairs)
+  QUALIFY row_number() OVER (PARTITION BY product ORDER BY n DESC, companion) <= 10),
+bought AS (SELECT DISTINCT cust_num, upper(rtrim(prod_SKU, ' ')) AS product FROM order_details
+           WHERE cust_num IS NOT NULL AND prod_SKU IS NOT NULL AND quantity > 0),
+scores AS (SELECT cust_num, companion, CAST(sum(n) AS BIGINT) AS score FROM bought JOIN near USING (product)
+           WHERE (cust_num, companion) NOT IN (SELECT (cust_num, product) FROM bought) GROUP BY 1, 2)
+SELECT cust_num, row_number() OVER (PARTITION BY cust_num ORDER BY score DESC, companion) AS offer_rank, companion AS prod_SKU, score
+FROM scores QUALIFY offer_rank <= 3
+"""

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cellarhouse.operators import calendar as cal
 from cellarhouse.operators import customers as cust
 from cellarhouse.operators import marketing as mkt
-from cellarhouse.operators import privacy, products, quality, reports, revenue, sketches
+from cellarhouse.operators import anomalies, demand, people, privacy, products, quality, reports, revenue, scorecard, sketches
 from cellarhouse.plans import refresh
 from cellarhouse.sources.exports import read_source
 from cellarhouse.streaming import streams
@@ -565,6 +565,34 @@ def products_bought_together(spark, source_dir):
     return products.products_bought_together(Exports(spark, source_dir).order_details)
 
 
+def duplicate_customers(spark, source_dir):
+    """Which customer numbers belong to one person, by name, e-mail and birth date."""
+    return people.same_people(cust.customer_latest_rows(Exports(spark, source_dir).order_details))
+
+
+def k_anonymous_customers(spark, source_dir):
+    """Customer values in which at least five people share each place, decade of birth and status."""
+    x = Exports(spark, source_dir)
+    return privacy.k_anonymous_customers(x.customers(), cust.customer_order_metrics(x.lines()))
+
+
+def next_product_offers(spark, source_dir):
+    """Three products each customer has not bought yet, going by what other buyers combine."""
+    return products.next_product_offers(Exports(spark, source_dir).order_details)
+
+
+def product_demand_forecast(spark, source_dir):
+    """Units each product is expected to sell in the three months from the cutoff, and did sell."""
+    return demand.product_demand_forecast(Exports(spark, source_dir).order_details)
+
+
+def daily_scorecard(spark, source_dir):
+    """Revenue, orders, new customers, campaigns and social reach side by side per day."""
+    x = Exports(spark, source_dir)
+    return scorecard.daily_scorecard(cal.dim_date(spark, x.events()), x.ledger(), x.lines(), cust.customer_first_orders(x.order_details),
+                                     x.campaigns(), x.facebook(), x.instagram())
+
+
 # --- bank lines without copies --------------------------------------------------
 
 def bank_ledger_dedup(spark, source_dir):
@@ -577,6 +605,11 @@ def monthly_cash_statement(spark, source_dir):
     return revenue.monthly_cash_statement(Exports(spark, source_dir).bank_feed)
 
 
+def revenue_anomalies(spark, source_dir):
+    """Days whose revenue is far from normal, seasonal peaks aside."""
+    return anomalies.revenue_anomalies(Exports(spark, source_dir).ledger())
+
+
 # --- streams and upserts ----------------------------------------------------
 
 def stream_revenue_ledger(spark, source_dir):

@@ -8,7 +8,7 @@ import pytest
 from cellarhouse.operators import calendar as cal
 from cellarhouse.operators import customers as cust
 from cellarhouse.operators import marketing as mkt
-from cellarhouse.operators import privacy, products, quality, reports, revenue
+from cellarhouse.operators import anomalies, privacy, products, quality, reports, revenue, scorecard
 from cellarhouse.plans import jobs, refresh
 from cellarhouse.streaming import streams
 from tests.helpers import assert_same, data_dir, duck
@@ -30,6 +30,10 @@ CASES = {
     "products_bought_together": products.PRODUCTS_BOUGHT_TOGETHER_SQL,
     "bank_ledger_dedup": revenue.BANK_LEDGER_DEDUP_SQL,
     "monthly_cash_statement": revenue.MONTHLY_CASH_STATEMENT_SQL,
+    "revenue_anomalies": anomalies.REVENUE_ANOMALIES_SQL,
+    "k_anonymous_customers": privacy.K_ANONYMOUS_CUSTOMERS_SQL,
+    "next_product_offers": products.NEXT_PRODUCT_OFFERS_SQL,
+    "daily_scorecard": scorecard.DAILY_SCORECARD_SQL,
     "product_summary": products.PRODUCT_SUMMARY_SQL,
     "product_status": products.PRODUCT_STATUS_SQL,
     "product_monthly_sales": products.PRODUCT_MONTHLY_SALES_SQL,
