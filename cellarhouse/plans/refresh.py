@@ -56,7 +56,7 @@ def new_run_id() -> str:
 
 def exports_run_id(spark: SparkSession, source_dir: str) -> str:
     """A run id that stays the same until an export is replaced."""
-    files = [file_signature(spark, source_path(source_dir, n)) for n in SCHEMAS]
+    files = [file_signature(spark, source_path(spark, source_dir, n)) for n in SCHEMAS]
     return "run-" + state_tag(source_dir, *files)
 
 
@@ -135,7 +135,7 @@ def load_source(spark: SparkSession, store: TableStore, source_dir: str, name: s
     set, a load rejecting more rows is refused before it is committed, so the
     previous table stays current. Returns the audit row.
     """
-    raw = read_export(spark, source_path(source_dir, name), name)
+    raw = read_export(spark, source_path(spark, source_dir, name), name)
     marked = mark_rejects(raw, name).select(*SCHEMAS[name].fieldNames(), REJECT_REASON, QUARANTINED)
 
     def within_budget(written: DataFrame) -> None:
@@ -248,7 +248,7 @@ def calendar_refresh(spark: SparkSession, source_dir: str, store: TableStore,
     before the date dimension, which is built from the written events.
     """
     run_id = run_id or new_run_id()
-    raw = read_export(spark, source_path(source_dir, "event_calendar"), "event_calendar") \
+    raw = read_export(spark, source_path(spark, source_dir, "event_calendar"), "event_calendar") \
         .where(F.col(REJECT_REASON).isNull()).drop(REJECT_REASON)
     parsed = cal.parse_events(raw)
     events = parsed.where(F.col("reject_reason").isNull()).select(*cal.EVENT_COLUMNS)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import SparkSession
 
@@ -90,12 +89,22 @@ def state_tag(*parts: str) -> str:
     return hashlib.sha1("|".join((__version__,) + parts).encode()).hexdigest()[:12]
 
 
+def on_file_system(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that holds ``path``, and ``path`` as it takes it."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), root
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever file system it lies."""
+    fs, root = on_file_system(spark, path)
+    return bool(fs.exists(root) and fs.getFileStatus(root).isDirectory())
+
+
 def file_signature(spark: SparkSession, path: str) -> str:
     """Names, sizes and modification times of the files at ``path``, so that work
     done for an export can tell when it was replaced."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, root = on_file_system(spark, path)
     found, files = [], fs.listFiles(root, True) if fs.exists(root) else None
     while files is not None and files.hasNext():
         status = files.next()
@@ -109,10 +118,12 @@ def join_path(*parts: str) -> str:
     return "/".join([head.rstrip("/")] + [p.strip("/") for p in rest])
 
 
-def source_path(source_dir: str, name: str) -> str:
-    """Location of a raw export named ``name`` inside ``source_dir``."""
+def source_path(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Location of a raw export named ``name`` inside ``source_dir``: a Parquet or
+    CSV file or folder, or a plain folder of Parquet files."""
     for suffix in (".parquet", ".csv", ""):
         candidate = join_path(source_dir, name + suffix)
-        if "://" in candidate or os.path.exists(candidate):
+        fs, root = on_file_system(spark, candidate)
+        if fs.exists(root):
             return candidate
     return join_path(source_dir, name + ".parquet")

@@ -107,7 +107,7 @@ def read_export(spark: SparkSession, path: str, name: str, fmt: str | None = Non
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read the export called ``name`` from a folder of raw exports,
     declared columns only, without lines that could not be parsed."""
-    df = read_export(spark, source_path(source_dir, name), name)
+    df = read_export(spark, source_path(spark, source_dir, name), name)
     return df.where(F.col(REJECT_REASON).isNull()).drop(REJECT_REASON)
 
 

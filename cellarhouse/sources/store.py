@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellarhouse.session import join_path
+from cellarhouse.session import join_path, on_file_system
 
 COMMIT_MARKER = "_COMMITTED"
 
@@ -57,9 +57,7 @@ class TableStore:
     # -- file system -----------------------------------------------------
 
     def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
+        return on_file_system(self.spark, path)
 
     def exists(self, path: str) -> bool:
         """Whether ``path`` exists on its file system."""

@@ -19,7 +19,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +27,7 @@ from pyspark.sql import types as T
 
 from cellarhouse.operators import customers as cust
 from cellarhouse.operators.revenue import REPORT_END, REPORT_START, revenue_daily, revenue_ledger
-from cellarhouse.session import file_signature, join_path, source_path, state_tag, workspace
+from cellarhouse.session import file_signature, is_folder, join_path, source_path, state_tag, workspace
 from cellarhouse.sources.exports import CSV_OPTIONS, QUARANTINED, REJECT_REASON, csv_schema, mark_rejects, parse_csv
 from cellarhouse.sources.schemas import SCHEMAS
 
@@ -56,9 +55,9 @@ def stream_root(spark: SparkSession, job: str, source_dir: str, name: str) -> st
     New files in a folder export continue the stream. An export that is a single
     file can only change by being replaced, which starts the job's tables anew.
     """
-    path = source_path(source_dir, name)
-    single = path.endswith((".parquet", ".csv")) and not ("://" not in path and os.path.isdir(path))
-    return join_path(workspace(spark), "streams", f"{job}-{state_tag(source_dir, file_signature(spark, path) if single else '')}")
+    path = source_path(spark, source_dir, name)
+    replaced = "" if is_folder(spark, path) else file_signature(spark, path)
+    return join_path(workspace(spark), "streams", f"{job}-{state_tag(source_dir, replaced)}")
 
 
 def read_export_stream(spark: SparkSession, source_dir: str, name: str,
@@ -68,14 +67,14 @@ def read_export_stream(spark: SparkSession, source_dir: str, name: str,
     A folder export streams every file in it; a single-file export streams
     its folder filtered to that file. CSV lines that don't fit are left out.
     """
-    path = source_path(source_dir, name)
+    path = source_path(spark, source_dir, name)
     csv = path.lower().endswith(".csv")
     reader = spark.readStream.schema(csv_schema(name) if csv else SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if "://" not in path and os.path.isfile(path):
-        reader = reader.option("pathGlobFilter", os.path.basename(path))
-        path = os.path.dirname(path)
+    if not is_folder(spark, path):
+        path, _, file = path.rpartition("/")
+        reader = reader.option("pathGlobFilter", file)
     if csv:
         return parse_csv(reader.options(**CSV_OPTIONS).csv(path), name).where(F.col(REJECT_REASON).isNull()).drop(REJECT_REASON, "line")
     return reader.parquet(path)

@@ -34,7 +34,7 @@ def test_other_sessions_see_a_reload_without_publishing_again(spark, scratch):
     folder, store = data_dir("sf0.001"), TableStore(spark, f"{scratch}/warehouse")
     few = f"{scratch}/exports"
     for name in ("order_details", "bank_feed", "facebook_daily", "instagram_daily"):
-        spark.read.parquet(source_path(folder, name)).limit(500).write.parquet(f"{few}/{name}.parquet")
+        spark.read.parquet(source_path(spark, folder, name)).limit(500).write.parquet(f"{few}/{name}.parquet")
     sources = ["order_details", "bank_feed", "facebook_daily", "instagram_daily"]
     refresh.reload(spark, few, store, sources=sources)
     views.publish(spark, store)
