@@ -18,8 +18,9 @@ from cellarhouse.operators import calendar as cal
 from cellarhouse.operators import customers as cust
 from cellarhouse.operators import marketing as mkt
 from cellarhouse.operators import anomalies, demand, people, privacy, products, quality, reports, revenue, scorecard, sketches
-from cellarhouse.plans import refresh
+from cellarhouse.plans import refresh, sharing
 from cellarhouse.sources.exports import read_source
+from cellarhouse.sources.schemas import BRONZE_SOURCES
 from cellarhouse.streaming import streams
 
 
@@ -445,6 +446,14 @@ def randomize_metrics(spark, source_dir, seed: str = "0"):
                                                 campaigns=x.email_campaigns, seed=seed))
 
 
+def shareable_warehouse(spark, source_dir, **secrets: str):
+    """Write an anonymised copy of the whole warehouse for outsiders; one row per
+    shared table with its rows and its total before and after."""
+    x = Exports(spark, source_dir)
+    return sharing.share_warehouse(spark, {n: getattr(x, n) for n in BRONZE_SOURCES}, refresh.default_store(spark, source_dir),
+                                   refresh.new_run_id(), **secrets)
+
+
 def _one_table(frames: dict[str, DataFrame]) -> DataFrame:
     """The rows of several tables under each other; columns a table lacks are null."""
     named = [df.select(F.lit(name).alias("table_name"), "*") for name, df in frames.items()]

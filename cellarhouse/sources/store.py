@@ -64,11 +64,23 @@ class TableStore:
         fs, hpath = self._fs(path)
         return bool(fs.exists(hpath))
 
-    def _mark(self, path: str) -> None:
+    # -- writing ---------------------------------------------------------
+
+    def new_version(self, layer: str, name: str) -> str:
+        """A fresh folder for the next version, which readers ignore until :meth:`commit`."""
+        return join_path(self.root, layer, name, f"v-{now().strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}")
+
+    def commit(self, path: str) -> None:
+        """Make a completely written version the current one."""
         fs, hpath = self._fs(join_path(path, COMMIT_MARKER))
         fs.create(hpath, True).close()
 
-    # -- writing ---------------------------------------------------------
+    def discard(self, path: str) -> None:
+        """Delete a version that the same run has begun and not committed."""
+        if self.exists(join_path(path, COMMIT_MARKER)):
+            raise ValueError(f"{path} is committed")
+        fs, hpath = self._fs(path)
+        fs.delete(hpath, True)
 
     def write(self, df: DataFrame, layer: str, name: str, run_id: str,
               partition_by: list[str] | None = None,
@@ -81,8 +93,7 @@ class TableStore:
         version as a DataFrame and must raise to refuse it; the current
         version then stays in place.
         """
-        stamp = now().strftime("%Y%m%dT%H%M%S%f")
-        path = join_path(self.root, layer, name, f"v-{stamp}-{uuid.uuid4().hex[:8]}")
+        path = self.new_version(layer, name)
         obs = Observation(f"{layer}.{name}.{uuid.uuid4().hex[:6]}")
         metrics = {"rows": F.count(F.lit(1)), **(counters or {})}
         observed = df.observe(obs, *[c.alias(k) for k, c in metrics.items()])
@@ -94,7 +105,7 @@ class TableStore:
         rows = int(values.pop("rows"))
         if validate is not None:
             validate(self.spark.read.parquet(path))
-        self._mark(path)
+        self.commit(path)
         return rows, values
 
     def record(self, rows: list[dict]) -> None:
