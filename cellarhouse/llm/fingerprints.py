@@ -17,7 +17,7 @@ KMER = 2  # words
 PICKED = 2  # k-mers per bin
 BIN_BITS = 6
 VALUE_BITS = 14  # of a bin's hash in the fingerprint
-_PLACE_BITS = 24  # low bits of a number that hold a position in the text
+_PLACE_BITS = 31  # low bits of a number that hold a position in the text: as many as an array has places
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:

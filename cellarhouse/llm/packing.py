@@ -105,8 +105,8 @@ def pack(pieces: DataFrame, key: str, window: int = WINDOW) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to a saved table of pieces with
     columns ``key, start, length``.
 
-    Pieces are dealt to groups by a hash of key and start, so one long document
-    spreads over groups; each group is packed on its own, and its number is the
+    Pieces are dealt to groups by a hash of all their columns, so a long document
+    and documents without a key spread over groups; each group is packed on its own, and its number is the
     high half of its sequence ids. Repeated rows are packed as often as they
     occur.
     """
@@ -119,7 +119,7 @@ def pack(pieces: DataFrame, key: str, window: int = WINDOW) -> DataFrame:
         group["offset"] = np.array(offsets, "int64")
         return group
 
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(key, "start"), F.lit(groups)))
+    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))
     schema = pieces.withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}).schema
     return dealt.groupBy("_group").applyInPandas(fill, schema)
 
@@ -147,7 +147,7 @@ def sequences(docs: DataFrame, key: str, text: str, tokenizer: str,
                              "parts": [parts for _, parts in windows]})
 
     pieces = cut_documents(docs, key, text, tokenizer, window, end_id).drop("doc_tokens")
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(key, "start"), F.lit(groups)))
+    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))
     part = f"offset: long, length: long, `{key}`: {docs.schema[key].dataType.simpleString()}, start: long"
     return dealt.groupBy("_group").applyInPandas(fill, f"sequence_id long, ids binary, parts array<struct<{part}>>")
 

@@ -10,7 +10,6 @@ any one skips most shards.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 from itertools import product
 
@@ -20,8 +19,6 @@ from pyspark.sql.types import NumericType, StringType
 
 from cellarhouse.llm.common import documents, running_totals
 
-STRING_BYTES = 6  # bytes of a string, after the column's common prefix, that order it
-
 
 def curve_position(point: tuple[int, ...], bits: int) -> int:
     """Position of a grid point on the Hilbert curve (Skilling's transform)."""
@@ -48,33 +45,32 @@ def curve_position(point: tuple[int, ...], bits: int) -> int:
     return position
 
 
-def _as_numbers(df: DataFrame, dims: list[str]) -> dict[str, Column]:
-    """Each dimension as a number that sorts as the column does."""
-    texts = [d for d in dims if isinstance(df.schema[d].dataType, StringType)]
-    ends = df.agg(*[f(d).alias(f"{name}_{i}") for i, d in enumerate(texts)
-                    for name, f in (("low", F.min), ("high", F.max))]).first() if texts else None
-    numbers = {}
-    for d in dims:
-        if d in texts:
-            low, high = (ends[f"{name}_{texts.index(d)}"] or "" for name in ("low", "high"))
-            shared = len(os.path.commonprefix([low.encode(), high.encode()]))
-            head = F.hex(F.substring(F.col(d).cast("binary"), shared + 1, STRING_BYTES))
-            numbers[d] = F.conv(F.rpad(head, 2 * STRING_BYTES, "0"), 16, 10).cast("double")
-        elif isinstance(df.schema[d].dataType, NumericType):
-            numbers[d] = F.col(d).cast("double")
-        else:
-            numbers[d] = F.unix_micros(F.col(d).cast("timestamp")).cast("double")
-    return numbers
-
-
-def _steps(df: DataFrame, numbers: dict[str, Column], bits: int) -> Iterator[Column]:
+def _as_number(df: DataFrame, dim: str) -> Column:
+    """A number, date or timestamp column as a number that sorts as the column does."""
+    return F.col(dim).cast("double") if isinstance(df.schema[dim].dataType, NumericType) else F.unix_micros(F.col(dim).cast("timestamp")).cast("double")
+
+
+def _string_cuts(df: DataFrame, dim: str, steps: int) -> list[str]:
+    """The values at which a string column passes each of its quantiles, fewer than
+    ``steps``. Whole values are ranked, so it doesn't matter where they differ."""
+    values = df.filter(F.col(dim).isNotNull()).groupBy(F.col(dim).alias("value")).agg(F.count("*").alias("n"))
+    ranked = running_totals(values, [F.col("value")], "n").select("value", F.col("size_before").alias("before"), "n")
+    total = ranked.agg(F.sum("n")).first()[0] or 1
+    passed = lambda rows: F.least(F.floor(rows * steps / F.lit(total)), F.lit(steps - 1))
+    cuts = ranked.withColumn("times", passed(F.col("before") + F.col("n")) - passed(F.col("before"))).filter("times > 0")
+    return [row["value"] for row in cuts.select("value", "times").collect() for _ in range(row["times"])]
+
+
+def _steps(df: DataFrame, dims: list[str], bits: int) -> Iterator[Column]:
     """Each dimension's grid coordinate: the cut points at or below its value."""
     shares = [i / (1 << bits) for i in range(1, 1 << bits)]
-    cuts = df.agg(*[F.percentile_approx(n, shares).alias(f"cuts_{i}") for i, n in enumerate(numbers.values())]).first()
-    for found, number in zip(cuts, numbers.values(), strict=True):
+    numbers = {d: _as_number(df, d) for d in dims if not isinstance(df.schema[d].dataType, StringType)}
+    found = df.agg(F.lit(0), *[F.percentile_approx(n, shares).alias(f"cuts_{i}") for i, n in enumerate(numbers.values())]).first()
+    cuts = dict(zip(numbers, found[1:], strict=True))
+    for d in dims:
         coordinate = F.lit(0)
-        for cut in found or []:
-            coordinate = coordinate + F.coalesce(number >= F.lit(cut), F.lit(False)).cast("int")
+        for cut in (cuts[d] if d in numbers else _string_cuts(df, d, 1 << bits)) or []:
+            coordinate = coordinate + F.coalesce(numbers.get(d, F.col(d)) >= F.lit(cut), F.lit(False)).cast("int")
         yield coordinate
 
 
@@ -88,7 +84,7 @@ def shard_by_curve(df: DataFrame, dims: list[str], key: str, size: str, shards:
     rows from 0 along the curve. An empty table stays empty.
     """
     cell = F.lit(0)
-    for coordinate in _steps(df, _as_numbers(df, dims), bits):
+    for coordinate in _steps(df, dims, bits):
         cell = cell * (1 << bits) + coordinate
     # The grid is fixed by the parameters; its positions are one constant array.
     grid = ",".join(str(curve_position(p, bits)) for p in product(range(1 << bits), repeat=len(dims)))

@@ -91,6 +91,25 @@ def test_encoder_equals_the_library(texts):
         assert np.frombuffer(own(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_a_filter_on_site_or_length_skips_most_shards(spark):
+    # Made-up addresses that share their first letters, or differ in the scheme alone.
+    rng = random.Random(3)
+    rows = [(i, f"{rng.choice(['http', 'https'])}://www.wine-shop-{rng.randrange(40):02}.example/", rng.randrange(10_000)) for i in range(4000)]
+    pages = spark.createDataFrame(rows, "doc_id long, site string, n_chars long").withColumn("size", F.lit(1))
+    got = sharding.shard_by_curve(pages, ["site", "n_chars"], "doc_id", "size").toPandas()
+    ranges = got.groupby("shard").agg(first=("site", "min"), last=("site", "max"), low=("n_chars", "min"), high=("n_chars", "max"))
+    read = [((ranges["first"] <= site) & (ranges["last"] >= site)).sum() for site in got["site"].unique()]
+    assert np.mean(read) <= 7
+    assert np.mean([((ranges["low"] <= n) & (ranges["high"] >= n)).sum() for n in range(0, 10_000, 100)]) <= 7
+
+
+def test_documents_without_a_key_are_packed_in_many_groups(spark):
+    pieces = spark.range(120_000).select(F.lit(None).cast("long").alias("doc_id"), F.lit(0).cast("long").alias("start"),
+                                         (F.col("id") % 90 + 1).alias("length"), F.col("id").alias("ids_crc32"))
+    sizes = [r["count"] for r in packing.pack(pieces, "doc_id").groupBy(F.shiftright("sequence_id", 32)).count().collect()]
+    assert sum(sizes) == 120_000 and len(sizes) == 3 and max(sizes) < 50_000
+
+
 def test_packing_places_every_token_once(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     filled = packing.sequences(docs, "doc_id", "text", path, window=256).collect()
