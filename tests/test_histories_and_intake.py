@@ -72,6 +72,16 @@ def test_customer_versions_follow_changes_and_returns(spark):
         assert [(r.version, r.cust_city, r.valid_from, r.valid_to, r.is_current) for r in got] == want
 
 
+def test_offers_shuffle_companions_as_lists(spark):
+    # Made-up sales: everyone who buys P1 buys P2, and customer 9 has P1 only.
+    rows = [{"order_num": n, "cust_num": n, "prod_SKU": p, "quantity": 1} for n in (1, 2, 3) for p in ("P1", "P2")]
+    rows += [{"order_num": 9, "cust_num": 9, "prod_SKU": "P1", "quantity": 1}, {"order_num": 5, "cust_num": 5, "prod_SKU": "P5", "quantity": 1}]
+    offers = products.next_product_offers(orders(spark, rows))
+    plan = offers._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.index("Generate inline") < plan.index("Exchange ")
+    assert [tuple(r) for r in offers.collect()] == [(9, 1, "P2", 3)]
+
+
 def test_pairs_of_a_very_large_order_equal_brute_force(spark):
     baskets = {1: [f"P{i:03}" for i in range(130)], 2: ["P001", "P002"], 3: ["P002", "P200"], 4: ["P300"]}
     rows = [{"order_num": o, "prod_SKU": p, "quantity": 1} for o, ps in baskets.items() for p in ps]
