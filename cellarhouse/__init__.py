@@ -18,4 +18,4 @@ Layout:
 * ``streaming``  incremental ingestion, running totals and upserts
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"

@@ -332,12 +332,14 @@ def current_orders(merged: DataFrame) -> DataFrame:
     """For each order, its distinct rows from the latest export holding it.
 
     The latest export per order is a grouped max (combined map-side), then a
-    semi-join keeps that export's rows, so no order is gathered into one task.
+    semi-join keeps that export's rows. Whole rows are shuffled once, by order and
+    export, for both the join and the removal of repeats.
     """
     cols = SCHEMAS["order_details"].fieldNames()
     rows = merged.where(F.col("order_num").isNotNull()).select(*cols)
     latest = rows.groupBy("order_num").agg(F.max("exported_at").alias("exported_at"))
-    return rows.join(latest, ["order_num", "exported_at"], "left_semi").select(*cols).distinct()
+    return (rows.repartition("order_num", "exported_at").join(latest, ["order_num", "exported_at"], "left_semi")
+            .select(*cols).distinct())
 
 
 def resolve_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -367,9 +369,9 @@ def order_lines_upsert(spark: SparkSession, source_dir: str, root: str | None =
     ckpt = join_path(root, "checkpoint")
 
     def merge(df: DataFrame, batch_id: int) -> None:
-        df = df.withColumn(EXPORT_PERIOD, export_period()).withColumn(BATCH, F.lit(batch_id))
-        append_distinct(df.where(F.col("order_num").isNotNull()), merged)
-        append_distinct(df.where(F.col("order_num").isNull()), bad)
+        # The log may repeat rows, also those of a batch that is merged again: reading it drops them.
+        df.where(F.col("order_num").isNotNull()).write.mode("append").parquet(join_path(merged, f"{BATCH}={batch_id}"))
+        append_distinct(df.where(F.col("order_num").isNull()).withColumn(EXPORT_PERIOD, export_period()), bad)
         _mark_batch(spark, root, batch_id)
 
     rows = read_export_stream(spark, source_dir, "order_details", max_files_per_trigger)

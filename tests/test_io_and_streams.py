@@ -11,6 +11,7 @@ from cellarhouse.operators import customers as cust
 from cellarhouse.operators import revenue
 from cellarhouse.plans import jobs, refresh
 from cellarhouse.sources.exports import SchemaMismatch, accepted, read_export, rejected
+from cellarhouse.sources.schemas import SCHEMAS
 from cellarhouse.sources.store import TableStore
 from cellarhouse.streaming import streams
 from tests.helpers import data_dir
@@ -266,3 +267,24 @@ def test_command_line_refresh_runs_and_repeats(spark, capsys):
     second = capsys.readouterr().out
     assert "vw_cust_summary" in first and "dim_date" in first
     assert sorted(first.splitlines()) == sorted(second.splitlines())
+
+
+def order_rows(spark, rows):
+    """Order lines made up for a test, from (order_num, exported_at, quantity)."""
+    given = spark.createDataFrame(rows, "order_num bigint, exported_at string, quantity int")
+    return given.select(*[(F.col(f.name) if f.name in given.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                          for f in SCHEMAS["order_details"].fields])
+
+
+def test_merged_batches_are_logged_as_they_come(spark, scratch):
+    early, late = "2024-01-02 06:00:00", "2024-02-02 06:00:00"
+    rows = order_rows(spark, [(1, early, 1), (1, early, 1), (1, early, 2), (2, early, 5), (1, late, 3), (1, late, 3), (None, early, 7)])
+    rows.coalesce(1).write.parquet(os.path.join(scratch, "in", "order_details.parquet"))
+    root = os.path.join(scratch, "orders")
+    current = streams.order_lines_upsert(spark, os.path.join(scratch, "in"), root)
+    assert sorted((r.order_num, r.quantity) for r in current.collect()) == [(1, 3), (2, 5)]
+    # Repeats are dropped on reading, so no batch is shuffled to be logged.
+    log = spark.read.parquet(os.path.join(root, "merged"))
+    assert log.count() == 6
+    log.where(f"{streams.BATCH} = 0").drop(streams.BATCH).write.parquet(os.path.join(root, "merged", f"{streams.BATCH}=1"))
+    assert sorted((r.order_num, r.quantity) for r in streams.resolve_orders(spark, root).collect()) == [(1, 3), (2, 5)]
