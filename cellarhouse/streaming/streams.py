@@ -6,7 +6,7 @@
 * :func:`dedup_order_lines_stream` appends each distinct order row once. Exact
   repeats always share ``exported_at``, so a micro-batch is checked only
   against the stored rows of the same export period: the sink table is
-  partitioned by that period and the anti-join prunes to it. No state store holds
+  partitioned by that period and only its partitions are read. No state store holds
   every row ever seen, and a replayed micro-batch adds nothing.
 * :func:`revenue_daily_stream` keeps running totals per (day, revenue type) in
   the state store with no watermark, so late rows revise their own day
@@ -41,6 +41,8 @@ EXPORT_PERIOD = "export_period"
 EXPORT_GRAIN = "month"
 # Files read per micro-batch, so a large backlog is ingested in bounded steps.
 MAX_FILES_PER_TRIGGER = 1000
+# Rows that one task compares and writes when distinct rows are appended.
+ROWS_PER_RANGE = 250_000
 
 
 def export_period(grain: str = EXPORT_GRAIN):
@@ -145,13 +147,6 @@ def revenue_ledger_stream(spark: SparkSession, source_dir: str, root: str | None
 
 # --- distinct order rows ------------------------------------------------------
 
-def _null_safe_match(left: DataFrame, right: DataFrame, cols: list[str]):
-    cond = left[EXPORT_PERIOD] == right[EXPORT_PERIOD]
-    for c in cols:
-        cond = cond & left[c].eqNullSafe(right[c])
-    return cond
-
-
 def _partition_paths(spark: SparkSession, table: str, periods: list) -> list[str]:
     """Existing partition folders of ``table`` for ``periods`` (one listing)."""
     if not _has_data(spark, table):
@@ -162,30 +157,42 @@ def _partition_paths(spark: SparkSession, table: str, periods: list) -> list[str
     return [join_path(table, name) for name in sorted(present & wanted)]
 
 
-def append_distinct(batch: DataFrame, table: str) -> None:
-    """Append the rows of ``batch`` not already in ``table`` (all columns,
-    nulls equal). Idempotent: applying the same rows again adds nothing.
+def rows_to_add(batch: DataFrame, stored: DataFrame | None, together: str | None = None) -> DataFrame:
+    """The distinct rows of ``batch`` that ``stored`` doesn't hold (all columns, nulls equal).
+
+    Rows are shuffled once, by ranges of export time: equal rows meet, each export period
+    gets few files, and rows with the same value of ``together`` lie side by side, where
+    they compress well. The hash lets a large export span several ranges. The number of
+    ranges follows the number of rows, so a task's memory doesn't grow with the batch.
+    """
+    cols = batch.columns
+    rows = batch.withColumn("_stored", F.lit(False))
+    if stored is not None:
+        rows = rows.unionByName(stored.select(*cols, F.lit(True).alias("_stored")))
+    order = ["exported_at", *([together] if together else []), "_hash"]
+    ranges = rows.withColumn("_hash", F.xxhash64(*cols)).repartitionByRange(rows.count() // ROWS_PER_RANGE + 1, *order)
+    return (ranges.groupBy(*cols, "_hash").agg(F.max("_stored").alias("_stored"))
+            .where(~F.col("_stored")).select(*cols))
+
+
+def append_distinct(batch: DataFrame, table: str, together: str | None = None) -> None:
+    """Append the rows of ``batch`` not already in ``table`` (see :func:`rows_to_add`).
+    Idempotent: applying the same rows again adds nothing.
     ``batch`` carries ``exported_at`` and its ``export_period``.
 
     Only the table's partitions for the export periods in the batch are read,
-    filtered to the range of its export times; the write is rebalanced by period so
-    each period gets right-sized files.
+    filtered to the range of its export times.
     """
     spark = batch.sparkSession
-    cols = [c for c in batch.columns if c != EXPORT_PERIOD]
-    fresh = batch.dropDuplicates(cols).persist()
-    try:
-        span = fresh.agg(F.collect_set(EXPORT_PERIOD).alias("periods"), F.min("exported_at").cast("string").alias("first"),
+    stored = None
+    if _has_data(spark, table):
+        span = batch.agg(F.collect_set(EXPORT_PERIOD).alias("periods"), F.min("exported_at").cast("string").alias("first"),
                          F.max("exported_at").cast("string").alias("last")).first()
         existing = _partition_paths(spark, table, sorted(span.periods))
-        new = fresh
         if existing:
             stored = (spark.read.option("basePath", table).parquet(*existing)
                       .where(F.col("exported_at").between(*[F.lit(t).cast("timestamp_ntz") for t in (span.first, span.last)])))
-            new = fresh.join(stored, _null_safe_match(fresh, stored, cols), "left_anti")
-        new.hint("rebalance", EXPORT_PERIOD).write.mode("append").partitionBy(EXPORT_PERIOD).parquet(table)
-    finally:
-        fresh.unpersist()
+    rows_to_add(batch, stored, together).write.mode("append").partitionBy(EXPORT_PERIOD).parquet(table)
 
 
 def _has_data(spark: SparkSession, path: str) -> bool:
@@ -204,7 +211,7 @@ def dedup_order_lines_stream(spark: SparkSession, source_dir: str, root: str | N
     rows = read_export_stream(spark, source_dir, "order_details", max_files_per_trigger) \
         .withColumn(EXPORT_PERIOD, export_period())
     query = (rows.writeStream.option("checkpointLocation", ckpt)
-             .foreachBatch(lambda df, _: append_distinct(df, table))
+             .foreachBatch(lambda df, _: append_distinct(df, table, "order_num"))
              .trigger(availableNow=True).start())
     _run(query)
     return spark.read.parquet(table).select(*SCHEMAS["order_details"].fieldNames())

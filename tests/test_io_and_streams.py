@@ -288,3 +288,13 @@ def test_merged_batches_are_logged_as_they_come(spark, scratch):
     assert log.count() == 6
     log.where(f"{streams.BATCH} = 0").drop(streams.BATCH).write.parquet(os.path.join(root, "merged", f"{streams.BATCH}=1"))
     assert sorted((r.order_num, r.quantity) for r in streams.resolve_orders(spark, root).collect()) == [(1, 3), (2, 5)]
+
+
+def test_distinct_rows_are_found_in_one_shuffle(spark):
+    early, late = "2024-01-02 06:00:00", "2024-02-02 06:00:00"
+    batch = order_rows(spark, [(1, early, 1), (1, early, 1), (None, early, 1), (None, early, 1), (1, late, 1), (2, late, None)])
+    stored = order_rows(spark, [(None, early, 1), (2, late, None), (3, late, 1)])
+    new = streams.rows_to_add(batch, stored, "order_num")
+    assert new._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert sorted((r.order_num, str(r.exported_at)) for r in new.collect()) == [(1, early), (1, late)]
+    assert streams.rows_to_add(order_rows(spark, []), None).count() == 0
