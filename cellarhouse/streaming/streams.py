@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from cellarhouse.operators import customers as cust
 from cellarhouse.operators.revenue import REPORT_END, REPORT_START, revenue_daily, revenue_ledger
-from cellarhouse.session import file_signature, is_folder, join_path, source_path, state_tag, workspace
+from cellarhouse.session import file_signature, is_folder, join_path, source_path, state_tag, unsorted_writes, workspace
 from cellarhouse.sources.exports import CSV_OPTIONS, QUARANTINED, REJECT_REASON, csv_schema, mark_rejects, parse_csv
 from cellarhouse.sources.schemas import SCHEMAS
 
@@ -108,10 +108,10 @@ def csv_intake(spark: SparkSession, folder: str, name: str, root: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.csv(folder).select("*", F.col("_metadata.file_path").alias(SOURCE_FILE))
-    query = (mark_rejects(parse_csv(lines, name), name).writeStream.format("parquet").partitionBy(QUARANTINED)
+    with unsorted_writes(spark, 4):  # a file is read by one task, which would sort all of it
+        _run(mark_rejects(parse_csv(lines, name), name).writeStream.format("parquet").partitionBy(QUARANTINED)
              .option("checkpointLocation", join_path(root, "checkpoint")).outputMode("append")
              .trigger(availableNow=True).start(join_path(root, "table")))
-    _run(query)
     return _taken_in(spark, name, root, False).select(*SCHEMAS[name].fieldNames())
 
 

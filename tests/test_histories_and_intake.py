@@ -82,6 +82,17 @@ def test_offers_shuffle_companions_as_lists(spark):
     assert [tuple(r) for r in offers.collect()] == [(9, 1, "P2", 3)]
 
 
+def test_csv_intake_writes_a_file_without_sorting_it(spark, scratch, monkeypatch):
+    spark.sql(f"CREATE TABLE intake_probe (id BIGINT, odd BOOLEAN) USING parquet PARTITIONED BY (odd) LOCATION '{scratch}/probe'")
+    write = lambda: spark.sql("EXPLAIN INSERT INTO intake_probe SELECT id, id % 2 = 1 FROM range(9)").first()[0]
+    plans, run = [], streams._run
+    monkeypatch.setattr(streams, "_run", lambda query: (plans.append(write()), run(query)))
+    os.makedirs(f"{scratch}/in")
+    streams.csv_intake(spark, f"{scratch}/in", "bank_feed", f"{scratch}/out")
+    assert "Sort" in write() and len(plans) == 1 and "Sort" not in plans[0]
+    spark.sql("DROP TABLE intake_probe")
+
+
 def test_pairs_of_a_very_large_order_equal_brute_force(spark):
     baskets = {1: [f"P{i:03}" for i in range(130)], 2: ["P001", "P002"], 3: ["P002", "P200"], 4: ["P300"]}
     rows = [{"order_num": o, "prod_SKU": p, "quantity": 1} for o, ps in baskets.items() for p in ps]
